@@ -80,3 +80,56 @@ GROUP BY id_service_request HAVING count(*) > 1
 UNION ALL
 SELECT 'not_null', id_service_request, 1 FROM silver_requests WHERE id_service_request IS NULL
 """
+
+_COMPARED = [c for c in S.SILVER_COLUMNS if c != "dt_process"]
+_SAME = " AND ".join(f"b.{c} IS NOT DISTINCT FROM s.{c}" for c in _COMPARED)
+_CLASSIFIED = f"""
+WITH batch AS ({SILVER_DAY_BATCH_SQL}),
+c AS (
+  SELECT b.*, s.id_service_request AS old_id, s.nm_status AS old_status, s.dt_closed AS old_closed,
+         s.dt_created AS old_created,
+         CASE WHEN b.id_service_request IS NULL OR s.id_service_request IS NULL THEN 'insert'
+              WHEN {_SAME} THEN 'unchanged' ELSE 'update' END AS kind
+  FROM batch b LEFT JOIN silver_requests s ON s.id_service_request = b.id_service_request
+)
+"""
+
+SILVER_MERGE_AUDIT_SQL = _CLASSIFIED + """
+SELECT kind, count(*) AS n_rows,
+       count(*) FILTER (WHERE kind = 'update' AND CAST(dt_created AS DATE) <> CAST(old_created AS DATE)) AS n_moved
+FROM c GROUP BY kind
+"""
+
+SILVER_CHANGE_LOG_SQL = _CLASSIFIED + """
+SELECT id_service_request, kind AS change, old_status, nm_status AS new_status, old_closed, dt_closed AS new_closed,
+       old_created, dt_created AS new_created
+FROM c WHERE kind <> 'unchanged'
+"""
+
+_G = """
+  CAST(dt_created AS DATE) AS dt_reference, nm_agency, nm_complaint_type, nm_city, cd_borough,
+  nm_open_data_channel_type, nm_status,
+  avg(date_diff('microsecond', dt_created, dt_closed) / 3600000000.0) AS m, count(DISTINCT id_service_request) AS n
+"""
+GOLD_DIFF_AFTER_REFRESH_SQL = f"""
+WITH s1 AS ({SILVER_AFTER_UPSERT_SQL}),
+g0 AS (SELECT {_G} FROM silver_requests WHERE dt_created IS NOT NULL GROUP BY ALL),
+g1 AS (SELECT {_G} FROM s1 WHERE dt_created IS NOT NULL GROUP BY ALL),
+j AS (
+  SELECT coalesce(g0.dt_reference, g1.dt_reference) AS dt_reference, coalesce(g0.nm_agency, g1.nm_agency) AS nm_agency,
+    coalesce(g0.nm_complaint_type, g1.nm_complaint_type) AS nm_complaint_type, coalesce(g0.nm_city, g1.nm_city) AS nm_city,
+    coalesce(g0.cd_borough, g1.cd_borough) AS cd_borough,
+    coalesce(g0.nm_open_data_channel_type, g1.nm_open_data_channel_type) AS nm_open_data_channel_type,
+    coalesce(g0.nm_status, g1.nm_status) AS nm_status,
+    CASE WHEN g0.dt_reference IS NULL THEN 'added' WHEN g1.dt_reference IS NULL THEN 'removed'
+         WHEN g0.n <> g1.n OR ((g0.m IS NULL) <> (g1.m IS NULL))
+           OR abs(g0.m - g1.m) > 1e-9 * greatest(abs(g0.m), abs(g1.m)) THEN 'changed' END AS change,
+    g0.n AS old_count, g1.n AS new_count, g0.m AS old_mean, g1.m AS new_mean
+  FROM g0 FULL JOIN g1 ON g0.dt_reference = g1.dt_reference
+    AND g0.nm_agency IS NOT DISTINCT FROM g1.nm_agency AND g0.nm_complaint_type IS NOT DISTINCT FROM g1.nm_complaint_type
+    AND g0.nm_city IS NOT DISTINCT FROM g1.nm_city AND g0.cd_borough IS NOT DISTINCT FROM g1.cd_borough
+    AND g0.nm_open_data_channel_type IS NOT DISTINCT FROM g1.nm_open_data_channel_type
+    AND g0.nm_status IS NOT DISTINCT FROM g1.nm_status
+)
+SELECT * FROM j WHERE change IS NOT NULL
+"""
