@@ -10,8 +10,12 @@ from sluice.functions.timeutil import as_date
 from sluice.jobs.common import (DEFAULT_DAY, DEFAULT_RUN_TIME, bronze_requests, raw_requests,
                                 silver_requests)
 from sluice.operators import checks
+from sluice.operators import bronze as B
 from sluice.operators.gold import build_gold_all, build_gold_day
+from sluice.operators.merge import replace_gold_days, upsert_silver
 from sluice.operators.silver import build_silver_day, rebuild_silver
+from sluice.jobs.common import SPAN_FIRST, SPAN_LAST, table
+from sluice.plans import backfill as BF
 from sluice.plans import daily
 from sluice.plans.lake import Lake
 from sluice.sinks import tables
@@ -37,7 +41,6 @@ def silver_upsert(spark: SparkSession, folder: str, day=DEFAULT_DAY, run_time=DE
     lake = Lake(spark, tables.new_workspace(spark, "silver_upsert"))
     lake.seed_silver(silver_requests(spark, folder))
     batch = build_silver_day(bronze_requests(spark, folder), day, run_time)
-    from sluice.operators.merge import upsert_silver
     upsert_silver(lake, batch)
     return lake.silver()
 
@@ -64,3 +67,53 @@ def gold_all_days(spark: SparkSession, folder: str) -> DataFrame:
 def quality_checks(spark: SparkSession, folder: str) -> DataFrame:
     """The silver key tests as rows: repeated ids ('unique') and NULL ids ('not_null')."""
     return checks.key_checks(silver_requests(spark, folder), S.SILVER_KEY)
+
+
+def parse_json_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Types raw JSON record bodies as bronze rows; rejected bodies go to a quarantine with their
+    reason. Returns the valid rows with their landing columns."""
+    lake = Lake(spark, tables.new_workspace(spark, "parse_json_records"))
+    bodies = table(spark, folder, "raw_json_records")
+    typed = B.typed_json_records(bodies)
+    path = f"{lake.root}/json_records"
+    typed.write.mode("overwrite").parquet(path)
+    staged = spark.read.parquet(path)
+    rejected = staged.where(F.col("reason").isNotNull()).select(
+        *B.LANDING_COLUMNS, "body", "reason",
+        F.when(F.col("reason") == "invalid_values",
+               F.transform(F.col(B.FAILURES), lambda f: f["column"])).alias("failed_columns"))
+    tables.write_table(rejected, f"{lake.root}/json_quarantine")
+    return staged.where(F.col("reason").isNull()).select(*B.LANDING_COLUMNS, *S.BRONZE_COLUMNS)
+
+
+def gold_refresh_touched_days(spark: SparkSession, folder: str, day=DEFAULT_DAY,
+                              run_time=DEFAULT_RUN_TIME) -> DataFrame:
+    """Merges a day's batch into silver and recomputes gold for exactly the days whose silver
+    rows changed (the batch's days and the days replaced rows left). Returns those days' gold."""
+    lake = Lake(spark, tables.new_workspace(spark, "gold_refresh_touched_days"))
+    silver0 = silver_requests(spark, folder)
+    lake.seed_silver(silver0)
+    tables.write_table(build_gold_all(lake.silver()), lake.gold_path, "dt_reference")
+    batch = build_silver_day(bronze_requests(spark, folder), day, run_time)
+    touched = [d for d in upsert_silver(lake, batch).touched_days if d is not None]
+    replace_gold_days(lake, lake.silver(), touched)
+    return lake.gold().where(F.col("dt_reference").isin(touched))
+
+
+def bronze_remove_exact_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Rewrites bronze with each distinct row once; the table switches to the new copy in one step."""
+    from sluice.reports.history import remove_exact_copies
+    lake = Lake(spark, tables.new_workspace(spark, "bronze_remove_exact_copies"))
+    lake.seed_bronze(bronze_requests(spark, folder))
+    lake.replace_bronze(remove_exact_copies(lake.bronze()))
+    return lake.bronze()
+
+
+def backfill_range(spark: SparkSession, folder: str, first=SPAN_FIRST, last=SPAN_LAST,
+                   run_time=DEFAULT_RUN_TIME) -> DataFrame:
+    """Every day of [first, last] as daily silver merges and gold replacements in date order would
+    produce it, starting from silver_requests and an empty gold. Returns the range's gold rows."""
+    lake = Lake(spark, tables.new_workspace(spark, "backfill_range"))
+    lake.seed_bronze(bronze_requests(spark, folder))
+    lake.seed_silver(silver_requests(spark, folder))
+    return BF.backfill(lake, first, last, run_time)

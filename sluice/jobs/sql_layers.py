@@ -133,3 +133,66 @@ j AS (
 )
 SELECT * FROM j WHERE change IS NOT NULL
 """
+
+_INT = r"^[+-]?[0-9]+$"
+_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?$"
+_NUM = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+
+
+def _json_source(src: str) -> str:
+    if src.startswith("human_address."):
+        member = src.split(".", 1)[1]
+        return f"json_extract_string(ha, '$.{member}')"
+    if src.startswith("location."):
+        return f"json_extract_string(body, '$.location.{src.split('.', 1)[1]}')"
+    return f"json_extract_string(body, '$.{src}')"
+
+
+def _typed(src: str, kind: str, limit) -> tuple[str, str]:
+    v = _json_source(src)
+    if kind in (S.INT32, S.INT32_AS_LONG, S.INT64):
+        lo, hi = ("-2147483648", "2147483647") if kind != S.INT64 else ("-9223372036854775808", "9223372036854775807")
+        d = f"TRY_CAST({v} AS DECIMAL(38,0))"
+        ok = f"{v} IS NULL OR (regexp_full_match({v}, '{_INT}') AND {d} BETWEEN {lo} AND {hi})"
+        t = "INTEGER" if kind == S.INT32 else "BIGINT"
+        return f"CAST({d} AS {t})", ok
+    if kind == S.TIME:
+        return (f"TRY_CAST({v} AS TIMESTAMP)",
+                f"{v} IS NULL OR (regexp_full_match({v}, '{_TIME}') AND TRY_CAST({v} AS TIMESTAMP) IS NOT NULL)")
+    if kind == S.COORD:
+        return (f"CAST(CAST(CAST({v} AS FLOAT) AS DOUBLE) AS DECIMAL(10,7))",
+                f"{v} IS NULL OR (regexp_full_match({v}, '{_NUM}') AND abs(TRY_CAST({v} AS DOUBLE)) < 1000)")
+    if limit is None:
+        return v, "true"
+    return v, f"{v} IS NULL OR length({v}) <= {limit}"
+
+
+_TYPED = [(c,) + _typed(src, k, lim) for c, src, k, lim in S.BRONZE_SPEC]
+
+VALID_JSON_RECORDS_SQL = f"""
+WITH b AS (
+  SELECT source_feed, load_day, page_offset, row_in_page, fetched_at,
+         CASE WHEN json_valid(body) THEN body END AS body FROM raw_json_records
+), o AS (
+  SELECT *, CASE WHEN json_type(json_extract(body, '$.location.human_address')) = 'VARCHAR'
+                 THEN json_extract_string(body, '$.location.human_address')
+                 ELSE json_extract(body, '$.location.human_address')::VARCHAR END AS ha
+  FROM b WHERE body IS NOT NULL AND json_type(body) = 'OBJECT'
+)
+SELECT source_feed, load_day, page_offset, row_in_page, fetched_at,
+       {", ".join(f"{expr} AS {c}" for c, expr, _ in _TYPED)}
+FROM o WHERE {" AND ".join(f"({ok})" for _, _, ok in _TYPED)}
+"""
+
+DISTINCT_BRONZE_SQL = f"SELECT DISTINCT {', '.join(S.BRONZE_COLUMNS)} FROM bronze_requests"
+
+GOLD_TOUCHED_DAYS_SQL = f"""
+WITH batch AS ({SILVER_DAY_BATCH_SQL}),
+s1 AS ({SILVER_AFTER_UPSERT_SQL}),
+days AS (
+  SELECT CAST(dt_created AS DATE) AS d FROM batch
+  UNION SELECT CAST(s.dt_created AS DATE) FROM silver_requests s
+  WHERE s.id_service_request IN (SELECT id_service_request FROM batch)
+)
+SELECT {_GOLD_SELECT} FROM s1 WHERE CAST(dt_created AS DATE) IN (SELECT d FROM days) {_GOLD_GROUP}
+"""

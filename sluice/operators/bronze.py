@@ -80,3 +80,46 @@ def invalid_rows(raw: DataFrame, keep: list[str] | None = None) -> DataFrame:
 def to_bronze(raw: DataFrame) -> DataFrame:
     """Valid raw records typed as bronze (44 columns)."""
     return valid_rows(type_records(raw))
+
+
+LANDING_COLUMNS = ["source_feed", "load_day", "page_offset", "row_in_page", "fetched_at"]
+
+
+def parse_records(bodies: DataFrame, body_col: str = "body") -> DataFrame:
+    """Parses JSON record text with the declared record schema (fields matched by exact name,
+    unknown fields ignored, numbers where text is declared read as their literal text).
+
+    Adds ``_corrupt`` (the body when it is not one JSON object) next to the 38 fields and
+    ``location``; other columns are kept."""
+    schema = T.StructType(list(S.RECORD_SCHEMA.fields) + [T.StructField("_corrupt", T.StringType())])
+    parsed = F.from_json(F.col(body_col), schema,
+                         {"columnNameOfCorruptRecord": "_corrupt", "mode": "PERMISSIVE"})
+    keep = [c for c in bodies.columns if c != body_col]
+    not_object = F.json_object_keys(F.col(body_col)).isNull()
+    out = bodies.select(*keep, F.col(body_col), parsed.alias("_rec"))
+    return out.select(*keep, F.col(body_col), "_rec.*").withColumn(
+        "_corrupt", F.when(not_object | F.col("_corrupt").isNotNull(), F.col(body_col)))
+
+
+def typed_json_records(bodies: DataFrame) -> DataFrame:
+    """Landing columns, the 44 bronze columns, ``failures`` (typing failures) and ``reason``
+    (NULL for a valid row, 'invalid_json', or 'invalid_values')."""
+    parsed = parse_records(bodies)
+    typed = type_records(parsed, LANDING_COLUMNS + ["body", "_corrupt"])
+    reason = (F.when(F.col("_corrupt").isNotNull(), F.lit("invalid_json"))
+              .when(F.size(FAILURES) > 0, F.lit("invalid_values")))
+    return typed.withColumn("reason", reason)
+
+
+def valid_json_records(bodies: DataFrame) -> DataFrame:
+    t = typed_json_records(bodies)
+    return t.where(F.col("reason").isNull()).select(*LANDING_COLUMNS, *S.BRONZE_COLUMNS)
+
+
+def rejected_json_records(bodies: DataFrame) -> DataFrame:
+    """Quarantine rows: landing columns, the body, the reason and the failing columns."""
+    t = typed_json_records(bodies)
+    return t.where(F.col("reason").isNotNull()).select(
+        *LANDING_COLUMNS, "body", "reason",
+        F.when(F.col("reason") == "invalid_values",
+               F.transform(F.col(FAILURES), lambda f: f["column"])).alias("failed_columns"))

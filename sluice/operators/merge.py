@@ -26,9 +26,20 @@ class MergeResult:
 
 def merge_rows(current: DataFrame, batch: DataFrame, key: str = S.SILVER_KEY) -> DataFrame:
     """The merge as a relation: every current row whose key is not in the batch, plus the batch.
-    NULL keys never match, so they are always kept and always added."""
+    NULL keys never match, so current NULL-key rows are always kept and batch NULL-key rows are
+    added, unless an identical row (every column, run time included) is already there; that
+    keeps a rerun of the same batch from adding it twice."""
     keys = batch.where(F.col(key).isNotNull()).select(key)
-    return current.join(keys, key, "left_anti").select(*batch.columns).unionByName(batch)
+    kept = current.join(keys, key, "left_anti").select(*batch.columns)
+    return kept.unionByName(batch.where(F.col(key).isNotNull())).unionByName(
+        new_null_key_rows(current, batch, key))
+
+
+def new_null_key_rows(current: DataFrame, batch: DataFrame, key: str = S.SILVER_KEY) -> DataFrame:
+    """Batch rows with a NULL key that are not already present as identical rows."""
+    cols = batch.columns
+    return batch.where(F.col(key).isNull()).select(*cols).subtract(
+        current.where(F.col(key).isNull()).select(*cols))
 
 
 def upsert_silver(lake: Lake, batch: DataFrame, key: str = S.SILVER_KEY) -> MergeResult:
@@ -54,8 +65,11 @@ def upsert_silver(lake: Lake, batch: DataFrame, key: str = S.SILVER_KEY) -> Merg
     touched = sorted({r[0] for r in old_days.union(new_days).distinct().collect()},
                      key=lambda d: (d is None, d))
     if touched:
-        kept = current.where(F.col(CREATED_DAY).isin(touched)).join(keys, key, "left_anti")
-        merged = kept.unionByName(with_created_day(staged, "dt_created"))
+        on_days = current.where(F.col(CREATED_DAY).isin([d for d in touched if d is not None]))
+        kept = on_days.join(keys, key, "left_anti")
+        fresh = staged.where(F.col(key).isNotNull()).unionByName(
+            new_null_key_rows(on_days.drop(CREATED_DAY), staged, key))
+        merged = kept.unionByName(with_created_day(fresh, "dt_created"))
         tables.replace_partitions(spark, merged, lake.silver_path, CREATED_DAY, touched)
     tables.remove_own(spark, staging)
     return MergeResult(touched)

@@ -45,7 +45,29 @@ class Lake:
 
     @property
     def bronze_path(self) -> str:
-        return f"{self.root}/bronze"
+        return self._current("bronze")
+
+    def _current(self, name: str) -> str:
+        """The folder a table name points to: the newest pointer file under
+        ``_pointers/<name>/`` names it; without pointers it is ``<root>/<name>``.
+
+        Pointers are only ever added (a new file name is created with one rename), so a reader
+        sees either the old or the new folder, never a half-written one."""
+        seqs = [n for n in tables.list_names(self.spark, f"{self.root}/_pointers/{name}") if n.isdigit()]
+        if not seqs:
+            return f"{self.root}/{name}"
+        latest = max(seqs, key=int)
+        text = self.spark.read.text(f"{self.root}/_pointers/{name}/{latest}").collect()
+        return text[0][0].strip()
+
+    def replace_bronze(self, bronze: DataFrame) -> None:
+        """Writes a new bronze folder, then points the table at it in one step."""
+        import uuid
+        seqs = [int(n) for n in tables.list_names(self.spark, f"{self.root}/_pointers/bronze") if n.isdigit()]
+        nxt = (max(seqs) + 1) if seqs else 1
+        target = f"{self.root}/bronze-v{nxt}-{uuid.uuid4().hex[:8]}"
+        tables.write_table(with_created_day(bronze.select(*S.BRONZE_COLUMNS), "created_date"), target, CREATED_DAY)
+        tables.write_text(self.spark, f"{self.root}/_pointers/bronze/{nxt}", target)
 
     @property
     def quarantine_path(self) -> str:

@@ -80,9 +80,15 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType, part_col: s
     return spark.read.schema(full).parquet(path)
 
 
+def balanced(df: DataFrame, part_col: str | None) -> DataFrame:
+    """Rows grouped by partition value into tasks of the advisory size: adaptive execution
+    coalesces small days into one file and splits a hot day over several tasks."""
+    return df.hint("rebalance", part_col) if part_col else df
+
+
 def write_table(df: DataFrame, path: str, part_col: str | None = None) -> None:
     """Creates or replaces a whole table."""
-    w = df.write.mode("overwrite")
+    w = balanced(df, part_col).write.mode("overwrite")
     if part_col:
         w = w.partitionBy(part_col)
     w.parquet(path)
@@ -90,7 +96,7 @@ def write_table(df: DataFrame, path: str, part_col: str | None = None) -> None:
 
 def append(df: DataFrame, path: str, part_col: str | None = None) -> None:
     """Appends rows without deduplication."""
-    w = df.write.mode("append")
+    w = balanced(df, part_col).write.mode("append")
     if part_col:
         w = w.partitionBy(part_col)
     w.parquet(path)
@@ -133,7 +139,7 @@ def replace_partitions(spark: SparkSession, df: DataFrame, path: str, part_col:
     rows are cleared. Other partitions are not touched.
     """
     staging = f"{path}/_staging/{uuid.uuid4().hex[:12]}"
-    df.write.mode("overwrite").partitionBy(part_col).parquet(staging)
+    balanced(df, part_col).write.mode("overwrite").partitionBy(part_col).parquet(staging)
     staged = spark.read.schema(df.schema).parquet(staging)
     present = _partition_values(staged, part_col)
     if present:
