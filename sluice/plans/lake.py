@@ -87,9 +87,9 @@ class Lake:
 
     # Readers ---------------------------------------------------------------------------
     def raw(self) -> DataFrame:
-        data = T.StructType([f for f in S.RAW_SCHEMA.fields if f.name != "load_day"])
+        data = T.StructType([f for f in S.LANDED_SCHEMA.fields if f.name != "load_day"])
         df = tables.read_table(self.spark, self.raw_path, data, "load_day")
-        return df.select(*S.RAW_SCHEMA.fieldNames())
+        return df.select(*S.LANDED_SCHEMA.fieldNames())
 
     def bronze(self) -> DataFrame:
         return tables.read_table(self.spark, self.bronze_path, S.BRONZE_SCHEMA, CREATED_DAY).drop(CREATED_DAY)

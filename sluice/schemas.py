@@ -45,6 +45,11 @@ RAW_SCHEMA = T.StructType(
     + list(RECORD_SCHEMA.fields)
 )
 
+# Landed raw rows as stored: the landing key, the fetch time, then the record.
+LANDED_SCHEMA = T.StructType(
+    list(RAW_SCHEMA.fields[:4]) + [T.StructField("fetched_at", T.TimestampType())] + list(RECORD_SCHEMA.fields)
+)
+
 # Bronze column kinds: how a raw text value is typed.
 INT32, INT32_AS_LONG, INT64, TIME, COORD, TEXT = "int32", "int32_long", "int64", "time", "coord", "text"
 

@@ -19,9 +19,19 @@ REQUIRED = {
 def configure(spark: SparkSession) -> SparkSession:
     for k, v in REQUIRED.items():
         spark.conf.set(k, v)
+    ship_code()
     return spark
 
 
+def ship_code() -> None:
+    """Python functions that run on executors (the API source, Pandas UDFs) are serialised with
+    their code, so executors need not have this package installed."""
+    import sluice
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sluice)
+
+
 def local_session(cores: int = 8, checkpoint_dir: str | None = None) -> SparkSession:
     """A local session for development and tests. On a cluster, use the cluster's session and
     call :func:`configure`; spark.checkpoint.dir then comes from the cluster."""
@@ -36,6 +46,7 @@ def local_session(cores: int = 8, checkpoint_dir: str | None = None) -> SparkSes
     for k, v in REQUIRED.items():
         b = b.config(k, v)
     spark = b.getOrCreate()
+    ship_code()
     if checkpoint_dir and not (spark.conf.get("spark.checkpoint.dir", None)
                                or spark.sparkContext.getCheckpointDir()):
         spark.conf.set("spark.checkpoint.dir", checkpoint_dir)

@@ -37,6 +37,8 @@ def _norm(v):
         return ("bool", v)
     if isinstance(v, int):
         return ("num", float(v))
+    if isinstance(v, dict):
+        return ("list", tuple(_norm(x) for x in v.values()))
     if isinstance(v, (list, tuple)):
         return ("list", tuple(_norm(x) for x in v))
     if v is None:
