@@ -117,3 +117,18 @@ def backfill_range(spark: SparkSession, folder: str, first=SPAN_FIRST, last=SPAN
     lake.seed_bronze(bronze_requests(spark, folder))
     lake.seed_silver(silver_requests(spark, folder))
     return BF.backfill(lake, first, last, run_time)
+
+
+BRONZE_TABLE = "bronze_service_requests"
+
+
+def export_bronze_day(spark: SparkSession, bronze: DataFrame, day, db, table: str = BRONZE_TABLE,
+                      batch_size: int = 100, declare_text: bool = True) -> None:
+    """Appends the bronze rows created on calendar day D to a database table in batches, creating
+    it with the bronze column types when missing (a second run of a day appends the rows again)."""
+    from sluice.functions.timeutil import whole_day
+    from sluice.sources.database import append_rows, column_types
+    lengths = {c: lim for c, _, _, lim in S.BRONZE_SPEC}
+    types = column_types(S.BRONZE_SCHEMA, lengths, {"unique_key": "INTEGER"}, declare_text=declare_text)
+    rows = bronze.where(whole_day("created_date", day)).select(*S.BRONZE_COLUMNS)
+    append_rows(rows, db, table, batch_size, types)
