@@ -149,7 +149,21 @@ def _json_source(src: str) -> str:
 
 
 def _typed(src: str, kind: str, limit) -> tuple[str, str]:
-    v = _json_source(src)
+    return _typed_value(_json_source(src), kind, limit)
+
+
+def _raw_source(src: str) -> str:
+    if src.startswith("human_address."):
+        member = src.split(".", 1)[1]
+        ha = ("CASE WHEN starts_with(location.human_address, '\"') "
+              "THEN json_extract_string(location.human_address, '$') ELSE location.human_address END")
+        return f"json_extract_string({ha}, '$.{member}')"
+    if src.startswith("location."):
+        return f"location.{src.split('.', 1)[1]}"
+    return src
+
+
+def _typed_value(v: str, kind: str, limit) -> tuple[str, str]:
     if kind in (S.INT32, S.INT32_AS_LONG, S.INT64):
         lo, hi = ("-2147483648", "2147483647") if kind != S.INT64 else ("-9223372036854775808", "9223372036854775807")
         d = f"TRY_CAST({v} AS DECIMAL(38,0))"
@@ -196,3 +210,43 @@ days AS (
 )
 SELECT {_GOLD_SELECT} FROM s1 WHERE CAST(dt_created AS DATE) IN (SELECT d FROM days) {_GOLD_GROUP}
 """
+
+
+_RAW_TYPED = [(c,) + _typed_value(_raw_source(src), k, lim) for c, src, k, lim in S.BRONZE_SPEC]
+_RAW_VALID = " AND ".join(f"({ok})" for _, _, ok in _RAW_TYPED)
+
+VALID_RAW_ROWS_SQL = f"""
+SELECT {", ".join(f"{expr} AS {c}" for c, expr, _ in _RAW_TYPED)} FROM raw_requests WHERE {_RAW_VALID}
+"""
+
+BRONZE_LOAD_DAY_SQL = f"""
+SELECT {", ".join(f"{expr} AS {c}" for c, expr, _ in _RAW_TYPED)} FROM raw_requests
+WHERE load_day = DATE '2025-04-15' AND {_RAW_VALID}
+"""
+
+FEED_ERROR_RATES_SQL = f"""
+SELECT source_feed, date_trunc('hour', fetched_at) AS hour, count(*) AS n_rows,
+       count(*) FILTER (WHERE NOT ({_RAW_VALID})) AS n_invalid,
+       (count(*) FILTER (WHERE NOT ({_RAW_VALID}))) / count(*) AS invalid_share
+FROM raw_requests GROUP BY ALL
+"""
+
+_READ_TIME = f"CASE WHEN regexp_full_match(created_date, '{_TIME}') THEN TRY_CAST(created_date AS TIMESTAMP) END"
+STREAM_DAILY_COUNTS_SQL = f"""
+WITH u AS (
+  SELECT CAST({_READ_TIME} AS DATE) AS day, agency, unique_key AS key,
+         fetched_at <= CAST(CAST({_READ_TIME} AS DATE) + INTERVAL 8 DAY AS TIMESTAMPTZ) AS accepted
+  FROM raw_requests WHERE unique_key IS NOT NULL AND {_READ_TIME} IS NOT NULL
+), k AS (SELECT day, agency, key, bool_or(accepted) AS accepted FROM u GROUP BY ALL)
+SELECT day, agency, count(*) FILTER (WHERE accepted) AS n_requests, count(*) FILTER (WHERE NOT accepted) AS n_too_late
+FROM k GROUP BY ALL
+"""
+
+LATEST_PER_KEY_SQL = f"""
+WITH kept AS (
+  SELECT * FROM bronze_requests
+  WHERE unique_key IS NOT NULL AND created_date IS NOT NULL
+    AND created_date <= CAST(CAST(created_date AS DATE) AS TIMESTAMP) + INTERVAL 86399 SECOND
+), ranked AS (SELECT *, row_number() OVER (PARTITION BY unique_key ORDER BY {_LATEST_FIRST}) AS rn FROM kept)
+SELECT {_silver_select('ranked')} FROM ranked WHERE rn = 1
+"""
