@@ -179,3 +179,24 @@ def gold_diff_after_refresh(spark: SparkSession, folder: str, day=DEFAULT_DAY,
     silver = silver_requests(spark, folder)
     batch = _batch(spark, folder, day, run_time)
     return MA.gold_diff_for_merge(silver, batch, merge_rows(silver, batch))
+
+
+# Estimates -----------------------------------------------------------------------------
+def approx_distinct_requests_daily(spark: SparkSession, folder: str) -> DataFrame:
+    from sluice.reports.approximate import approx_distinct_requests_daily as f
+    return f(raw_requests(spark, folder))
+
+
+def approx_resolution_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    from sluice.reports.approximate import approx_resolution_quantiles as f
+    return f(silver_requests(spark, folder))
+
+
+def approx_top_complaints(spark: SparkSession, folder: str) -> DataFrame:
+    from sluice.reports.approximate import approx_top_complaints as f
+    return f(raw_requests(spark, folder))
+
+
+def duplicate_request_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    from sluice.reports.clusters import duplicate_request_clusters as f
+    return f(silver_requests(spark, folder))
