@@ -200,3 +200,19 @@ def approx_top_complaints(spark: SparkSession, folder: str) -> DataFrame:
 def duplicate_request_clusters(spark: SparkSession, folder: str) -> DataFrame:
     from sluice.reports.clusters import duplicate_request_clusters as f
     return f(silver_requests(spark, folder))
+
+
+# Learned estimates ---------------------------------------------------------------------
+def predict_resolution_hours(spark: SparkSession, folder: str) -> DataFrame:
+    from sluice.reports.predictions import predict_resolution_hours as f
+    return f(silver_requests(spark, folder))
+
+
+def predict_overdue(spark: SparkSession, folder: str) -> DataFrame:
+    from sluice.reports.predictions import predict_overdue as f
+    return f(silver_requests(spark, folder))
+
+
+def forecast_daily_volume(spark: SparkSession, folder: str) -> DataFrame:
+    from sluice.reports.predictions import forecast_daily_volume as f
+    return f(silver_requests(spark, folder))
