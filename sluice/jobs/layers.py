@@ -103,8 +103,8 @@ def gold_refresh_touched_days(spark: SparkSession, folder: str, day=DEFAULT_DAY,
 def bronze_remove_exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Rewrites bronze with each distinct row once; the table switches to the new copy in one step."""
     from sluice.reports.history import remove_exact_copies
-    lake = Lake(spark, tables.new_workspace(spark, "bronze_remove_exact_copies"))
-    lake.seed_bronze(bronze_requests(spark, folder))
+    lake = Lake(spark, tables.new_workspace(spark, "bronze_remove_exact_copies"),
+                bronze_base=f"{folder}/bronze_requests.parquet")
     lake.replace_bronze(remove_exact_copies(lake.bronze()))
     return lake.bronze()
 
@@ -113,8 +113,7 @@ def backfill_range(spark: SparkSession, folder: str, first=SPAN_FIRST, last=SPAN
                    run_time=DEFAULT_RUN_TIME) -> DataFrame:
     """Every day of [first, last] as daily silver merges and gold replacements in date order would
     produce it, starting from silver_requests and an empty gold. Returns the range's gold rows."""
-    lake = Lake(spark, tables.new_workspace(spark, "backfill_range"))
-    lake.seed_bronze(bronze_requests(spark, folder))
+    lake = Lake(spark, tables.new_workspace(spark, "backfill_range"), bronze_base=f"{folder}/bronze_requests.parquet")
     lake.seed_silver(silver_requests(spark, folder))
     return BF.backfill(lake, first, last, run_time)
 

@@ -36,8 +36,13 @@ QUARANTINE_EXTRA = [
 
 @dataclass
 class Lake:
+    """Tables of one flow under ``root``. ``bronze_base`` optionally names an existing bronze table
+    (Parquet, bronze columns) that the lake reads but never writes: earlier loads stay where they
+    are and new loads are appended under the lake."""
+
     spark: SparkSession
     root: str
+    bronze_base: str | None = None
 
     @property
     def raw_path(self) -> str:
@@ -61,7 +66,8 @@ class Lake:
         return text[0][0].strip()
 
     def replace_bronze(self, bronze: DataFrame) -> None:
-        """Writes a new bronze folder, then points the table at it in one step."""
+        """Writes a new bronze folder, then points the table at it in one step (the base, if any,
+        is folded into the new folder and no longer read)."""
         import uuid
         seqs = [int(n) for n in tables.list_names(self.spark, f"{self.root}/_pointers/bronze") if n.isdigit()]
         nxt = (max(seqs) + 1) if seqs else 1
@@ -92,7 +98,14 @@ class Lake:
         return df.select(*S.LANDED_SCHEMA.fieldNames())
 
     def bronze(self) -> DataFrame:
-        return tables.read_table(self.spark, self.bronze_path, S.BRONZE_SCHEMA, CREATED_DAY).drop(CREATED_DAY)
+        own = tables.read_table(self.spark, self.bronze_path, S.BRONZE_SCHEMA, CREATED_DAY).drop(CREATED_DAY)
+        if self.bronze_base and not self._has_pointer("bronze"):
+            base = self.spark.read.schema(S.BRONZE_SCHEMA).parquet(self.bronze_base).select(*S.BRONZE_COLUMNS)
+            return base.unionByName(own)
+        return own
+
+    def _has_pointer(self, name: str) -> bool:
+        return bool(tables.list_names(self.spark, f"{self.root}/_pointers/{name}"))
 
     def silver_stored(self) -> DataFrame:
         """Silver with its partition column."""

@@ -74,7 +74,7 @@ class MedianModel:
 class BoostedModel:
     """Gradient-boosted trees with absolute loss (they estimate a conditional median)."""
 
-    def __init__(self, train: DataFrame, iterations: int = 40, depth: int = 5):
+    def __init__(self, train: DataFrame, iterations: int = 25, depth: int = 5):
         feats = [f"_i_{c}" for c in CATEGORIES] + ["_weekday", "_hour"]
         self.model = Pipeline(stages=[
             _indexers(), VectorAssembler(inputCols=feats, outputCol="_features"),
