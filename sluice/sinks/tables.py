@@ -131,17 +131,23 @@ def _text(v) -> str:
     return str(v)
 
 
-def replace_partitions(spark: SparkSession, df: DataFrame, path: str, part_col: str, values) -> None:
+def replace_partitions(spark: SparkSession, df: DataFrame, path: str, part_col: str, values,
+                       reads_target: bool = True) -> None:
     """Replaces exactly the partitions ``values`` of the table with the rows of ``df``.
 
-    ``df`` must hold rows of those partitions only. It is staged first (it may read the table
-    itself); then the staged partitions overwrite theirs, and partitions of ``values`` without
-    rows are cleared. Other partitions are not touched.
+    ``df`` must hold rows of those partitions only. When it reads the table itself it is staged
+    first, so no task reads a file being replaced; then its partitions overwrite theirs, and
+    partitions of ``values`` without rows are cleared. Other partitions are not touched.
     """
-    staging = f"{path}/_staging/{uuid.uuid4().hex[:12]}"
-    balanced(df, part_col).write.mode("overwrite").partitionBy(part_col).parquet(staging)
-    staged = spark.read.schema(df.schema).parquet(staging)
-    present = _partition_values(staged, part_col)
+    staging = None
+    if reads_target:
+        staging = f"{path}/_staging/{uuid.uuid4().hex[:12]}"
+        balanced(df, part_col).write.mode("overwrite").partitionBy(part_col).parquet(staging)
+        staged = spark.read.schema(df.schema).parquet(staging)
+        present = _partition_values(staged, part_col)
+    else:
+        staged = balanced(df, part_col)
+        present = {_text(r[0]) for r in df.select(part_col).distinct().collect()}
     if present:
         (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(part_col).parquet(path))
@@ -149,4 +155,5 @@ def replace_partitions(spark: SparkSession, df: DataFrame, path: str, part_col:
     for v in sorted({_text(v) for v in values} - present):
         if exists(spark, f"{path}/{part_col}={v}"):
             spark.createDataFrame([], data_schema).write.mode("overwrite").parquet(f"{path}/{part_col}={v}")
-    remove_own(spark, staging)
+    if staging:
+        remove_own(spark, staging)
