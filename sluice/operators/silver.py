@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sluice import schemas as S
-from sluice.functions.timeutil import as_instant, silver_day, within_silver_time_of_day
+from sluice.functions.timeutil import as_instant, silver_day, whole_day, within_silver_time_of_day
 
 # Which version of a request wins: latest creation, then latest action update, then latest
 # close (NULLs last), then the greatest remaining columns in table order.
@@ -60,10 +60,18 @@ def to_silver_rows(bronze_latest: DataFrame, run_time) -> DataFrame:
     return stamp(out, run_time).select(*S.SILVER_COLUMNS)
 
 
-def build_silver_day(bronze: DataFrame, day, run_time) -> DataFrame:
-    """One day's silver batch: bronze rows of D 00:00:00..23:59:59, the latest version of each
-    unique_key (all NULL keys one group), silver names, 'N/A' facility nulled, dt_process = P."""
-    rows = bronze.where(silver_day("created_date", day))
+def build_silver_day(bronze: DataFrame, day, run_time, bounds: str = "reference") -> DataFrame:
+    """One day's silver batch: bronze rows of the day, the latest version of each unique_key (all
+    NULL keys one group), silver names, 'N/A' facility nulled, dt_process = P.
+
+    ``bounds='reference'`` takes D 00:00:00 to D 23:59:59 (the last fraction of a second of the day
+    belongs to no day, as in the established daily flow); ``bounds='full_day'`` takes [D, D+1)."""
+    if bounds == "full_day":
+        rows = bronze.where(whole_day("created_date", day))
+    elif bounds == "reference":
+        rows = bronze.where(silver_day("created_date", day))
+    else:
+        raise ValueError(f"unknown bounds {bounds!r}")
     return to_silver_rows(dedup_latest(rows, ["unique_key"], latest_first()), run_time)
 
 
