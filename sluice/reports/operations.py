@@ -89,16 +89,20 @@ def backlog_aging_buckets(silver: DataFrame, moment=DEFAULT_MOMENT) -> DataFrame
 
 def resolution_hours_by_agency(silver: DataFrame) -> DataFrame:
     """Hours to close per agency code: count, mean, median, 90th percentile, min and max.
-    Percentiles interpolate linearly at position 1 + p(n - 1)."""
-    h = elapsed_hours("dt_created", "dt_closed")
-    s = silver.where(F.col("dt_created").isNotNull() & F.col("dt_closed").isNotNull()).withColumn("h", h)
+    Percentiles interpolate linearly at position 1 + p(n - 1); they are found by distributed rank
+    refinement, so a hot agency is never held in one task."""
+    from sluice.operators.quantiles import exact_percentiles
+
+    s = silver.where(F.col("dt_created").isNotNull() & F.col("dt_closed").isNotNull()).withColumn(
+        "h", elapsed_hours("dt_created", "dt_closed"))
     micros = elapsed_micros("dt_created", "dt_closed")
-    return s.groupBy("cd_agency").agg(
+    basic = s.groupBy("cd_agency").agg(
         F.count(F.lit(1)).alias("n_closed"),
         (F.sum(micros.cast("decimal(38,0)")).cast("double") / F.count(F.lit(1)) / F.lit(3.6e9)).alias("mean_hours"),
-        F.percentile("h", 0.5).alias("median_hours"),
-        F.percentile("h", 0.9).alias("p90_hours"),
         F.min("h").alias("min_hours"), F.max("h").alias("max_hours"))
+    q = exact_percentiles(s, ["cd_agency"], "h", {"median_hours": 0.5, "p90_hours": 0.9})
+    j = basic.join(q, basic["cd_agency"].eqNullSafe(q["cd_agency"]))
+    return j.select(basic["cd_agency"], "n_closed", "mean_hours", "median_hours", "p90_hours", "min_hours", "max_hours")
 
 
 def overdue_open_requests(silver: DataFrame, moment=DEFAULT_MOMENT) -> DataFrame:
@@ -177,22 +181,27 @@ WEEK_MICROS = 7 * 24 * 3_600_000_000
 def repeat_complaints_same_address(silver: DataFrame) -> DataFrame:
     """Requests repeating an earlier one of the same type at the same address within 7 days.
 
-    Within (address, type) rows are ordered by creation then id; a range frame over creation
-    time finds the first row at most 168 hours earlier, and the position difference counts
-    the earlier rows in that window."""
+    Within (address, type) rows are ordered by creation then id. Each (address, type) is split
+    into 7-day time buckets, and every bucket also receives a copy of the bucket before it as
+    context, so a window never holds more than two weeks of one address: a busy address is spread
+    over many tasks. In a bucket, a range frame over creation time finds the first row at most 168
+    hours earlier, and the position difference counts the earlier rows in that window."""
     s = silver.where(F.col(ID).isNotNull() & F.col("dt_created").isNotNull()
                      & F.col("nm_incident_address").isNotNull() & F.col("nm_complaint_type").isNotNull())
     t = elapsed_micros(F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col("dt_created"))
-    s = s.withColumn("_t", t)
-    part = Window.partitionBy("nm_incident_address", "nm_complaint_type")
+    s = s.select(ID, "dt_created", "nm_incident_address", "nm_complaint_type", t.alias("_t"))
+    s = s.withColumn("_b", F.floor(F.col("_t") / F.lit(WEEK_MICROS)))
+    both = s.withColumn("_native", F.lit(True)).unionByName(
+        s.withColumn("_b", F.col("_b") + 1).withColumn("_native", F.lit(False)))
+    part = Window.partitionBy("nm_incident_address", "nm_complaint_type", "_b")
     ordered = part.orderBy("_t", ID)
-    s = s.withColumn("_pos", F.row_number().over(ordered))
-    s = s.withColumns({
+    both = both.withColumn("_pos", F.row_number().over(ordered))
+    both = both.withColumns({
         "_first": F.min("_pos").over(part.orderBy("_t").rangeBetween(-WEEK_MICROS, 0)),
         "previous_id": F.lag(ID).over(ordered),
         "_prev_t": F.lag("dt_created").over(ordered),
     })
-    return (s.withColumn("n_prior_7d", (F.col("_pos") - F.col("_first")).cast("bigint"))
+    return (both.where(F.col("_native")).withColumn("n_prior_7d", (F.col("_pos") - F.col("_first")).cast("bigint"))
             .where(F.col("n_prior_7d") >= 1)
             .select(ID, "previous_id", elapsed_hours("_prev_t", "dt_created").alias("gap_hours"), "n_prior_7d"))
 

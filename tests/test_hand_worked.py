@@ -117,3 +117,19 @@ def test_bad_values_fail_typing(spark):
     got = [sorted((f["column"], f["rule"]) for f in r[B.FAILURES]) for r in B.type_records(df).collect()]
     assert got == [[("unique_key", "not_integer")], [("unique_key", "out_of_range")], [("agency", "too_long")],
                    [("created_date", "bad_time")]]
+
+
+def test_repeat_complaints_across_week_buckets(spark):
+    from sluice.reports.operations import repeat_complaints_same_address
+
+    # Made-up requests at one address: 7 days apart exactly (counted), ties on time, a gap over 7 days.
+    base = dt.datetime(2025, 4, 2, 12, 0, 0)
+    times = [base, base + dt.timedelta(days=7), base + dt.timedelta(days=7), base + dt.timedelta(days=14, seconds=1),
+             base + dt.timedelta(days=30), base + dt.timedelta(days=30, hours=1)]
+    rows = [(i + 1, t, "1 MAIN ST", "Noise") for i, t in enumerate(times)]
+    df = spark.createDataFrame(rows, "id_service_request bigint, dt_created timestamp_ntz, "
+                                     "nm_incident_address string, nm_complaint_type string")
+    got = {r.id_service_request: (r.previous_id, round(r.gap_hours, 6), r.n_prior_7d)
+           for r in repeat_complaints_same_address(df).collect()}
+    # Request 4 is 168 hours and 1 second after 2 and 3, just outside the window.
+    assert got == {2: (1, 168.0, 1), 3: (2, 0.0, 2), 6: (5, 1.0, 1)}
