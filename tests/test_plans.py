@@ -111,3 +111,24 @@ def test_bronze_remove_exact_copies_matches_sql(spark, odd):
 
 def test_gold_refresh_touched_days_matches_sql(spark, sf):
     assert_same(layers.gold_refresh_touched_days(spark, sf), Q.GOLD_TOUCHED_DAYS_SQL, sf, S.GOLD_COLUMNS)
+
+
+def test_bronze_load_quarantines_or_fails_in_strict_mode(spark, odd):
+    import pytest as _pytest
+
+    from sluice.jobs.common import raw_requests
+    from sluice.plans import daily
+
+    raw = raw_requests(spark, odd)
+    day = dt.date(2025, 4, 15)
+    raw_day = raw.where(F.col("load_day") == F.lit(day))
+    lake = Lake(spark, tables.new_workspace(spark, "load"))
+    daily.load_bronze_day(lake, raw_day)
+    q = lake.quarantine()
+    assert lake.bronze().count() + q.count() == raw_day.count()
+    assert q.where(F.size("failed_columns") == 0).count() == 0
+    if q.count():
+        strict = Lake(spark, tables.new_workspace(spark, "strict"))
+        with _pytest.raises(daily.InvalidRecords):
+            daily.load_bronze_day(strict, raw_day, strict=True)
+        assert strict.bronze().count() == 0
