@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sluice import schemas as S
 from sluice.functions.timeutil import as_moment, ntz
+from sluice.operators.sequence import POS, positions
 from sluice.operators.silver import PRIORITY, winner_struct
 
 KEY = "unique_key"
@@ -46,34 +47,38 @@ def bronze_version_history(bronze: DataFrame) -> DataFrame:
 
 def reopened_requests(bronze: DataFrame) -> DataFrame:
     """Keys whose versions, ordered by update, creation and close time (NULLs first), show a
-    closed version followed later by one without a close time."""
+    closed version followed later by one without a close time.
+
+    Versions get their position within the key from a range-partitioned sort; the rest is grouped
+    aggregation and joins, so a key with very many versions is never held in one task."""
     order = [F.col(c).asc_nulls_first() for c in
              ["resolution_action_updated_date", "created_date", "closed_date"]]
-    v = versions(bronze)
-    w = Window.partitionBy(KEY).orderBy(*order)
-    after = w.rowsBetween(1, Window.unboundedFollowing)
-    v = v.withColumns({
-        "_pos": F.row_number().over(w),
-        "_open_after": F.max(F.col("closed_date").isNull().cast("int")).over(after),
-    })
-    first_closed = F.min(F.when(F.col("closed_date").isNotNull() & (F.col("_open_after") == 1),
-                                F.struct(F.col("_pos"), F.col("closed_date"))))
-    per_key = v.groupBy(KEY).agg(F.count(F.lit(1)).alias("n_versions"), first_closed.alias("_fc"))
-    per_key = per_key.where(F.col("_fc").isNotNull())
-    opens = v.where(F.col("closed_date").isNull()).select(KEY, "_pos", "resolution_action_updated_date")
-    j = per_key.join(opens, KEY).where(F.col("_pos") > F.col("_fc._pos"))
-    return j.groupBy(KEY, "n_versions", F.col("_fc.closed_date").alias("first_closed")).agg(
-        F.min_by("resolution_action_updated_date", "_pos").alias("reopened_updated"))
+    p = positions(versions(bronze), KEY, order)
+    is_open = F.col("closed_date").isNull()
+    per_key = p.groupBy(KEY).agg(F.count(F.lit(1)).alias("n_versions"),
+                                 F.max(F.when(is_open, F.col(POS))).alias("_last_open"))
+    closed = p.where(~is_open).join(per_key.where(F.col("_last_open").isNotNull()), KEY).where(
+        F.col(POS) < F.col("_last_open"))
+    first = closed.groupBy(KEY, "n_versions").agg(
+        F.min(F.struct(F.col(POS).alias("p"), F.col("closed_date").alias("c"))).alias("_fc"))
+    opens = p.where(is_open).select(KEY, POS, "resolution_action_updated_date")
+    j = first.join(opens, KEY).where(F.col(POS) > F.col("_fc.p"))
+    return j.groupBy(KEY, "n_versions", F.col("_fc.c").alias("first_closed")).agg(
+        F.min_by("resolution_action_updated_date", POS).alias("reopened_updated"))
+
+
+def _neighbour(p: DataFrame, step: int, cols: dict) -> DataFrame:
+    """Columns of the version ``step`` places away, keyed by (key, position) of the current one."""
+    return p.select(KEY, (F.col(POS) - step).alias(POS), *[F.col(c).alias(a) for c, a in cols.items()])
 
 
 def status_transition_counts(bronze: DataFrame) -> DataFrame:
     """Counts of (status, next status) between consecutive versions of each key."""
     first = ["resolution_action_updated_date", "created_date", "closed_date", "status"]
     order = [F.col(c).asc_nulls_first() for c in first + _rest(first)]
-    v = versions(bronze)
-    w = Window.partitionBy(KEY).orderBy(*order)
-    pairs = v.select(KEY, F.lag("status").over(w).alias("from_status"), F.col("status").alias("to_status"),
-                     F.row_number().over(w).alias("_pos")).where(F.col("_pos") > 1)
+    p = positions(versions(bronze), KEY, order)
+    prev = _neighbour(p, -1, {"status": "from_status"})
+    pairs = p.join(prev, [KEY, POS]).select(KEY, "from_status", F.col("status").alias("to_status"))
     return pairs.groupBy("from_status", "to_status").agg(
         F.count(F.lit(1)).alias("n_transitions"), F.countDistinct(KEY).alias("n_keys"))
 
@@ -82,17 +87,13 @@ def request_version_timeline(bronze: DataFrame) -> DataFrame:
     """Per key, its versions in action-time order with when each became current and was superseded.
     Ties are ordered so that the version silver would keep comes last."""
     tie = PRIORITY + _rest(PRIORITY)
-    order = [action_time().asc_nulls_first()] + [F.col(c).asc_nulls_first() for c in tie]
-    v = versions(bronze)
-    w = Window.partitionBy(KEY).orderBy(*order)
-    return v.select(
-        KEY,
-        F.row_number().over(w).alias("version"),
-        action_time().alias("valid_from"),
-        F.lead(action_time()).over(w).alias("valid_to"),
-        "status", "closed_date",
-        F.lead(F.lit(1)).over(w).isNull().alias("is_current"),
-    )
+    v = versions(bronze).withColumn("_action", action_time())
+    order = [F.col("_action").asc_nulls_first()] + [F.col(c).asc_nulls_first() for c in tie]
+    p = positions(v, KEY, order)
+    nxt = _neighbour(p, 1, {"_action": "valid_to"}).withColumn("_has_next", F.lit(True))
+    j = p.join(nxt, [KEY, POS], "left")
+    return j.select(KEY, F.col(POS).cast("int").alias("version"), F.col("_action").alias("valid_from"),
+                    "valid_to", "status", "closed_date", F.col("_has_next").isNull().alias("is_current"))
 
 
 DEFAULT_AS_OF = dt.datetime(2025, 5, 15, 0, 0, 0)

@@ -79,3 +79,19 @@ def test_job_runs_on_whole_table(spark, sf):
     df = R.duplicate_request_clusters(spark, sf)
     assert df.columns == ["id_service_request", "cluster_id", "cluster_size"]
     assert df.where("cluster_size < 2").count() == 0
+
+
+def test_positions_across_partitions_equal_row_numbers(spark):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from sluice.operators.sequence import POS, positions
+
+    # One hot key spread over many partitions, plus small keys.
+    rows = [(1, i) for i in range(500)] + [(k, i) for k in range(2, 40) for i in range(k % 5 + 1)]
+    df = spark.createDataFrame(rows, "k long, o long")
+    got = positions(df, "k", [F.col("o")], partitions=7)
+    want = df.withColumn("rn", F.row_number().over(Window.partitionBy("k").orderBy("o")))
+    g = {(r.k, r.o): r[POS] for r in got.collect()}
+    w = {(r.k, r.o): r.rn for r in want.collect()}
+    assert g == w
