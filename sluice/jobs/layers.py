@@ -96,7 +96,7 @@ def gold_refresh_touched_days(spark: SparkSession, folder: str, day=DEFAULT_DAY,
     tables.write_table(build_gold_all(lake.silver()), lake.gold_path, "dt_reference")
     batch = build_silver_day(bronze_requests(spark, folder), day, run_time)
     touched = [d for d in upsert_silver(lake, batch).touched_days if d is not None]
-    replace_gold_days(lake, lake.silver(), touched)
+    replace_gold_days(lake, lake.silver(days=touched), touched)
     return lake.gold().where(F.col("dt_reference").isin(touched))
 
 

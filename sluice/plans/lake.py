@@ -97,10 +97,16 @@ class Lake:
         df = tables.read_table(self.spark, self.raw_path, data, "load_day")
         return df.select(*S.LANDED_SCHEMA.fieldNames())
 
-    def bronze(self) -> DataFrame:
-        own = tables.read_table(self.spark, self.bronze_path, S.BRONZE_SCHEMA, CREATED_DAY).drop(CREATED_DAY)
+    def bronze(self, days=None) -> DataFrame:
+        """Bronze rows; with ``days``, only those creation days (partition pruning on the lake's
+        own rows, a pushed range filter on the base)."""
+        own = tables.read_table(self.spark, self.bronze_path, S.BRONZE_SCHEMA, CREATED_DAY)
+        own = _only_days(own, CREATED_DAY, days).drop(CREATED_DAY)
         if self.bronze_base and not self._has_pointer("bronze"):
             base = self.spark.read.schema(S.BRONZE_SCHEMA).parquet(self.bronze_base).select(*S.BRONZE_COLUMNS)
+            if days is not None:
+                base = _only_days(base.withColumn(CREATED_DAY, F.to_date("created_date")), CREATED_DAY, days,
+                                  "created_date").drop(CREATED_DAY)
             return base.unionByName(own)
         return own
 
@@ -111,8 +117,9 @@ class Lake:
         """Silver with its partition column."""
         return tables.read_table(self.spark, self.silver_path, S.SILVER_SCHEMA, CREATED_DAY)
 
-    def silver(self) -> DataFrame:
-        return self.silver_stored().drop(CREATED_DAY)
+    def silver(self, days=None) -> DataFrame:
+        """Silver rows; with ``days``, only those creation days (read by partition pruning)."""
+        return _only_days(self.silver_stored(), CREATED_DAY, days).drop(CREATED_DAY)
 
     def gold(self) -> DataFrame:
         data = T.StructType([f for f in S.GOLD_SCHEMA.fields if f.name != "dt_reference"])
@@ -141,5 +148,22 @@ class Lake:
                       self.bronze_path, CREATED_DAY)
 
 
+def _only_days(df: DataFrame, part_col: str, days, ts_col: str | None = None) -> DataFrame:
+    """Rows of the given days: a partition filter, plus a timestamp range the scan can push when
+    the day is derived from a timestamp column."""
+    if days is None:
+        return df
+    from sluice.functions.timeutil import as_date, ntz
+    import datetime as dt
+
+    ds = sorted({as_date(d) for d in days})
+    if not ds:
+        return df.where(F.lit(False))
+    out = df.where(F.col(part_col).isin(ds))
+    if ts_col:
+        out = out.where((F.col(ts_col) >= ntz(ds[0])) & (F.col(ts_col) < ntz(ds[-1] + dt.timedelta(days=1))))
+    return out
+
+
 def with_created_day(df: DataFrame, ts_col: str) -> DataFrame:
     return df.withColumn(CREATED_DAY, F.to_date(F.col(ts_col)))
