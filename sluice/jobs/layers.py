@@ -131,3 +131,17 @@ def export_bronze_day(spark: SparkSession, bronze: DataFrame, day, db, table: st
     types = column_types(S.BRONZE_SCHEMA, lengths, {"unique_key": "INTEGER"}, declare_text=declare_text)
     rows = bronze.where(whole_day("created_date", day)).select(*S.BRONZE_COLUMNS)
     append_rows(rows, db, table, batch_size, types)
+
+
+def gold_silver_consistency(spark: SparkSession, folder: str, day=DEFAULT_DAY,
+                            run_time=DEFAULT_RUN_TIME) -> DataFrame:
+    """After a day's merge and the gold refresh of its touched days, the days where gold's counts
+    no longer sum to silver's distinct ids. Repeated silver ids (which the key checks report) make
+    their days disagree; otherwise the result is empty."""
+    lake = Lake(spark, tables.new_workspace(spark, "gold_silver_consistency"))
+    lake.seed_silver(silver_requests(spark, folder))
+    tables.write_table(build_gold_all(lake.silver()), lake.gold_path, "dt_reference")
+    batch = build_silver_day(bronze_requests(spark, folder), day, run_time)
+    touched = [d for d in upsert_silver(lake, batch).touched_days if d is not None]
+    replace_gold_days(lake, lake.silver(days=touched), touched)
+    return checks.gold_matches_silver(lake.gold(), lake.silver())

@@ -250,3 +250,16 @@ WITH kept AS (
 ), ranked AS (SELECT *, row_number() OVER (PARTITION BY unique_key ORDER BY {_LATEST_FIRST}) AS rn FROM kept)
 SELECT {_silver_select('ranked')} FROM ranked WHERE rn = 1
 """
+
+
+GOLD_SILVER_CONSISTENCY_SQL = f"""
+WITH s1 AS ({SILVER_AFTER_UPSERT_SQL}),
+s AS (SELECT CAST(dt_created AS DATE) AS day, count(DISTINCT id_service_request) AS n FROM s1
+      WHERE id_service_request IS NOT NULL GROUP BY ALL),
+g AS (SELECT CAST(dt_created AS DATE) AS day, nm_agency, nm_complaint_type, nm_city, cd_borough,
+             nm_open_data_channel_type, nm_status, count(DISTINCT id_service_request) AS q
+      FROM s1 WHERE dt_created IS NOT NULL GROUP BY ALL),
+gd AS (SELECT day, sum(q) AS n FROM g GROUP BY day)
+SELECT coalesce(s.day, gd.day) AS day, coalesce(s.n, 0) AS n_silver_ids, coalesce(gd.n, 0) AS n_gold_requests
+FROM s FULL JOIN gd ON s.day = gd.day WHERE coalesce(s.n, 0) <> coalesce(gd.n, 0)
+"""
