@@ -25,13 +25,13 @@ FAILURE_TYPE = T.ArrayType(
 _ADDRESS_SCHEMA = "struct<address:string,city:string,state:string,zip:string>"
 
 
-def _source_columns(raw: DataFrame) -> DataFrame:
+def with_address_fields(raw: DataFrame) -> DataFrame:
     """Adds the flattened address members as text columns ``_ha_<member>``."""
     address = F.from_json(json_object_text(F.col("location.human_address")), _ADDRESS_SCHEMA)
     return raw.withColumn("_ha", address)
 
 
-def _source(src: str) -> Column:
+def raw_source(src: str) -> Column:
     if src.startswith("human_address."):
         return F.col("_ha").getField(src.split(".", 1)[1])
     return F.col(src)
@@ -44,10 +44,10 @@ def type_records(raw: DataFrame, keep: list[str] | None = None) -> DataFrame:
     (column, rule, value) for every value that does not type; empty for a valid row.
     """
     keep = keep or []
-    flat = _source_columns(raw)
+    flat = with_address_fields(raw)
     values, failures = [], []
     for col, src, kind, limit in S.BRONZE_SPEC:
-        source = _source(src)
+        source = raw_source(src)
         value, rule = typed_column(source, kind, limit)
         values.append(value.alias(col))
         failures.append(
