@@ -16,6 +16,11 @@ DEFAULT_MOMENT = dt.datetime(2025, 6, 25, 0, 0, 0)
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """One table of the folder, read with the session settings the jobs rely on (UTC session
+    time, adaptive execution)."""
+    from sluice.session import configure
+
+    configure(spark)
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 

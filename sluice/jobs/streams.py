@@ -12,6 +12,9 @@ from sluice.streaming import jobs as SJ
 
 
 def _table_stream(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    from sluice.session import configure
+
+    configure(spark)
     return SJ.file_stream(spark, folder, f"{name}.parquet")
 
 
