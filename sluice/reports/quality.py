@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sluice import schemas as S
 from sluice.functions.timeutil import elapsed_hours, ntz
@@ -199,14 +201,21 @@ def column_null_profile(silver: DataFrame) -> DataFrame:
         F.min("lo").cast("int").alias("min_length"), F.max("hi").cast("int").alias("max_length"))
 
 
+@F.pandas_udf(T.StringType())
+def casefold(values: pd.Series) -> pd.Series:
+    """Unicode case folding (full folding, e.g. the sharp s becomes 'ss'), vectorised."""
+    return values.str.casefold()
+
+
 def near_duplicate_labels(silver: DataFrame) -> DataFrame:
-    """Raw values of the gold dimensions that share a normal form (trimmed, lower case) with
-    another raw value of the same column."""
+    """Raw values of the gold dimensions that share a normal form (trimmed of spaces, Unicode case
+    folded) with another raw value of the same column. Folding runs on the distinct values only,
+    after the rows are counted."""
     cells = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("raw_value"))
                       for c in S.GOLD_DIMS])
     counts = (silver.select(F.inline(cells)).where(F.col("raw_value").isNotNull())
               .groupBy("column_name", "raw_value").agg(F.count(F.lit(1)).alias("n_rows"))
-              .withColumn("normal_form", F.lower(F.trim(F.col("raw_value")))))
+              .withColumn("normal_form", casefold(F.trim(F.col("raw_value")))))
     w = Window.partitionBy("column_name", "normal_form")
     return (counts.withColumn("_n", F.count(F.lit(1)).over(w)).where(F.col("_n") >= 2)
             .select("column_name", "normal_form", "raw_value", "n_rows"))

@@ -133,3 +133,17 @@ def test_repeat_complaints_across_week_buckets(spark):
            for r in repeat_complaints_same_address(df).collect()}
     # Request 4 is 168 hours and 1 second after 2 and 3, just outside the window.
     assert got == {2: (1, 168.0, 1), 3: (2, 0.0, 2), 6: (5, 1.0, 1)}
+
+
+def test_near_duplicate_labels_fold_case(spark):
+    from sluice.reports.quality import near_duplicate_labels
+
+    # Made-up city spellings: trailing space, case, and a sharp s that folds to 'ss'.
+    cities = ["STRASSE", "Straße ", "strasse", "Oak", "OAK ", "Elm"]
+    rows = [{c: None for c in S.SILVER_COLUMNS} for _ in cities]
+    for r, c in zip(rows, cities):
+        r["nm_city"] = c
+    df = spark.createDataFrame([tuple(r[c] for c in S.SILVER_COLUMNS) for r in rows], S.SILVER_SCHEMA)
+    got = {(r.normal_form, r.raw_value) for r in near_duplicate_labels(df).collect()}
+    assert got == {("strasse", "STRASSE"), ("strasse", "Straße "), ("strasse", "strasse"),
+                   ("oak", "Oak"), ("oak", "OAK ")}
