@@ -104,10 +104,15 @@ def counts_from_keys(keys: DataFrame) -> DataFrame:
 
 
 def daily_counts(spark: SparkSession, raw: DataFrame, root: str, checkpoint: str) -> None:
-    """Maintains per (day, agency) counts under ``root/counts`` from a raw stream."""
+    """Maintains per (day, agency) counts under ``root/counts`` from a raw stream.
+
+    The stream's progress is the largest fetch time seen so far (kept under ``root/progress``).
+    With records arriving in fetch order, a day's counts are final once that progress passes the
+    day's end plus 7 days; such days are recorded under ``root/final``."""
     keys_path, counts_path = f"{root}/keys", f"{root}/counts"
 
     def apply(batch: DataFrame, epoch: int) -> None:
+        _advance_progress(spark, root, batch, epoch)
         k = usable_keys(batch).distinct().withColumn("epoch", F.lit(epoch))
         k.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day", "epoch").parquet(keys_path)
         days = sorted(r[0] for r in k.select("day").distinct().collect())
@@ -120,6 +125,31 @@ def daily_counts(spark: SparkSession, raw: DataFrame, root: str, checkpoint: str
     q.awaitTermination()
 
 
+def _advance_progress(spark: SparkSession, root: str, batch: DataFrame, epoch: int) -> None:
+    """Records the batch's largest fetch time (one file per batch, so a replay rewrites its own)
+    and marks the days that can no longer change as final."""
+    top = batch.agg(F.max("fetched_at")).first()[0]
+    if top is None:
+        return
+    tables.write_text(spark, f"{root}/progress/epoch={epoch}", top.isoformat())
+    progress = max(dt.datetime.fromisoformat(r[0]) for r in spark.read.text(f"{root}/progress").collect())
+    if progress.tzinfo is None:
+        progress = progress.replace(tzinfo=dt.timezone.utc)
+    # Day d is final when its end plus the lateness allowance, (d + 1 day) + 7 days, lies strictly
+    # before the progress: the largest such d is the last midnight strictly before progress - 8 days.
+    edge = progress - LATE_AFTER - dt.timedelta(days=1)
+    last_final = edge.date() if edge.time() != dt.time(0) else edge.date() - dt.timedelta(days=1)
+    tables.write_text(spark, f"{root}/final/through", last_final.isoformat())
+
+
+def final_through(spark: SparkSession, root: str):
+    """The last day whose counts are final, or None before any day is."""
+    path = f"{root}/final/through"
+    if not tables.exists(spark, path):
+        return None
+    return dt.date.fromisoformat(spark.read.text(path).first()[0])
+
+
 def read_counts(spark: SparkSession, root: str) -> DataFrame:
     path = f"{root}/counts"
     schema = "agency string, n_requests bigint, n_too_late bigint, day date"

@@ -67,3 +67,15 @@ def test_stream_daily_counts_matches_sql(spark, sf, odd):
 
 def test_stream_feed_error_rates_matches_sql(spark, sf):
     assert_same(streams.stream_feed_error_rates(spark, sf), Q.FEED_ERROR_RATES_SQL, sf)
+
+
+def test_daily_counts_mark_final_days(spark, sf):
+    import datetime as dt
+
+    root = tables.new_workspace(spark, "final-days")
+    SJ.daily_counts(spark, SJ.file_stream(spark, sf, "raw_requests.parquet"), root, f"{root}/ckpt")
+    top = raw_requests(spark, sf).agg(F.max("fetched_at")).first()[0].replace(tzinfo=dt.timezone.utc)
+    through = SJ.final_through(spark, root)
+    # The last final day ends (plus 7 days) before the latest fetch; the next one does not.
+    end = lambda d: dt.datetime.combine(d + dt.timedelta(days=1), dt.time(), dt.timezone.utc) + dt.timedelta(days=7)
+    assert end(through) < top <= end(through + dt.timedelta(days=1))
