@@ -21,7 +21,7 @@ def _table_stream(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def stream_raw_to_bronze(spark: SparkSession, folder: str) -> DataFrame:
     lake = Lake(spark, tables.new_workspace(spark, "stream_raw_to_bronze"))
     SJ.raw_to_bronze(lake, _table_stream(spark, folder, "raw_requests"), f"{lake.root}/_checkpoints")
-    return spark.read.parquet(lake.bronze_path).select(*S.BRONZE_COLUMNS)
+    return lake.streamed_bronze()
 
 
 def stream_silver_latest(spark: SparkSession, folder: str) -> DataFrame:

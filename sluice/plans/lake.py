@@ -79,6 +79,25 @@ class Lake:
     def quarantine_path(self) -> str:
         return f"{self.root}/quarantine"
 
+    @property
+    def stream_bronze_path(self) -> str:
+        """Bronze rows appended by the streaming load, one folder per batch."""
+        return f"{self.root}/bronze_stream"
+
+    @property
+    def stream_quarantine_path(self) -> str:
+        return f"{self.root}/quarantine_stream"
+
+    def streamed_bronze(self) -> DataFrame:
+        schema = T.StructType(list(S.BRONZE_SCHEMA.fields) + [T.StructField("epoch", T.LongType()),
+                                                              T.StructField(CREATED_DAY, T.DateType())])
+        if not tables.exists(self.spark, self.stream_bronze_path):
+            return self.spark.createDataFrame([], S.BRONZE_SCHEMA)
+        return self.spark.read.schema(schema).parquet(self.stream_bronze_path).select(*S.BRONZE_COLUMNS)
+
+    def streamed_quarantine(self) -> DataFrame:
+        return self.spark.read.parquet(self.stream_quarantine_path)
+
     @property
     def silver_path(self) -> str:
         return f"{self.root}/silver"
@@ -102,6 +121,9 @@ class Lake:
         own rows, a pushed range filter on the base)."""
         own = tables.read_table(self.spark, self.bronze_path, S.BRONZE_SCHEMA, CREATED_DAY)
         own = _only_days(own, CREATED_DAY, days).drop(CREATED_DAY)
+        if tables.exists(self.spark, self.stream_bronze_path):
+            own = own.unionByName(_only_days(self.streamed_bronze().withColumn(
+                CREATED_DAY, F.to_date("created_date")), CREATED_DAY, days).drop(CREATED_DAY))
         if self.bronze_base and not self._has_pointer("bronze"):
             base = self.spark.read.schema(S.BRONZE_SCHEMA).parquet(self.bronze_base).select(*S.BRONZE_COLUMNS)
             if days is not None:

@@ -3,7 +3,8 @@
 Every job keeps its progress in a checkpoint folder and writes idempotently, so a stop and a
 restart (any number of times) neither loses nor repeats rows:
 
-* raw -> bronze: two file sinks (valid rows, quarantine); Spark's sink log commits each batch once.
+* raw -> bronze: each batch is typed once and written under its batch id (valid rows and the
+  quarantine), replacing an earlier attempt of the same batch.
 * bronze -> silver: each batch is reduced to its best version per key, compared with the stored
   row, and upserted; replaying a batch upserts the same winners again.
 * daily counts: each batch's distinct (day, agency, key, accepted) rows are written under the
@@ -37,19 +38,32 @@ def file_stream(spark: SparkSession, folder: str, pattern: str = "*.parquet", ma
 
 
 def raw_to_bronze(lake: Lake, raw: DataFrame, checkpoint: str) -> None:
-    """Types arriving raw rows; valid rows are appended to bronze, invalid ones (with their failing
-    columns) to the quarantine. Runs until the available input is processed."""
-    typed = B.type_records(raw.withColumn("_raw", F.struct(*[F.col(c) for c in raw.columns])), ["_raw"])
-    valid = (typed.where(F.size(B.FAILURES) == 0).select(*S.BRONZE_COLUMNS)
-             .withColumn(CREATED_DAY, F.to_date("created_date")))
-    bad = typed.where(F.size(B.FAILURES) > 0).select(
-        "_raw.*", F.transform(F.col(B.FAILURES), lambda f: f["column"]).alias("failed_columns"), B.FAILURES)
-    q1 = (valid.writeStream.format("parquet").option("checkpointLocation", f"{checkpoint}/bronze")
-          .partitionBy(CREATED_DAY).trigger(availableNow=True).start(lake.bronze_path))
-    q2 = (bad.writeStream.format("parquet").option("checkpointLocation", f"{checkpoint}/quarantine")
-          .trigger(availableNow=True).start(lake.quarantine_path))
-    q1.awaitTermination()
-    q2.awaitTermination()
+    """Types arriving raw rows once per batch; valid rows go to the lake's streamed bronze, invalid
+    ones (with their failing columns) to the streamed quarantine. Runs until the available input
+    is processed.
+
+    Each batch writes under its batch id (``epoch=N``), replacing whatever an earlier attempt of
+    the same batch wrote, and the source replays a batch with the same rows, so every input row
+    ends up exactly once however often the job is stopped and restarted."""
+    from pyspark import StorageLevel
+
+    def apply(batch: DataFrame, epoch: int) -> None:
+        typed = B.type_records(batch.withColumn("_raw", F.struct(*[F.col(c) for c in batch.columns])), ["_raw"])
+        typed = typed.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            valid = (typed.where(F.size(B.FAILURES) == 0).select(*S.BRONZE_COLUMNS)
+                     .withColumn(CREATED_DAY, F.to_date("created_date")))
+            tables.balanced(valid, CREATED_DAY).write.mode("overwrite").partitionBy(CREATED_DAY).parquet(
+                f"{lake.stream_bronze_path}/epoch={epoch}")
+            bad = typed.where(F.size(B.FAILURES) > 0).select(
+                "_raw.*", F.transform(F.col(B.FAILURES), lambda f: f["column"]).alias("failed_columns"), B.FAILURES)
+            bad.write.mode("overwrite").parquet(f"{lake.stream_quarantine_path}/epoch={epoch}")
+        finally:
+            typed.unpersist()
+
+    q = (raw.writeStream.option("checkpointLocation", checkpoint).foreachBatch(apply)
+         .trigger(availableNow=True).start())
+    q.awaitTermination()
 
 
 def _silver_order() -> list:

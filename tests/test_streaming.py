@@ -39,10 +39,11 @@ def test_stream_raw_to_bronze_survives_restarts(spark, odd):
         SJ.raw_to_bronze(lake, SJ.file_stream(spark, src), ckpt)
     # A restart with no new input changes nothing.
     SJ.raw_to_bronze(lake, SJ.file_stream(spark, src), ckpt)
-    got = spark.read.parquet(lake.bronze_path).select(*S.BRONZE_COLUMNS)
+    got = lake.streamed_bronze()
     want = duck(odd).sql(Q.VALID_RAW_ROWS_SQL).fetchall()
     assert rows(got.collect()) == rows(want)
-    assert got.count() + spark.read.parquet(lake.quarantine_path).count() == raw.count()
+    assert got.count() + lake.streamed_quarantine().count() == raw.count()
+    assert rows(lake.bronze().collect()) == rows(want)
 
 
 def test_stream_silver_latest_ignores_arrival_order(spark, odd):
