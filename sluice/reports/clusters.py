@@ -16,8 +16,11 @@ ID = S.SILVER_KEY
 DEGREES = 0.001
 DAY_MICROS = 24 * 3_600_000_000
 # The 13 neighbour cells "after" a cell in (lat, lon, time) order; with the cell itself they
-# cover every pair of neighbouring cells exactly once.
+# cover every pair of neighbouring cells exactly once. Face neighbours differ in one dimension
+# only and are decided from cell extremes; the others need point pairs.
 FORWARD = [d for d in itertools.product((-1, 0, 1), repeat=3) if d > (0, 0, 0)]
+FACES = [d for d in FORWARD if sum(map(abs, d)) == 1]
+DIAGONALS = [d for d in FORWARD if sum(map(abs, d)) > 1]
 
 
 def _points(silver: DataFrame) -> DataFrame:
@@ -36,14 +39,28 @@ def link_edges(silver: DataFrame) -> DataFrame:
     """Edges (src, dst) whose components equal those of the full link graph.
 
     Points in one (type, lat cell, lon cell, day cell) are all linked to each other (cells are as
-    wide as the thresholds), so each joins its cell's smallest id: a star, not all pairs. Pairs in
-    neighbouring cells are matched on the neighbour's cell key and kept when truly linked."""
+    wide as the thresholds), so each joins its cell's smallest id: a star, not all pairs.
+    Two cells that differ in one dimension only are linked exactly when the gap between them in
+    that dimension (the upper cell's smallest value minus the lower cell's largest) is within the
+    threshold; that needs only per-cell extremes. Cells that differ in two or three dimensions
+    are matched point against point on the neighbour's cell key and kept when truly linked."""
     p = _points(silver)
     cell = ["type", "ci", "cj", "ck"]
-    star = (p.groupBy(*cell).agg(F.min(ID).alias("_root")).join(p, cell)
-            .select(F.col(ID).alias("src"), F.col("_root").alias("dst")))
+    cells = p.groupBy(*cell).agg(
+        F.min(ID).alias("_root"), F.min("lat").alias("lat_lo"), F.max("lat").alias("lat_hi"),
+        F.min("lon").alias("lon_lo"), F.max("lon").alias("lon_hi"), F.min("t").alias("t_lo"),
+        F.max("t").alias("t_hi"))
+    star = p.join(cells.select(*cell, "_root"), cell).select(F.col(ID).alias("src"), F.col("_root").alias("dst"))
+    faces = []
+    for (a, b, c), (lo, hi, limit) in zip(
+            [(1, 0, 0), (0, 1, 0), (0, 0, 1)],
+            [("lat_lo", "lat_hi", DEGREES), ("lon_lo", "lon_hi", DEGREES), ("t_lo", "t_hi", DAY_MICROS)]):
+        lower = cells.select("type", (F.col("ci") + a).alias("ci"), (F.col("cj") + b).alias("cj"),
+                             (F.col("ck") + c).alias("ck"), F.col("_root").alias("src"), F.col(hi).alias("_hi"))
+        upper = cells.select(*cell, F.col("_root").alias("dst"), F.col(lo).alias("_lo"))
+        faces.append(lower.join(upper, cell).where(F.col("_lo") - F.col("_hi") <= F.lit(limit)).select("src", "dst"))
     offsets = F.array(*[F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), F.lit(c).alias("c"))
-                        for a, b, c in FORWARD])
+                        for a, b, c in DIAGONALS])
     probe = p.select(ID, "type", "lat", "lon", "t", "ci", "cj", "ck", F.explode(offsets).alias("o")).select(
         F.col(ID).alias("src"), "type", F.col("lat").alias("lat1"), F.col("lon").alias("lon1"),
         F.col("t").alias("t1"), (F.col("ci") + F.col("o.a")).alias("ci"),
@@ -53,7 +70,10 @@ def link_edges(silver: DataFrame) -> DataFrame:
         (F.abs(F.col("lat1") - F.col("lat")) <= F.lit(DEGREES))
         & (F.abs(F.col("lon1") - F.col("lon")) <= F.lit(DEGREES))
         & (F.abs(F.col("t1") - F.col("t")) <= F.lit(DAY_MICROS)))
-    return star.where(F.col("src") != F.col("dst")).unionByName(near.select("src", "dst"))
+    out = star.where(F.col("src") != F.col("dst")).unionByName(near.select("src", "dst"))
+    for f in faces:
+        out = out.unionByName(f)
+    return out
 
 
 def duplicate_request_clusters(silver: DataFrame) -> DataFrame:

@@ -95,3 +95,21 @@ def test_positions_across_partitions_equal_row_numbers(spark):
     g = {(r.k, r.o): r[POS] for r in got.collect()}
     w = {(r.k, r.o): r.rn for r in want.collect()}
     assert g == w
+
+
+def test_dense_random_points_equal_brute_force(spark):
+    import random
+
+    # Made-up requests packed into a few cells so every neighbour direction occurs.
+    rnd = random.Random(5)
+    base = dt.datetime(2025, 5, 1)
+    rows = []
+    for i in range(400):
+        rows.append((i + 1, rnd.choice(["Noise", "Heat"]),
+                     Decimal("44.1000000") + Decimal(rnd.randint(0, 40)) / Decimal(10000),
+                     Decimal("-70.1000000") + Decimal(rnd.randint(0, 40)) / Decimal(10000),
+                     base + dt.timedelta(hours=rnd.randint(0, 80))))
+    df = spark.createDataFrame(rows, "id_service_request bigint, nm_complaint_type string, "
+                                     "vl_latitude decimal(10,7), vl_longitude decimal(10,7), dt_created timestamp_ntz")
+    got = {r.id_service_request: (r.cluster_id, r.cluster_size) for r in duplicate_request_clusters(df).collect()}
+    assert got == _brute(rows)
