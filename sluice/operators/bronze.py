@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sluice import schemas as S
-from sluice.functions.jsonpaths import json_object_text
+from sluice.functions.jsonpaths import json_object_text, single_json_object
 from sluice.functions.typing import typed_column
 
 FAILURES = "failures"
@@ -95,7 +95,7 @@ def parse_records(bodies: DataFrame, body_col: str = "body") -> DataFrame:
     parsed = F.from_json(F.col(body_col), schema,
                          {"columnNameOfCorruptRecord": "_corrupt", "mode": "PERMISSIVE"})
     keep = [c for c in bodies.columns if c != body_col]
-    not_object = F.json_object_keys(F.col(body_col)).isNull()
+    not_object = ~single_json_object(F.col(body_col))
     out = bodies.select(*keep, F.col(body_col), parsed.alias("_rec"))
     return out.select(*keep, F.col(body_col), "_rec.*").withColumn(
         "_corrupt", F.when(not_object | F.col("_corrupt").isNotNull(), F.col(body_col)))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sluice import schemas as S
+from sluice.functions.jsonpaths import single_json_object
 from sluice.functions.timeutil import elapsed_hours, ntz
 from sluice.functions.typing import TIME_PATTERN
 from sluice.operators import bronze as B
@@ -40,7 +41,8 @@ def schema_drift_report(raw_json: DataFrame) -> DataFrame:
     """Per load day: unknown top-level fields with how many bodies carry them, declared fields
     no valid body carries, and the number of bodies that are not a JSON object."""
     declared = F.array(*[F.lit(f) for f in DECLARED_FIELDS])
-    keyed = raw_json.select("load_day", F.json_object_keys("body").alias("keys"))
+    keys = F.when(single_json_object(F.col("body")), F.json_object_keys("body"))
+    keyed = raw_json.select("load_day", keys.alias("keys"))
     names = keyed.where(F.col("keys").isNotNull()).select(
         "load_day", F.explode(F.array_distinct("keys")).alias("field"))
     unknown = (names.where(~F.array_contains(declared, F.col("field")))

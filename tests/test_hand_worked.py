@@ -147,3 +147,14 @@ def test_near_duplicate_labels_fold_case(spark):
     got = {(r.normal_form, r.raw_value) for r in near_duplicate_labels(df).collect()}
     assert got == {("strasse", "STRASSE"), ("strasse", "Straße "), ("strasse", "strasse"),
                    ("oak", "Oak"), ("oak", "OAK ")}
+
+
+def test_only_single_json_objects_parse(spark):
+    # Made-up bodies: valid, trailing text, two objects, an array, truncated.
+    bodies = ['{"unique_key": "1", "created_date": "2025-03-26T08:00:00"}', '{"unique_key": "2"} xx',
+              '{"unique_key": "3"},{"unique_key": "4"}', '[{"unique_key": "5"}]', '{"unique_key": "6"']
+    df = spark.createDataFrame([("f", D, 0, i, dt.datetime(2025, 3, 27), b) for i, b in enumerate(bodies)],
+                               "source_feed string, load_day date, page_offset bigint, row_in_page int, "
+                               "fetched_at timestamp, body string")
+    assert [r.unique_key for r in B.valid_json_records(df).collect()] == [1]
+    assert sorted(r.row_in_page for r in B.rejected_json_records(df).collect()) == [1, 2, 3, 4]
