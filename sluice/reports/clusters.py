@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import itertools
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sluice import schemas as S
@@ -20,7 +20,9 @@ DAY_MICROS = 24 * 3_600_000_000
 # only and are decided from cell extremes; the others need point pairs.
 FORWARD = [d for d in itertools.product((-1, 0, 1), repeat=3) if d > (0, 0, 0)]
 FACES = [d for d in FORWARD if sum(map(abs, d)) == 1]
-DIAGONALS = [d for d in FORWARD if sum(map(abs, d)) > 1]
+EDGES = [d for d in FORWARD if sum(map(abs, d)) == 2]
+CORNERS = [d for d in FORWARD if sum(map(abs, d)) == 3]
+DIMS = [("lat", "ci", DEGREES), ("lon", "cj", DEGREES), ("t", "ck", DAY_MICROS)]
 
 
 def _points(silver: DataFrame) -> DataFrame:
@@ -42,8 +44,9 @@ def link_edges(silver: DataFrame) -> DataFrame:
     wide as the thresholds), so each joins its cell's smallest id: a star, not all pairs.
     Two cells that differ in one dimension only are linked exactly when the gap between them in
     that dimension (the upper cell's smallest value minus the lower cell's largest) is within the
-    threshold; that needs only per-cell extremes. Cells that differ in two or three dimensions
-    are matched point against point on the neighbour's cell key and kept when truly linked."""
+    threshold; that needs only per-cell extremes. Cells that differ in two dimensions are decided
+    by a dominance sweep (see ``_edge_links``). Cells that differ in all three are matched point
+    against point on the neighbour's cell key and kept when truly linked."""
     p = _points(silver)
     cell = ["type", "ci", "cj", "ck"]
     cells = p.groupBy(*cell).agg(
@@ -60,7 +63,7 @@ def link_edges(silver: DataFrame) -> DataFrame:
         upper = cells.select(*cell, F.col("_root").alias("dst"), F.col(lo).alias("_lo"))
         faces.append(lower.join(upper, cell).where(F.col("_lo") - F.col("_hi") <= F.lit(limit)).select("src", "dst"))
     offsets = F.array(*[F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), F.lit(c).alias("c"))
-                        for a, b, c in DIAGONALS])
+                        for a, b, c in CORNERS])
     probe = p.select(ID, "type", "lat", "lon", "t", "ci", "cj", "ck", F.explode(offsets).alias("o")).select(
         F.col(ID).alias("src"), "type", F.col("lat").alias("lat1"), F.col("lon").alias("lon1"),
         F.col("t").alias("t1"), (F.col("ci") + F.col("o.a")).alias("ci"),
@@ -73,6 +76,42 @@ def link_edges(silver: DataFrame) -> DataFrame:
     out = star.where(F.col("src") != F.col("dst")).unionByName(near.select("src", "dst"))
     for f in faces:
         out = out.unionByName(f)
+    return out.unionByName(_edge_links(p, cells.select(*cell, "_root")))
+
+
+def _edge_links(p: DataFrame, roots: DataFrame) -> DataFrame:
+    """Links between cells that differ in exactly two dimensions, without point pairs.
+
+    For neighbour direction o with differing dimensions i and j, a point x of the lower cell and a
+    point y of the upper one are linked when o_i*(y_i - x_i) <= e_i and o_j*(y_j - x_j) <= e_j.
+    With u = (o_i*x_i, o_j*x_j) and v = (o_i*y_i - e_i, o_j*y_j - e_j) that is u >= v in both
+    coordinates. Sorting both cells' points by the first coordinate (descending, lower cell first
+    on ties) and keeping the running maximum of the lower cell's second coordinate answers, for
+    every upper point, whether some lower point dominates it: a sort per cell pair instead of all
+    pairs."""
+    cell = ["type", "ci", "cj", "ck"]
+    parts = []
+    for o in EDGES:
+        (i, j) = [k for k in range(3) if o[k] != 0]
+        (ci, ei), (cj, ej) = (DIMS[i][0], DIMS[i][2]), (DIMS[j][0], DIMS[j][2])
+        lower = p.select(*cell, F.lit(0).alias("side"), (F.lit(o[i]) * F.col(ci)).alias("x"),
+                         (F.lit(o[j]) * F.col(cj)).alias("y"))
+        upper = p.select("type", *[(F.col(DIMS[k][1]) - o[k]).alias(DIMS[k][1]) for k in range(3)],
+                         F.lit(1).alias("side"), (F.lit(o[i]) * F.col(ci) - F.lit(ei)).alias("x"),
+                         (F.lit(o[j]) * F.col(cj) - F.lit(ej)).alias("y"))
+        both = lower.unionByName(upper).withColumn("o", F.lit(f"{o[0]},{o[1]},{o[2]}"))
+        w = (Window.partitionBy(*cell, "o").orderBy(F.col("x").desc(), F.col("side"))
+             .rowsBetween(Window.unboundedPreceding, 0))
+        swept = both.withColumn("_best", F.max(F.when(F.col("side") == 0, F.col("y"))).over(w))
+        hit = (swept.where((F.col("side") == 1) & (F.col("_best") >= F.col("y")))
+               .select(*cell).distinct())
+        src = hit.join(roots, cell).select(F.col("_root").alias("src"), *cell)
+        up = roots.select("type", *[(F.col(DIMS[k][1]) - o[k]).alias(DIMS[k][1]) for k in range(3)],
+                          F.col("_root").alias("dst"))
+        parts.append(src.join(up, cell).select("src", "dst"))
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
     return out
 
 
