@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice import schemas as S
 from sluice.plans.lake import Lake
 from sluice.sinks import tables
 from sluice.streaming import jobs as SJ
+from sluice.streaming import stateful as ST
 
 
 def _table_stream(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -27,7 +27,7 @@ def stream_raw_to_bronze(spark: SparkSession, folder: str) -> DataFrame:
 def stream_silver_latest(spark: SparkSession, folder: str) -> DataFrame:
     lake = Lake(spark, tables.new_workspace(spark, "stream_silver_latest"))
     bronze = _table_stream(spark, folder, "bronze_requests")
-    SJ.bronze_to_silver(lake, bronze, f"{lake.root}/_checkpoints")
+    ST.bronze_to_silver(lake, bronze, f"{lake.root}/_checkpoints")
     return lake.silver()
 
 

@@ -42,12 +42,14 @@ def new_null_key_rows(current: DataFrame, batch: DataFrame, key: str = S.SILVER_
         current.where(F.col(key).isNull()).select(*cols))
 
 
-def upsert_silver(lake: Lake, batch: DataFrame, key: str = S.SILVER_KEY) -> MergeResult:
+def upsert_silver(lake: Lake, batch: DataFrame, key: str = S.SILVER_KEY, known_days=None) -> MergeResult:
     """Merges a batch into the stored silver table, rewriting only the days that change.
 
     Touched days are the batch's creation days and the days of the stored rows the batch
     replaces; a key can move between days, so the old day is found by a semi-join on the key.
     The batch is staged once, so its upstream (a bronze scan and a ranking) runs once.
+    ``known_days``, when the caller already knows every day holding the batch's ids and rows
+    (a stateful stream does), replaces that search.
     """
     spark = lake.spark
     staging = f"{lake.root}/_staging/batch-{uuid.uuid4().hex[:12]}"
@@ -60,10 +62,13 @@ def upsert_silver(lake: Lake, batch: DataFrame, key: str = S.SILVER_KEY) -> Merg
 
     current = lake.silver_stored()
     keys = staged.where(F.col(key).isNotNull()).select(key)
-    old_days = current.join(keys, key, "left_semi").select(CREATED_DAY)
-    new_days = staged.select(F.to_date("dt_created").alias(CREATED_DAY))
-    touched = sorted({r[0] for r in old_days.union(new_days).distinct().collect()},
-                     key=lambda d: (d is None, d))
+    if known_days is not None:
+        touched = sorted(set(known_days))
+    else:
+        old_days = current.join(keys, key, "left_semi").select(CREATED_DAY)
+        new_days = staged.select(F.to_date("dt_created").alias(CREATED_DAY))
+        touched = sorted({r[0] for r in old_days.union(new_days).distinct().collect()},
+                         key=lambda d: (d is None, d))
     if touched:
         on_days = current.where(F.col(CREATED_DAY).isin([d for d in touched if d is not None]))
         kept = on_days.join(keys, key, "left_anti")

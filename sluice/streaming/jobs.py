@@ -5,8 +5,7 @@ restart (any number of times) neither loses nor repeats rows:
 
 * raw -> bronze: each batch is typed once and written under its batch id (valid rows and the
   quarantine), replacing an earlier attempt of the same batch.
-* bronze -> silver: each batch is reduced to its best version per key, compared with the stored
-  row, and upserted; replaying a batch upserts the same winners again.
+* bronze -> silver: see ``sluice.streaming.stateful`` (winning version per id in streaming state).
 * daily counts: each batch's distinct (day, agency, key, accepted) rows are written under the
   batch id (a replay overwrites its own files), and the counts of the touched days are recomputed.
 * feed error rates: a complete-mode aggregation (one row per feed and hour) overwrites the result.
@@ -20,10 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice import schemas as S
-from sluice.functions.timeutil import within_silver_time_of_day
 from sluice.operators import bronze as B
-from sluice.operators.merge import upsert_silver
-from sluice.operators.silver import PRIORITY, dedup_latest
 from sluice.plans.lake import CREATED_DAY, Lake
 from sluice.reports.quality import readable_time
 from sluice.sinks import tables
@@ -66,35 +62,6 @@ def raw_to_bronze(lake: Lake, raw: DataFrame, checkpoint: str) -> None:
     q.awaitTermination()
 
 
-def _silver_order() -> list:
-    names = [S.SILVER_RENAMES[c] for c in PRIORITY] + [
-        S.SILVER_RENAMES[c] for c in S.BRONZE_COLUMNS if c not in PRIORITY]
-    return [F.col(c).desc_nulls_last() for c in names]
-
-
-def upsert_latest(lake: Lake, batch: DataFrame) -> None:
-    """Upserts a batch of bronze rows: per key, the best of the stored row and the batch's rows
-    by silver's order, whatever order the rows arrive in."""
-    rows = batch.where(F.col("unique_key").isNotNull() & F.col("created_date").isNotNull()
-                       & within_silver_time_of_day("created_date"))
-    renamed = rows.select(*[F.col(b).alias(s) for b, s in S.SILVER_RENAMES.items()])
-    renamed = renamed.withColumn("nm_facility_type", F.nullif("nm_facility_type", F.lit(S.FACILITY_NULL_SENTINEL)))
-    incoming = renamed.withColumn("dt_process", F.current_timestamp())
-    ids = incoming.select(S.SILVER_KEY).distinct()
-    stored = lake.silver().join(ids, S.SILVER_KEY, "left_semi")
-    # A stored row that is still the best keeps its own write time; the 'N/A' rule is idempotent.
-    best = dedup_latest(stored.unionByName(incoming), [S.SILVER_KEY], _silver_order())
-    upsert_silver(lake, best)
-
-
-def bronze_to_silver(lake: Lake, bronze: DataFrame, checkpoint: str) -> None:
-    lake.create_tables()
-    q = (bronze.writeStream.option("checkpointLocation", checkpoint)
-         .foreachBatch(lambda df, epoch: upsert_latest(lake, df))
-         .trigger(availableNow=True).start())
-    q.awaitTermination()
-
-
 LATE_AFTER = dt.timedelta(days=7)
 
 

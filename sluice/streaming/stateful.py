@@ -1,0 +1,85 @@
+"""Silver kept current from a bronze stream with per-request streaming state.
+
+Each request id keeps, in Spark's state store, its winning version so far (all bronze columns).
+When a batch brings versions of an id, the winner among them and the stored one is chosen by
+silver's order (latest creation, then latest update, then latest close, then the greatest other
+columns, NULLs last); only ids whose winner changed are emitted, together with the creation day
+of the version they replace. The silver upsert then rewrites exactly the emitted ids' new and old
+days, with no search of silver for where the ids live.
+"""
+
+from __future__ import annotations
+
+from typing import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from sluice import schemas as S
+from sluice.functions.timeutil import within_silver_time_of_day
+from sluice.operators.merge import upsert_silver
+from sluice.operators.silver import PRIORITY
+from sluice.plans.lake import Lake
+
+ORDER = PRIORITY + [c for c in S.BRONZE_COLUMNS if c not in PRIORITY]
+STATE_SCHEMA = S.BRONZE_SCHEMA
+OUTPUT_SCHEMA = T.StructType(list(S.BRONZE_SCHEMA.fields) + [T.StructField("_old_day", T.DateType())])
+
+
+def _rank_key(row: tuple) -> tuple:
+    """Sort key under which the winning version is the largest: per column, a present value beats
+    NULL, then values compare naturally (text by code point)."""
+    out = []
+    for v in row:
+        missing = v is None or (isinstance(v, float) and v != v) or v is pd.NaT
+        out.append((0,) if missing else (1, v))
+    return tuple(out)
+
+
+def _pick(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    rows = []
+    for pdf in batches:
+        pdf = pdf[S.BRONZE_COLUMNS].astype(object).where(pdf[S.BRONZE_COLUMNS].notna(), None)
+        rows.extend(tuple(r) for r in pdf.itertuples(index=False, name=None))
+    old = state.get if state.exists else None
+    idx = [S.BRONZE_COLUMNS.index(c) for c in ORDER]
+    cands = rows + ([tuple(old)] if old is not None else [])
+    best = max(cands, key=lambda r: _rank_key(tuple(r[i] for i in idx)))
+    if old is not None and tuple(best) == tuple(old):
+        return
+    state.update(tuple(best))
+    old_day = None
+    if old is not None and old[1] is not None:
+        old_day = pd.Timestamp(old[1]).date()
+    out = pd.DataFrame([list(best) + [old_day]], columns=S.BRONZE_COLUMNS + ["_old_day"])
+    yield out
+
+
+def latest_versions(bronze: DataFrame) -> DataFrame:
+    """Stream of changed winners per id, with the replaced version's creation day."""
+    rows = bronze.where(F.col("unique_key").isNotNull() & F.col("created_date").isNotNull()
+                        & within_silver_time_of_day("created_date"))
+    return rows.groupBy("unique_key").applyInPandasWithState(
+        _pick, OUTPUT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
+
+
+def upsert_changed(lake: Lake, changed: DataFrame) -> None:
+    """Upserts emitted winners; the days to rewrite are their new and replaced days."""
+    silver = changed.select(*[F.col(b).alias(s) for b, s in S.SILVER_RENAMES.items()], "_old_day")
+    silver = silver.withColumn("nm_facility_type", F.nullif("nm_facility_type", F.lit(S.FACILITY_NULL_SENTINEL)))
+    silver = silver.withColumn("dt_process", F.current_timestamp())
+    upsert_silver(lake, silver.drop("_old_day"), known_days=[
+        r[0] for r in silver.select(F.col("_old_day")).union(silver.select(F.to_date("dt_created")))
+        .distinct().collect() if r[0] is not None])
+
+
+def bronze_to_silver(lake: Lake, bronze: DataFrame, checkpoint: str) -> None:
+    lake.create_tables()
+    q = (latest_versions(bronze).writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+         .foreachBatch(lambda df, epoch: upsert_changed(lake, df)).trigger(availableNow=True).start())
+    q.awaitTermination()
+
+

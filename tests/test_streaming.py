@@ -9,6 +9,7 @@ from sluice.jobs.common import bronze_requests, raw_requests
 from sluice.plans.lake import Lake
 from sluice.sinks import tables
 from sluice.streaming import jobs as SJ
+from sluice.streaming import stateful as ST
 from tests.oracle import assert_same, duck, rows
 
 
@@ -54,7 +55,7 @@ def test_stream_silver_latest_ignores_arrival_order(spark, odd):
     src = f"{root}/in"
     for i in range(1, 4):
         spark.read.parquet(f"{root}/parts/part{i}").write.mode("append").parquet(src)
-        SJ.bronze_to_silver(lake, SJ.file_stream(spark, src), f"{root}/ckpt")
+        ST.bronze_to_silver(lake, SJ.file_stream(spark, src), f"{root}/ckpt")
     cols = [c for c in S.SILVER_COLUMNS if c != "dt_process"]
     got = lake.silver().select(*cols)
     want = duck(odd).sql(f"SELECT {', '.join(cols)} FROM ({Q.LATEST_PER_KEY_SQL})").fetchall()
