@@ -37,6 +37,9 @@ def with_features(silver: DataFrame) -> DataFrame:
         "_weekday": F.weekday("dt_created").cast("double"),
         "_hour": F.hour("dt_created").cast("double"),
         "_hours_to_due": F.coalesce(elapsed_hours("dt_created", "dt_due"), F.lit(0.0)),
+        # Time allowed until due, in bands that double in width (0-1 h, 1-3 h, 3-7 h, ...).
+        "_due_band": F.floor(F.log2(F.lit(1.0) + F.greatest(F.coalesce(elapsed_hours("dt_created", "dt_due"),
+                                                                        F.lit(0.0)), F.lit(0.0)))).cast("int"),
     })
 
 
@@ -86,6 +89,28 @@ class BoostedModel:
         return out.select(*[F.col(c) for c in df.columns], F.greatest(F.col("prediction"), F.lit(0.0)).alias("prediction"))
 
 
+class RefinedMedianModel:
+    """Median label per (agency, complaint type) refined by more attributes; groups with fewer
+    than ``min_rows`` training rows fall back to the (agency, complaint type) median."""
+
+    def __init__(self, train: DataFrame, extra: list[str], min_rows: int = 30):
+        self.keys = ["cd_agency", "nm_complaint_type"] + extra
+        self.fallback = MedianModel(train)
+        self.table = (train.groupBy(*self.keys).agg(F.percentile_approx("label", 0.5, 10000).alias("_fm"),
+                                                    F.count(F.lit(1)).alias("_n"))
+                      .where(F.col("_n") >= min_rows).drop("_n"))
+
+    def predict(self, df: DataFrame) -> DataFrame:
+        base = self.fallback.predict(df).withColumnRenamed("prediction", "_coarse")
+        t = self.table.select(*[F.col(k).alias(f"_t_{k}") for k in self.keys], "_fm")
+        j = base.join(t, [base[k].eqNullSafe(t[f"_t_{k}"]) for k in self.keys], "left")
+        return j.select(*[base[c] for c in df.columns], F.coalesce(F.col("_fm"), F.col("_coarse")).alias("prediction"))
+
+
+REFINEMENTS = [["nm_descriptor"], ["nm_location_type"], ["cd_borough"], ["nm_open_data_channel_type"],
+               ["_weekday"], ["_hour"]]
+
+
 def _mae(model, rows: DataFrame) -> float:
     return model.predict(rows).agg(F.avg(F.abs(F.col("prediction") - F.col("label")))).first()[0] or 0.0
 
@@ -97,9 +122,11 @@ def fit_resolution_model(silver: DataFrame, before=CUTOFF):
     fit, valid = _split(train, before)
     if valid.isEmpty() or fit.isEmpty():
         return MedianModel(train)
-    boosted = _mae(BoostedModel(fit), valid)
-    median = _mae(MedianModel(fit), valid)
-    return BoostedModel(train) if boosted < median else MedianModel(train)
+    candidates = [("median", lambda t: MedianModel(t)), ("boosted", lambda t: BoostedModel(t))] + [
+        (f"median+{'+'.join(e)}", (lambda e: lambda t: RefinedMedianModel(t, e))(e)) for e in REFINEMENTS]
+    scores = [(_mae(make(fit), valid), i) for i, (_, make) in enumerate(candidates)]
+    best = min(scores)[1]
+    return candidates[best][1](train)
 
 
 def predict_resolution_hours(silver: DataFrame, before=CUTOFF) -> DataFrame:
@@ -151,6 +178,28 @@ class LogisticModel:
         return out.select(*[F.col(c) for c in df.columns], p.alias("p"))
 
 
+class SmoothedRateModel:
+    """Late rate per agency refined by more attributes, each group's rate pulled towards its
+    agency's rate by ``prior`` pseudo-rows (groups with little data stay near the agency rate)."""
+
+    def __init__(self, train: DataFrame, extra: list[str], prior: float = 20.0):
+        self.keys = ["cd_agency"] + extra
+        self.prior = prior
+        self.fallback = RateModel(train)
+        self.table = train.groupBy(*self.keys).agg(F.sum("label").alias("_late"), F.count(F.lit(1)).alias("_n"))
+
+    def predict(self, df: DataFrame) -> DataFrame:
+        base = self.fallback.predict(df).withColumnRenamed("p", "_coarse")
+        t = self.table.select(*[F.col(k).alias(f"_t_{k}") for k in self.keys], "_late", "_n")
+        j = base.join(t, [base[k].eqNullSafe(t[f"_t_{k}"]) for k in self.keys], "left")
+        p = (F.coalesce(F.col("_late"), F.lit(0.0)) + F.lit(self.prior) * F.col("_coarse")) / (
+            F.coalesce(F.col("_n"), F.lit(0)) + F.lit(self.prior))
+        return j.select(*[base[c] for c in df.columns], p.alias("p"))
+
+
+RATE_REFINEMENTS = [["nm_complaint_type"], ["_due_band"], ["nm_complaint_type", "_due_band"], ["cd_borough"],
+                    ["nm_open_data_channel_type"], ["nm_descriptor"]]
+
 EPS = 1e-6
 
 
@@ -165,9 +214,11 @@ def fit_overdue_model(silver: DataFrame, before=CUTOFF):
     fit, valid = _split(train, before)
     if valid.isEmpty() or fit.isEmpty() or fit.select("label").distinct().count() < 2:
         return RateModel(train)
-    logistic = _log_loss(LogisticModel(fit), valid)
-    rate = _log_loss(RateModel(fit), valid)
-    return LogisticModel(train) if logistic < rate else RateModel(train)
+    candidates = [("rate", lambda t: RateModel(t)), ("logistic", lambda t: LogisticModel(t))] + [
+        (f"rate+{'+'.join(e)}", (lambda e: lambda t: SmoothedRateModel(t, e))(e)) for e in RATE_REFINEMENTS]
+    scores = [(_log_loss(make(fit), valid), i) for i, (_, make) in enumerate(candidates)]
+    best = min(scores)[1]
+    return candidates[best][1](train)
 
 
 def predict_overdue(silver: DataFrame, before=CUTOFF) -> DataFrame:
