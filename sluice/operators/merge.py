@@ -48,8 +48,8 @@ def upsert_silver(lake: Lake, batch: DataFrame, key: str = S.SILVER_KEY, known_d
     Touched days are the batch's creation days and the days of the stored rows the batch
     replaces; a key can move between days, so the old day is found by a semi-join on the key.
     The batch is staged once, so its upstream (a bronze scan and a ranking) runs once.
-    ``known_days``, when the caller already knows every day holding the batch's ids and rows
-    (a stateful stream does), replaces that search.
+    ``known_days``, when the caller already knows every day holding the batch's ids and rows,
+    replaces that search.
     """
     spark = lake.spark
     staging = f"{lake.root}/_staging/batch-{uuid.uuid4().hex[:12]}"
