@@ -12,7 +12,7 @@ import json
 from collections.abc import Iterable
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,7 +22,9 @@ from sluice.session import ship_code
 #: How byte-level vocabularies cut a text into words.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Words whose ids are remembered by a Python worker before it starts afresh.
-REMEMBERED = 250_000
+REMEMBERED = 400_000
+#: Bytes of text whose words are merged together, about.
+TOGETHER = 4_000_000
 
 
 def byte_letters() -> dict[str, int]:
@@ -55,14 +57,14 @@ class Vocabulary:
         self.merged = np.array([vocab[a + b] for a, b in merges], np.int64)
         self.words = regex.compile(SPLIT)
         self.cut = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
-        self.known: dict[str, list[int]] = {}
+        self.known = {token: np.int32(i).tobytes() for token, i in self.special.items()}
 
-    def merge(self, words: list[bytes]) -> list[list[int]]:
-        """The ids of each word."""
+    def merge(self, words: list[bytes]) -> list[bytes]:
+        """The ids of each word, as the bytes of 32-bit numbers."""
         none = len(self.merged)
         symbols = self.first[np.frombuffer(b"".join(words), np.uint8)]
         owner = np.repeat(np.arange(len(words)), [len(w) for w in words])
-        done_symbols, done_owner = [], []
+        done_symbols, done_owner = [symbols[:0]], [owner[:0]]
         while len(symbols):
             keys = symbols[:-1] * self.size + symbols[1:]
             at = np.minimum(np.searchsorted(self.pairs, keys), len(self.pairs) - 1)
@@ -83,32 +85,33 @@ class Vocabulary:
             keep = ~ended
             keep[left + 1] = False
             symbols, owner = symbols[keep], owner[keep]
-        symbols, owner = np.concatenate(done_symbols or [symbols]), np.concatenate(done_owner or [owner])
-        order = np.argsort(owner, kind="stable")
-        ids = symbols[order].tolist()
-        ends = np.cumsum(np.bincount(owner, minlength=len(words))).tolist()
+        symbols, owner = np.concatenate(done_symbols), np.concatenate(done_owner)
+        ids = symbols[np.argsort(owner, kind="stable")].astype(np.int32).tobytes()
+        ends = (4 * np.cumsum(np.bincount(owner, minlength=len(words)))).tolist()
         return [ids[a:b] for a, b in zip([0, *ends], ends)]
 
-    def learn(self, words: Iterable[str]) -> None:
+    def learn(self, words: set[str]) -> None:
+        """Remembers the ids of all ``words``."""
         new = [w for w in words if w not in self.known]
         if len(self.known) + len(new) > REMEMBERED:
             self.known.clear()
-            new = list(words)
+            self.known.update((token, np.int32(i).tobytes()) for token, i in self.special.items())
+            new = [w for w in words if w not in self.known]
         for i in range(0, len(new), 50_000):
             part = new[i:i + 50_000]
             self.known.update(zip(part, self.merge([w.encode("utf-8") for w in part])))
 
-    def encode(self, text: str | None) -> list[int]:
-        out: list[int] = []
-        for part in self.cut.split(text or "") if self.cut else [text or ""]:
-            if part in self.special:
-                out.append(self.special[part])
-                continue
-            words = self.words.findall(part)
-            self.learn(dict.fromkeys(words))
-            for ids in map(self.known.__getitem__, words):
-                out += ids
-        return out
+    def split(self, text: str) -> list[str]:
+        """The words of a text; the strings of special tokens are words of their own."""
+        if not self.cut or not self.cut.search(text):
+            return self.words.findall(text)
+        return [w for part in self.cut.split(text) for w in ([part] if part in self.special else self.words.findall(part))]
+
+    def encode(self, texts: list[str | None]) -> list[bytes]:
+        """The ids of each text, as the bytes of 32-bit numbers. The words of all texts are merged together."""
+        words = [self.split(t or "") for t in texts]
+        self.learn(set().union(*words))
+        return [b"".join(map(self.known.__getitem__, w)) for w in words]
 
     def decode(self, ids: Iterable[int]) -> str:
         return b"".join(map(self.bytes.__getitem__, ids)).decode("utf-8", errors="replace")
@@ -134,10 +137,13 @@ def encode(docs: DataFrame, vocabulary: str, text: str | Column = "text", ids: s
     BPE file in the format of the tokenizers library."""
     shared = _shared(docs, vocabulary)
 
-    @F.pandas_udf("array<int>")
-    def run(texts: pd.Series) -> pd.Series:
-        v = _vocabulary(shared)
-        return pd.Series([np.array(v.encode(t), np.int32) for t in texts], dtype=object)
+    @F.arrow_udf("array<int>")
+    def run(texts: pa.Array) -> pa.Array:
+        v, out, size = _vocabulary(shared), [], max(1, len(texts) * TOGETHER // max(texts.nbytes, 1))
+        for i in range(0, len(texts), size):
+            out += v.encode(texts.slice(i, size).to_pylist())
+        ends = np.cumsum([0, *(len(x) // 4 for x in out)], dtype=np.int32)
+        return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(out), np.int32)))
 
     return docs.withColumn(ids, run(text))
 
@@ -146,9 +152,9 @@ def decode(docs: DataFrame, vocabulary: str, ids: str = "ids", text: str = "deco
     """``docs`` with the text of ``ids``; bytes that are not UTF-8 become the replacement character."""
     shared = _shared(docs, vocabulary)
 
-    @F.pandas_udf("string")
-    def run(rows: pd.Series) -> pd.Series:
+    @F.arrow_udf("string")
+    def run(rows: pa.Array) -> pa.Array:
         v = _vocabulary(shared)
-        return pd.Series([v.decode(() if r is None else r.tolist()) for r in rows], dtype=object)
+        return pa.array([v.decode(r.values.to_numpy().tolist() if r.is_valid else ()) for r in rows], pa.string())
 
     return docs.withColumn(text, run(ids))
