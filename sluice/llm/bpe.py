@@ -17,12 +17,12 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sluice.session import ship_code
+from .workers import prepare
 
 #: How byte-level vocabularies cut a text into words.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Words whose ids are remembered by a Python worker before it starts afresh.
-REMEMBERED = 400_000
+REMEMBERED = 300_000
 #: Bytes of text whose words are merged together, about.
 TOGETHER = 4_000_000
 
@@ -119,7 +119,7 @@ class Vocabulary:
 
 def _shared(docs: DataFrame, vocabulary: str):
     """The vocabulary file (a few MB whatever the corpus) as a broadcast value."""
-    ship_code()
+    prepare(docs)
     with open(vocabulary, encoding="utf-8") as f:
         return docs.sparkSession.sparkContext.broadcast({"spec": f.read()})
 

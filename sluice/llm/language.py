@@ -17,7 +17,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sluice.session import ship_code
+from .workers import prepare
 
 #: Families of languages by ISO 639-1 code; a code that is not listed is a family of its own.
 FAMILIES = {
@@ -83,7 +83,7 @@ class Model:
 def fit(docs: DataFrame, text: str = "text", lang: str = "lang") -> Model:
     """Learns from the documents that name their language; at most ``ROWS_PER_LANGUAGE`` of each,
     chosen by a hash of the text. The number of languages, not of documents, bounds the model."""
-    ship_code()
+    prepare(docs)
     rows = docs.where(F.col(lang).isNotNull() & F.col(text).isNotNull()).select(
         F.col(lang).alias("lang"), F.col(text).alias("text"), F.pmod(F.xxhash64(text), F.lit(1 << 30)).alias("h"))
     counts = {r[0]: r[1] for r in rows.groupBy("lang").count().collect()}
@@ -123,7 +123,7 @@ def fit(docs: DataFrame, text: str = "text", lang: str = "lang") -> Model:
 def predict(docs: DataFrame, model: Model, text: str | Column = "text") -> DataFrame:
     """``docs`` with ``language``: a struct of ``lang`` and ``score`` (0 to 1). Texts that are NULL
     or have no letters are ``und`` with score 0."""
-    ship_code()
+    prepare(docs)
 
     @F.pandas_udf("lang string, score double")
     def run(texts: pd.Series) -> pd.DataFrame:

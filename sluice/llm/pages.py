@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sluice.session import ship_code
+from .workers import prepare
 
 #: Lines of the sliding window, and the share of the longest run from which another one counts.
 WINDOW, CLOSE = 3, 0.4
@@ -129,7 +129,7 @@ def main_text(page: str | None) -> str:
 
 def extract(pages: DataFrame, page: str | Column = "html", out: str = "text") -> DataFrame:
     """``pages`` with the main text; empty where the page is NULL or has no text."""
-    ship_code()
+    prepare(pages)
 
     @F.pandas_udf("string")
     def run(batch: pd.Series) -> pd.Series:

@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sluice.session import ship_code
+from .workers import prepare
 
 #: A cut has the smallest hash within so many bytes on either side; chunks average twice as many.
 REACH = 16
@@ -94,7 +94,7 @@ def repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFr
     and rows that share an id are one document, so a text repeated under the same id is no repeat.
     Documents without repeated passages have no rows.
     """
-    ship_code()
+    prepare(docs)
     chunks = docs.where("doc_id is not null and text is not null").select(
         F.col("doc_id").cast("long"), "text").mapInArrow(
         _chunks, "doc long, digest long, start int, end int, words int")

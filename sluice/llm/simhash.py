@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sluice.operators.components import connected_components
-from sluice.session import ship_code
+from .workers import prepare
 
 #: Words of a shingle, seed of its hash, and the most bits in which linked fingerprints differ.
 SHINGLE_WORDS, SEED, MAX_BITS = 4, 42, 4
@@ -62,7 +62,7 @@ def fingerprint(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
 def with_fingerprints(docs: DataFrame, text: str = "text", shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """``docs`` with ``fingerprint`` (the 64 bits as a signed bigint). NULL and empty texts, and
     texts of white space only, have fingerprint 0."""
-    ship_code()
+    prepare(docs)
 
     @F.pandas_udf("long")
     def prints(texts: pd.Series) -> pd.Series:
@@ -176,7 +176,7 @@ def near_links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     """(src, dst): links that connect all distinct fingerprints within ``max_bits`` (at most 4)."""
     if not 0 <= max_bits <= MAX_BITS:
         raise ValueError(f"the anchors cover up to {MAX_BITS} differing bits")
-    ship_code()
+    prepare(prints)
     sent = prints.select("fingerprint").distinct().mapInArrow(_send, "anchor long, fingerprint long, home boolean")
     met = sent.repartition("anchor").sortWithinPartitions("anchor")
     return met.mapInArrow(_compare(max_bits), "src long, dst long").distinct()

@@ -23,7 +23,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sluice.session import ship_code
+from .workers import prepare
 
 WORD = re.compile(r"[^\W\d_]+")
 STEMS = (5, 4)  # letters of a stem; the longer one is asked first
@@ -51,7 +51,7 @@ class Model:
         return {"odds": self.odds, "other": self.other, "middle": self.middle, "known": {}}
 
     def word(self, w: str) -> float:
-        if len(self.known) > 500_000:
+        if len(self.known) > 150_000:
             self.known.clear()
         s = next((self.odds[w[:n]] for n in STEMS if w[:n] in self.odds), self.other)
         self.known[w] = s
@@ -115,7 +115,7 @@ def _count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def fit(labelled: DataFrame) -> Model:
     """Learns from ``text`` and ``toxic`` (0 or 1; rows with another label are left out). A text
     counts once however many copies it has. Without toxic and clean rows, nothing is toxic."""
-    ship_code()
+    prepare(labelled)
     rows = labelled.where(F.col("toxic").isin(0, 1) & F.col("text").isNotNull()).select(
         "text", F.col("toxic").cast("int").alias("toxic"), F.xxhash64("text").alias("h"))
     n = rows.count()
@@ -172,7 +172,7 @@ def score(docs: DataFrame, model: Model, text: str | Column = "text") -> DataFra
     """``docs`` with ``toxicity``: a struct of ``score`` (0 to 1, toxic from 0.5) and ``passages``
     (start and end in characters, and score). Texts that are NULL or have no words have no
     passages and a low score."""
-    ship_code()
+    prepare(docs)
 
     @F.pandas_udf(OUT)
     def run(texts: pd.Series) -> pd.DataFrame:

@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sluice.session import ship_code
+from .workers import prepare
 
 #: Rows of a block and queries that meet a block at once, at most (about); both bound a task's memory.
 BLOCK_ROWS, QUERY_ROWS = 32_768, 128
@@ -134,7 +134,7 @@ def build_index(vectors: DataFrame, embedding: str = "embedding", block_rows: in
     """The quantised rows in blocks, stored in the checkpoint folder. Rows whose vector is NULL or
     holds NULL, NaN, infinite or absurdly large (2**20) components, or whose id is NULL, are left out;
     shorter vectors count as filled up with zeros."""
-    ship_code()
+    prepare(vectors)
     usable = vectors.where(_usable(embedding) & F.col("vec_id").isNotNull())
     blocks = max(1, -(-usable.count() // block_rows))
     rows = usable.select(F.col("vec_id").cast("long").alias("vec_id"), quantise(embedding).alias("q"))
@@ -146,7 +146,7 @@ def top_k(index: DataFrame, every: int, k: int = 5) -> DataFrame:
     """For each row whose id is divisible by ``every``: its ``k`` best other rows as ``query_id``,
     ``rank`` (from 1), ``vec_id`` and ``score``, ties to the smaller id. A repeated row is a query
     of its own and a candidate for its twin."""
-    ship_code()
+    prepare(index)
 
     def queries(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for blocks in batches:
