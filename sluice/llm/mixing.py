@@ -109,7 +109,7 @@ def mix(docs: DataFrame, weight: Column, total: float = 1.0, most: float = 2.0,
         F.array(-1 - F.pmod("document", F.lit(1 << 20))))
     cut = packed.withColumn("block", F.explode(blocks)).withColumns({
         "first_word": F.greatest(F.col("block") * b - F.col("_at"), F.lit(0)),
-        "_end": F.least((F.col("block") + 1) * b - F.col("_at"), F.col("size"))})
+        "_end": F.greatest(F.least((F.col("block") + 1) * b - F.col("_at"), F.col("size")), F.lit(0))})
     whole = F.col("_end") - F.col("first_word") >= F.col("size")
     cut = cut.withColumn("part", F.when(whole, F.col("text")).otherwise(F.array_join(F.slice(
         pieces("text"), (F.col("first_word") + 1).cast("int"), (F.col("_end") - F.col("first_word")).cast("int")), "")))
