@@ -13,8 +13,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_ROUNDS = 64
-
 
 def _canonical(edges: DataFrame) -> DataFrame:
     """Undirected edges as (u, v) with u > v, without self loops or repeats."""
@@ -44,12 +42,7 @@ def _same(a: DataFrame, b: DataFrame) -> bool:
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """(node, root) for every node on an edge; root is the smallest node of its component."""
     e = _canonical(edges.select(F.col(src).alias("u"), F.col(dst).alias("v"))).checkpoint()
-    for _ in range(MAX_ROUNDS):
-        nxt = _small_star(_large_star(e)).checkpoint()
-        if _same(nxt, e):
-            break
+    while not _same(nxt := _small_star(_large_star(e)).checkpoint(), e):
         e = nxt
-    else:
-        raise RuntimeError("connected components did not converge")
     roots = e.select(F.col("v").alias("node"), F.col("v").alias("root")).distinct()
     return e.select(F.col("u").alias("node"), F.col("v").alias("root")).unionByName(roots).distinct()

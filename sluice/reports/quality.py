@@ -12,7 +12,6 @@ from sluice.functions.jsonpaths import single_json_object
 from sluice.functions.timeutil import elapsed_hours, ntz
 from sluice.functions.typing import TIME_PATTERN
 from sluice.operators import bronze as B
-from sluice.operators.joins import broadcast_if_small
 
 DECLARED_FIELDS = S.RAW_FIELDS + ["location"]
 
@@ -152,17 +151,18 @@ def cross_feed_key_collisions(raw: DataFrame) -> DataFrame:
 
 
 def bronze_silver_reconcile(bronze: DataFrame, silver: DataFrame) -> DataFrame:
-    """Per creation date: keys in bronze, in silver, in both, and only on one side."""
-    b = bronze.where(F.col("unique_key").isNotNull() & F.col("created_date").isNotNull()).select(
+    """Per creation date: keys in bronze, in silver, in both, and only on one side. A row without a
+    creation time belongs to no date, but its key is not absent from its side."""
+    b = bronze.where(F.col("unique_key").isNotNull()).select(
         F.col("unique_key").alias("key"), F.to_date("created_date").alias("day"),
         F.lit(1).alias("b"), F.lit(0).alias("s"))
-    s = silver.where(F.col("id_service_request").isNotNull() & F.col("dt_created").isNotNull()).select(
+    s = silver.where(F.col("id_service_request").isNotNull()).select(
         F.col("id_service_request").alias("key"), F.to_date("dt_created").alias("day"),
         F.lit(0).alias("b"), F.lit(1).alias("s"))
     per_day = b.unionByName(s).groupBy("key", "day").agg(F.max("b").alias("b"), F.max("s").alias("s"))
     w = Window.partitionBy("key")
     per_day = per_day.withColumns({"any_b": F.max("b").over(w), "any_s": F.max("s").over(w)})
-    return per_day.groupBy("day").agg(
+    return per_day.where(F.col("day").isNotNull()).groupBy("day").agg(
         F.sum("b").cast("bigint").alias("n_bronze"),
         F.sum("s").cast("bigint").alias("n_silver"),
         F.sum(F.col("b") * F.col("s")).cast("bigint").alias("n_both"),
@@ -226,8 +226,7 @@ def near_duplicate_labels(silver: DataFrame) -> DataFrame:
 def agency_name_variants(silver: DataFrame, agencies: DataFrame) -> DataFrame:
     """Per (agency code, agency name) in silver: requests, the lookup's name, and whether they match."""
     pairs = silver.groupBy("cd_agency", "nm_agency").agg(F.count(F.lit(1)).alias("n_requests"))
-    lookup = broadcast_if_small(agencies.select(F.col("agency_code").alias("cd_agency"),
-                                                F.col("agency_name").alias("lookup_name")))
+    lookup = agencies.select(F.col("agency_code").alias("cd_agency"), F.col("agency_name").alias("lookup_name"))
     out = pairs.join(lookup, "cd_agency", "left")
     matches = F.when(F.col("nm_agency").isNull() | F.col("lookup_name").isNull(), F.lit(None).cast("boolean")
                      ).otherwise(F.col("nm_agency") == F.col("lookup_name"))
@@ -239,8 +238,7 @@ def unknown_agency_codes(silver: DataFrame, agencies: DataFrame) -> DataFrame:
     codes = silver.where(F.col("cd_agency").isNotNull()).groupBy("cd_agency").agg(
         F.count(F.lit(1)).alias("n_requests"), F.min("dt_created").alias("first_created"),
         F.max("dt_created").alias("last_created"))
-    lookup = broadcast_if_small(agencies.select(
-        F.col("agency_code").alias("cd_agency"), F.lit(True).alias("_known"), "valid_from"))
+    lookup = agencies.select(F.col("agency_code").alias("cd_agency"), F.lit(True).alias("_known"), "valid_from")
     j = codes.join(lookup, "cd_agency", "left")
     status = (F.when(F.col("_known").isNull(), F.lit("unknown"))
               .when(F.col("valid_from").isNull(), F.lit("retired")))

@@ -129,10 +129,10 @@ FROM raw_requests WHERE unique_key IS NOT NULL GROUP BY ALL HAVING count(DISTINC
 
 BRONZE_SILVER_RECONCILE_SQL = """
 WITH b AS (SELECT DISTINCT unique_key AS key, CAST(created_date AS DATE) AS day FROM bronze_requests
-           WHERE unique_key IS NOT NULL AND created_date IS NOT NULL),
+           WHERE unique_key IS NOT NULL),
 s AS (SELECT DISTINCT id_service_request AS key, CAST(dt_created AS DATE) AS day FROM silver_requests
-      WHERE id_service_request IS NOT NULL AND dt_created IS NOT NULL),
-days AS (SELECT day FROM b UNION SELECT day FROM s)
+      WHERE id_service_request IS NOT NULL),
+days AS (SELECT day FROM b WHERE day IS NOT NULL UNION SELECT day FROM s WHERE day IS NOT NULL)
 SELECT d.day,
   (SELECT count(*) FROM b WHERE b.day = d.day) AS n_bronze,
   (SELECT count(*) FROM s WHERE s.day = d.day) AS n_silver,
