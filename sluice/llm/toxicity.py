@@ -29,8 +29,8 @@ WORD = re.compile(r"[^\W\d_]+")
 STEMS = (5, 4)  # letters of a stem; the longer one is asked first
 #: Labelled documents used for learning, at most (chosen by a hash of their text), and stems kept.
 TRAINING_ROWS, MAX_STEMS = 20_000, 20_000
-#: Weight of the prior for each occurrence, and the least standard errors and log-odds of a telling stem.
-PRIOR, LEAST_Z, LEAST_ODDS = 0.02, 2.0, 2.5
+#: Weight of the prior for each occurrence, and the least standard errors of a telling stem.
+PRIOR, LEAST_Z = 0.02, 2.0
 #: Shorter texts are judged as if they had so many words.
 SHORT = 50
 OUT = "score double, passages array<struct<start:int,end:int,score:double>>"
@@ -136,7 +136,7 @@ def fit(labelled: DataFrame) -> Model:
         yt, yc = F.col("toxic") + prior, F.col("clean") + prior
         odds = F.log(yt / (F.lit(t + size) - yt)) - F.log(yc / (F.lit(c + size) - yc))
         telling = counts.withColumn("odds", odds).withColumn("z", F.col("odds") / F.sqrt(1 / yt + 1 / yc)).where(
-            (F.col("z") >= LEAST_Z) & (F.col("odds") >= LEAST_ODDS) & (F.col("toxic") >= 2)).orderBy(F.desc("z"), "stem").limit(MAX_STEMS).collect()
+            (F.col("z") >= LEAST_Z) & (F.col("toxic") >= 2)).orderBy(F.desc("z"), "stem").limit(MAX_STEMS).collect()
         model = Model({r["stem"]: r["odds"] for r in telling})
         model.other = _other(rows, model)
         model.middle = _middle(rows, model)
