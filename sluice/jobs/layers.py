@@ -105,7 +105,7 @@ def bronze_remove_exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     from sluice.reports.history import remove_exact_copies
     lake = Lake(spark, tables.new_workspace(spark, "bronze_remove_exact_copies"),
                 bronze_base=f"{folder}/bronze_requests.parquet")
-    lake.replace_bronze(remove_exact_copies(lake.bronze()))
+    lake.rewrite_bronze(remove_exact_copies)
     return lake.bronze()
 
 

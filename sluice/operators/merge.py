@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sluice import schemas as S
+from sluice.functions.timeutil import as_date, as_instant
 from sluice.operators import checks
 from sluice.operators.gold import build_gold_days
 from sluice.plans.lake import CREATED_DAY, Lake, with_created_day
-from sluice.sinks import tables
+from sluice.sinks import commits, tables
 
 
 class DuplicateKeyBatch(ValueError):
@@ -42,46 +43,80 @@ def new_null_key_rows(current: DataFrame, batch: DataFrame, key: str = S.SILVER_
         current.where(F.col(key).isNull()).select(*cols))
 
 
-def upsert_silver(lake: Lake, batch: DataFrame, key: str = S.SILVER_KEY, known_days=None) -> MergeResult:
+def days_of_ids(lake: Lake, ids: DataFrame) -> set:
+    """The days of the stored silver rows that have one of the ids (reads the id and day columns only)."""
+    ids = ids.where(F.col(S.SILVER_KEY).isNotNull()).select(S.SILVER_KEY)
+    held = lake.silver_stored().join(ids, S.SILVER_KEY, "left_semi")
+    return {r[0] for r in held.select(CREATED_DAY).distinct().collect()}
+
+
+def days_of_rows(silver_rows: DataFrame) -> set:
+    """The creation days of silver rows."""
+    return {r[0] for r in silver_rows.select(F.to_date("dt_created")).distinct().collect()}
+
+
+def without_earlier_runs(silver: DataFrame, earlier: dict) -> DataFrame:
+    """Silver without the NULL-id rows that earlier runs of a day added (``earlier``: each day's run
+    times). NULL ids never match in a merge, so a rerun of the day would add such rows once more."""
+    for day, run_times in earlier.items():
+        of_run = (F.col(S.SILVER_KEY).isNull() & (F.to_date("dt_created") == F.lit(day))
+                  & F.col("dt_process").isin([as_instant(t) for t in run_times]))
+        silver = silver.where(~F.coalesce(of_run, F.lit(False)))
+    return silver
+
+
+def upsert_silver(lake: Lake, batch: DataFrame, key: str = S.SILVER_KEY, known_days=None,
+                  run: dict | None = None) -> MergeResult:
     """Merges a batch into the stored silver table, rewriting only the days that change.
 
     Touched days are the batch's creation days and the days of the stored rows the batch
     replaces; a key can move between days, so the old day is found by a semi-join on the key.
     The batch is staged once, so its upstream (a bronze scan and a ranking) runs once.
     ``known_days``, when the caller already knows every day holding the batch's ids and rows,
-    replaces that search.
+    replaces that search. ``run`` maps the day that the batch is the run of to its run time; it is
+    recorded, and the NULL-id rows of the day's earlier runs are replaced too.
     """
     spark = lake.spark
+    lake.finish_pending()
     staging = f"{lake.root}/_staging/batch-{uuid.uuid4().hex[:12]}"
-    batch.select(*S.SILVER_COLUMNS).write.mode("overwrite").parquet(staging)
+    batch.select(*S.SILVER_COLUMNS).write.parquet(staging)
     staged = spark.read.schema(S.SILVER_SCHEMA).parquet(staging)
     dup = checks.unique(staged, key).take(1)
     if dup:
         tables.remove_own(spark, staging)
         raise DuplicateKeyBatch(f"batch repeats key {dup[0][key]}")
 
-    current = lake.silver_stored()
-    keys = staged.where(F.col(key).isNotNull()).select(key)
-    if known_days is not None:
-        touched = sorted(set(known_days))
-    else:
-        old_days = current.join(keys, key, "left_semi").select(CREATED_DAY)
-        new_days = staged.select(F.to_date("dt_created").alias(CREATED_DAY))
-        touched = sorted({r[0] for r in old_days.union(new_days).distinct().collect()},
-                         key=lambda d: (d is None, d))
+    earlier = {d: times for d, times in merged_runs(lake).items() if d in run} if run else {}
+    touched = set(known_days) if known_days is not None else days_of_ids(lake, staged) | days_of_rows(staged)
+    touched = sorted(touched | set(earlier), key=lambda d: (d is None, d))
     if touched:
-        on_days = current.where(F.col(CREATED_DAY).isin([d for d in touched if d is not None]))
-        kept = on_days.join(keys, key, "left_anti")
-        fresh = staged.where(F.col(key).isNotNull()).unionByName(
-            new_null_key_rows(on_days.drop(CREATED_DAY), staged, key))
-        merged = kept.unionByName(with_created_day(fresh, "dt_created"))
-        tables.replace_partitions(spark, merged, lake.silver_path, CREATED_DAY, touched)
+        current = without_earlier_runs(lake.silver(days=touched), earlier)
+        note = {"merged": {d.isoformat(): as_instant(t).isoformat() for d, t in run.items()}} if run else None
+        commits.replace_days(spark, lake.commit_log, with_created_day(merge_rows(current, staged, key), "dt_created"),
+                             lake.silver_path, CREATED_DAY, touched, note)
     tables.remove_own(spark, staging)
     return MergeResult(touched)
 
 
-def replace_gold_days(lake: Lake, silver: DataFrame, days) -> None:
-    """Replaces whole gold days with fresh aggregates; a day without rows ends empty."""
+def merged_runs(lake: Lake) -> dict:
+    """The run times with which each day has been merged into silver."""
+    runs: dict = {}
+    for note in commits.notes(lake.spark, lake.commit_log):
+        for day, run_time in note.get("merged", {}).items():
+            runs.setdefault(as_date(day), set()).add(run_time)
+    return runs
+
+
+def finished_days(lake: Lake) -> set:
+    """Days whose silver merge and gold replacement have both been committed."""
+    return {as_date(d) for note in commits.notes(lake.spark, lake.commit_log) for d in note.get("finished", [])}
+
+
+def replace_gold_days(lake: Lake, silver: DataFrame, days, finished: bool = False) -> None:
+    """Replaces whole gold days with fresh aggregates; a day without rows ends empty. ``finished``
+    records the days as done, so that a backfill skips them."""
+    lake.finish_pending()
     days = sorted(set(days))
-    fresh = build_gold_days(silver, days)
-    tables.replace_partitions(lake.spark, fresh, lake.gold_path, "dt_reference", days)
+    note = {"finished": [as_date(d).isoformat() for d in days]} if finished else None
+    commits.replace_days(lake.spark, lake.commit_log, build_gold_days(silver, days), lake.gold_path,
+                         "dt_reference", days, note)

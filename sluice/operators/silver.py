@@ -75,11 +75,20 @@ def build_silver_day(bronze: DataFrame, day, run_time, bounds: str = "reference"
     return to_silver_rows(dedup_latest(rows, ["unique_key"], latest_first()), run_time)
 
 
-def rebuild_silver(bronze: DataFrame, run_time) -> DataFrame:
+def within_bounds(bounds: str) -> Column:
+    """Which bronze rows belong to the day they were created on: see ``build_silver_day``."""
+    if bounds == "full_day":
+        return F.col("created_date").isNotNull()
+    if bounds == "reference":
+        return within_silver_time_of_day("created_date")
+    raise ValueError(f"unknown bounds {bounds!r}")
+
+
+def rebuild_silver(bronze: DataFrame, run_time, bounds: str = "reference") -> DataFrame:
     """Silver from all of bronze, as merging every day in date order into an empty table would:
     one row per non-NULL key over all days (the latest creation wins), and for NULL keys one row
     per creation day, since NULL keys never match in a merge."""
-    rows = bronze.where(F.col("created_date").isNotNull() & within_silver_time_of_day("created_date"))
+    rows = bronze.where(F.col("created_date").isNotNull() & within_bounds(bounds))
     null_day = F.when(F.col("unique_key").isNull(), F.col("created_date").cast("date"))
     rows = rows.withColumn("_null_day", null_day)
     latest = dedup_latest(rows, ["unique_key", "_null_day"], latest_first())

@@ -7,13 +7,16 @@
 | quarantine | load_day              | append only                        |
 | silver     | created_day           | merge, touched days replaced       |
 | gold       | dt_reference          | whole days replaced                |
-| runs       | (marker files)        | one marker per finished day        |
+| commits    | (small files)         | one record per committed run       |
 
 Partitioning every table by a day lets each daily step read and rewrite only its days.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +24,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sluice import schemas as S
-from sluice.sinks import tables
+from sluice.functions.timeutil import as_date, ntz
+from sluice.sinks import commits, tables
 
 CREATED_DAY = "created_day"
 QUARANTINE_EXTRA = [
@@ -50,30 +54,37 @@ class Lake:
 
     @property
     def bronze_path(self) -> str:
-        return self._current("bronze")
-
-    def _current(self, name: str) -> str:
-        """The folder a table name points to: the newest pointer file under
-        ``_pointers/<name>/`` names it; without pointers it is ``<root>/<name>``.
-
-        Pointers are only ever added (a new file name is created with one rename), so a reader
-        sees either the old or the new folder, never a half-written one."""
-        seqs = [n for n in tables.list_names(self.spark, f"{self.root}/_pointers/{name}") if n.isdigit()]
-        if not seqs:
-            return f"{self.root}/{name}"
-        latest = max(seqs, key=int)
-        text = self.spark.read.text(f"{self.root}/_pointers/{name}/{latest}").collect()
-        return text[0][0].strip()
-
-    def replace_bronze(self, bronze: DataFrame) -> None:
-        """Writes a new bronze folder, then points the table at it in one step (the base, if any,
-        is folded into the new folder and no longer read)."""
-        import uuid
-        seqs = [int(n) for n in tables.list_names(self.spark, f"{self.root}/_pointers/bronze") if n.isdigit()]
-        nxt = (max(seqs) + 1) if seqs else 1
-        target = f"{self.root}/bronze-v{nxt}-{uuid.uuid4().hex[:8]}"
-        tables.write_table(with_created_day(bronze.select(*S.BRONZE_COLUMNS), "created_date"), target, CREATED_DAY)
-        tables.write_text(self.spark, f"{self.root}/_pointers/bronze/{nxt}", target)
+        return self._bronze_version()[0]
+
+    def _bronze_version(self) -> tuple[str, int]:
+        """The folder bronze lives in, and the last streamed batch already contained in it (-1: none).
+
+        The newest pointer file under ``_pointers/bronze/`` names both; without one it is
+        ``<root>/bronze``. Pointers are only ever added (with one rename), so a reader sees either
+        the old or the new folder, never a half-written one."""
+        versions = self._pointers()
+        if not versions:
+            return f"{self.root}/bronze", -1
+        pointer = self.spark.read.text(f"{self.root}/_pointers/bronze/{max(versions)}").first()[0]
+        folder, streamed = pointer.rsplit(" ", 1)
+        return folder, int(streamed)
+
+    def _pointers(self) -> list[int]:
+        return [int(n) for n in tables.list_names(self.spark, f"{self.root}/_pointers/bronze") if n.isdigit()]
+
+    def rewrite_bronze(self, change: Callable[[DataFrame], DataFrame]) -> None:
+        """Writes ``change`` of all bronze rows to a new folder, then points the table at it in one step.
+
+        The base and the batches streamed so far are folded into the new folder and no longer read;
+        batches that arrive meanwhile are still added to it."""
+        epochs = [int(n.split("=")[1]) for n in tables.list_names(self.spark, self.stream_bronze_path)
+                  if n.startswith("epoch=")]
+        through = max(epochs, default=-1)
+        version = max(self._pointers(), default=0) + 1
+        target = f"{self.root}/bronze-v{version}-{uuid.uuid4().hex[:8]}"
+        rows = change(self._bronze_rows(None, through)).select(*S.BRONZE_COLUMNS)
+        tables.write_table(with_created_day(rows, "created_date"), target, CREATED_DAY)
+        tables.write_text(self.spark, f"{self.root}/_pointers/bronze/{version}", f"{target} {through}")
 
     @property
     def quarantine_path(self) -> str:
@@ -88,12 +99,17 @@ class Lake:
     def stream_quarantine_path(self) -> str:
         return f"{self.root}/quarantine_stream"
 
-    def streamed_bronze(self) -> DataFrame:
+    def streamed_bronze(self, days=None, after: int = -1, through: int | None = None) -> DataFrame:
+        """Streamed bronze rows, of the given creation days and of the batches after one and up to
+        another (both read by partition pruning)."""
         schema = T.StructType(list(S.BRONZE_SCHEMA.fields) + [T.StructField("epoch", T.LongType()),
                                                               T.StructField(CREATED_DAY, T.DateType())])
         if not tables.exists(self.spark, self.stream_bronze_path):
             return self.spark.createDataFrame([], S.BRONZE_SCHEMA)
-        return self.spark.read.schema(schema).parquet(self.stream_bronze_path).select(*S.BRONZE_COLUMNS)
+        rows = self.spark.read.schema(schema).parquet(self.stream_bronze_path).where(F.col("epoch") > after)
+        if through is not None:
+            rows = rows.where(F.col("epoch") <= through)
+        return only_days(rows, CREATED_DAY, days).select(*S.BRONZE_COLUMNS)
 
     def streamed_quarantine(self) -> DataFrame:
         return self.spark.read.parquet(self.stream_quarantine_path)
@@ -107,8 +123,13 @@ class Lake:
         return f"{self.root}/gold"
 
     @property
-    def runs_path(self) -> str:
-        return f"{self.root}/runs"
+    def commit_log(self) -> str:
+        """Where replacements of days are staged and recorded."""
+        return f"{self.root}/commits"
+
+    def finish_pending(self) -> None:
+        """Completes a replacement of days that a stop interrupted."""
+        commits.finish_pending(self.spark, self.commit_log)
 
     # Readers ---------------------------------------------------------------------------
     def raw(self) -> DataFrame:
@@ -119,21 +140,17 @@ class Lake:
     def bronze(self, days=None) -> DataFrame:
         """Bronze rows; with ``days``, only those creation days (partition pruning on the lake's
         own rows, a pushed range filter on the base)."""
-        own = tables.read_table(self.spark, self.bronze_path, S.BRONZE_SCHEMA, CREATED_DAY)
-        own = _only_days(own, CREATED_DAY, days).drop(CREATED_DAY)
-        if tables.exists(self.spark, self.stream_bronze_path):
-            own = own.unionByName(_only_days(self.streamed_bronze().withColumn(
-                CREATED_DAY, F.to_date("created_date")), CREATED_DAY, days).drop(CREATED_DAY))
-        if self.bronze_base and not self._has_pointer("bronze"):
-            base = self.spark.read.schema(S.BRONZE_SCHEMA).parquet(self.bronze_base).select(*S.BRONZE_COLUMNS)
-            if days is not None:
-                base = _only_days(base.withColumn(CREATED_DAY, F.to_date("created_date")), CREATED_DAY, days,
-                                  "created_date").drop(CREATED_DAY)
-            return base.unionByName(own)
-        return own
+        return self._bronze_rows(days, None)
 
-    def _has_pointer(self, name: str) -> bool:
-        return bool(tables.list_names(self.spark, f"{self.root}/_pointers/{name}"))
+    def _bronze_rows(self, days, through: int | None) -> DataFrame:
+        folder, contained = self._bronze_version()
+        own = only_days(tables.read_table(self.spark, folder, S.BRONZE_SCHEMA, CREATED_DAY), CREATED_DAY, days)
+        rows = own.drop(CREATED_DAY).unionByName(self.streamed_bronze(days, contained, through))
+        if self.bronze_base and not self._pointers():
+            base = self.spark.read.schema(S.BRONZE_SCHEMA).parquet(self.bronze_base).select(*S.BRONZE_COLUMNS)
+            base = only_days(with_created_day(base, "created_date"), CREATED_DAY, days, "created_date")
+            rows = base.drop(CREATED_DAY).unionByName(rows)
+        return rows
 
     def silver_stored(self) -> DataFrame:
         """Silver with its partition column."""
@@ -141,7 +158,7 @@ class Lake:
 
     def silver(self, days=None) -> DataFrame:
         """Silver rows; with ``days``, only those creation days (read by partition pruning)."""
-        return _only_days(self.silver_stored(), CREATED_DAY, days).drop(CREATED_DAY)
+        return only_days(self.silver_stored(), CREATED_DAY, days).drop(CREATED_DAY)
 
     def gold(self) -> DataFrame:
         data = T.StructType([f for f in S.GOLD_SCHEMA.fields if f.name != "dt_reference"])
@@ -170,21 +187,19 @@ class Lake:
                       self.bronze_path, CREATED_DAY)
 
 
-def _only_days(df: DataFrame, part_col: str, days, ts_col: str | None = None) -> DataFrame:
-    """Rows of the given days: a partition filter, plus a timestamp range the scan can push when
-    the day is derived from a timestamp column."""
+def only_days(df: DataFrame, part_col: str, days, ts_col: str | None = None) -> DataFrame:
+    """Rows of the given days (None among them: rows without a day; None instead of them: all rows).
+    This is a partition filter, plus a timestamp range the scan can push when the day is derived
+    from the timestamp column ``ts_col``."""
     if days is None:
         return df
-    from sluice.functions.timeutil import as_date, ntz
-    import datetime as dt
-
-    ds = sorted({as_date(d) for d in days})
-    if not ds:
-        return df.where(F.lit(False))
-    out = df.where(F.col(part_col).isin(ds))
-    if ts_col:
-        out = out.where((F.col(ts_col) >= ntz(ds[0])) & (F.col(ts_col) < ntz(ds[-1] + dt.timedelta(days=1))))
-    return out
+    known = sorted({as_date(d) for d in days if d is not None})
+    wanted = F.col(part_col).isin(known)
+    if ts_col and known:
+        wanted &= (F.col(ts_col) >= ntz(known[0])) & (F.col(ts_col) < ntz(known[-1] + dt.timedelta(days=1)))
+    if None in days:
+        wanted |= F.col(part_col).isNull()
+    return df.where(wanted)
 
 
 def with_created_day(df: DataFrame, ts_col: str) -> DataFrame:

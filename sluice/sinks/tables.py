@@ -1,22 +1,15 @@
 """Parquet tables partitioned by a day column.
 
-A table is a directory of Hive-style partitions (``<col>=<value>``). Whole days are replaced with
-Spark's dynamic partition overwrite; a day that must end empty is cleared with a static
-overwrite of its directory, which dynamic overwrite would leave alone. Writes that read the table
-they replace go through a staging copy first, so no task reads a file that is being replaced.
+A table is a directory of Hive-style partitions (``<col>=<value>``). ``commits`` replaces whole days.
 """
 
 from __future__ import annotations
 
-import datetime as dt
 import uuid
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-HIVE_NULL = "__HIVE_DEFAULT_PARTITION__"
-
 
 def work_root(spark: SparkSession) -> str:
     """The shared folder for tables and staging: the cluster's spark.checkpoint.dir."""
@@ -111,49 +104,3 @@ def ensure_table(spark: SparkSession, path: str, schema: T.StructType, part_col:
     if part_col:
         full = T.StructType(list(schema.fields) + [T.StructField(part_col, part_type)])
     write_table(spark.createDataFrame([], full), path, part_col)
-
-
-def _partition_values(df: DataFrame, part_col: str) -> set[str]:
-    """Partition values present in a staged table, from its file names (no data read)."""
-    out = set()
-    for f in df.inputFiles():
-        for seg in f.split("/"):
-            if seg.startswith(part_col + "="):
-                out.add(unquote(seg.split("=", 1)[1]))
-    return out
-
-
-def _text(v) -> str:
-    if v is None:
-        return HIVE_NULL
-    if isinstance(v, (dt.date, dt.datetime)):
-        return v.isoformat()[:10]
-    return str(v)
-
-
-def replace_partitions(spark: SparkSession, df: DataFrame, path: str, part_col: str, values,
-                       reads_target: bool = True) -> None:
-    """Replaces exactly the partitions ``values`` of the table with the rows of ``df``.
-
-    ``df`` must hold rows of those partitions only. When it reads the table itself it is staged
-    first, so no task reads a file being replaced; then its partitions overwrite theirs, and
-    partitions of ``values`` without rows are cleared. Other partitions are not touched.
-    """
-    staging = None
-    if reads_target:
-        staging = f"{path}/_staging/{uuid.uuid4().hex[:12]}"
-        balanced(df, part_col).write.mode("overwrite").partitionBy(part_col).parquet(staging)
-        staged = spark.read.schema(df.schema).parquet(staging)
-        present = _partition_values(staged, part_col)
-    else:
-        staged = balanced(df, part_col)
-        present = {_text(r[0]) for r in df.select(part_col).distinct().collect()}
-    if present:
-        (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(part_col).parquet(path))
-    data_schema = T.StructType([f for f in df.schema.fields if f.name != part_col])
-    for v in sorted({_text(v) for v in values} - present):
-        if exists(spark, f"{path}/{part_col}={v}"):
-            spark.createDataFrame([], data_schema).write.mode("overwrite").parquet(f"{path}/{part_col}={v}")
-    if staging:
-        remove_own(spark, staging)

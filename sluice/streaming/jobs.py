@@ -22,16 +22,16 @@ from pyspark.sql import functions as F
 from sluice import schemas as S
 from sluice.functions.timeutil import within_silver_time_of_day
 from sluice.operators import bronze as B
-from sluice.operators.merge import upsert_silver
+from sluice.operators.merge import days_of_ids, days_of_rows, upsert_silver
 from sluice.operators.silver import PRIORITY, dedup_latest
 from sluice.plans.lake import CREATED_DAY, Lake
 from sluice.reports.quality import readable_time
-from sluice.sinks import tables
+from sluice.sinks import commits, tables
 
 
-def file_stream(spark: SparkSession, folder: str, pattern: str = "*.parquet", max_files: int = 1) -> DataFrame:
-    """Parquet files of a folder (those matching ``pattern``) read as a stream, a few files per
-    batch; files added later arrive in later batches."""
+def file_stream(spark: SparkSession, folder: str, pattern: str = "*.parquet", max_files: int = 1000) -> DataFrame:
+    """Parquet files of a folder (those matching ``pattern``) read as a stream, at most ``max_files``
+    per batch; files added later arrive in later batches."""
     schema = spark.read.option("pathGlobFilter", pattern).parquet(folder).schema
     return (spark.readStream.schema(schema).option("pathGlobFilter", pattern)
             .option("maxFilesPerTrigger", max_files).parquet(folder))
@@ -80,11 +80,12 @@ def upsert_latest(lake: Lake, batch: DataFrame) -> None:
     renamed = rows.select(*[F.col(b).alias(s) for b, s in S.SILVER_RENAMES.items()])
     renamed = renamed.withColumn("nm_facility_type", F.nullif("nm_facility_type", F.lit(S.FACILITY_NULL_SENTINEL)))
     incoming = renamed.withColumn("dt_process", F.current_timestamp())
-    ids = incoming.select(S.SILVER_KEY).distinct()
-    stored = lake.silver().join(ids, S.SILVER_KEY, "left_semi")
+    lake.finish_pending()
+    held = days_of_ids(lake, incoming)
+    stored = lake.silver(days=held).join(incoming.select(S.SILVER_KEY), S.SILVER_KEY, "left_semi")
     # A stored row that is still the best keeps its own write time; the 'N/A' rule is idempotent.
     best = dedup_latest(stored.unionByName(incoming), [S.SILVER_KEY], _silver_order())
-    upsert_silver(lake, best)
+    upsert_silver(lake, best, known_days=held | days_of_rows(incoming))
 
 
 def bronze_to_silver(lake: Lake, bronze: DataFrame, checkpoint: str) -> None:
@@ -123,16 +124,17 @@ def daily_counts(spark: SparkSession, raw: DataFrame, root: str, checkpoint: str
     The stream's progress is the largest fetch time seen so far (kept under ``root/progress``).
     With records arriving in fetch order, a day's counts are final once that progress passes the
     day's end plus 7 days; such days are recorded under ``root/final``."""
-    keys_path, counts_path = f"{root}/keys", f"{root}/counts"
+    keys_path, counts_path, log = f"{root}/keys", f"{root}/counts", f"{root}/commits"
 
     def apply(batch: DataFrame, epoch: int) -> None:
+        commits.finish_pending(spark, log)
         _advance_progress(spark, root, batch, epoch)
         k = usable_keys(batch).distinct().withColumn("epoch", F.lit(epoch))
         k.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day", "epoch").parquet(keys_path)
         days = sorted(r[0] for r in k.select("day").distinct().collect())
         if days:
             all_keys = spark.read.parquet(keys_path).where(F.col("day").isin(days))
-            tables.replace_partitions(spark, counts_from_keys(all_keys), counts_path, "day", days)
+            commits.replace_days(spark, log, counts_from_keys(all_keys), counts_path, "day", days)
 
     q = (raw.writeStream.option("checkpointLocation", checkpoint).foreachBatch(apply)
          .trigger(availableNow=True).start())

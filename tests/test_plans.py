@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from sluice import schemas as S
@@ -9,11 +10,12 @@ from sluice.jobs import layers
 from sluice.jobs import sql_layers as Q
 from sluice.jobs.common import DEFAULT_RUN_TIME, bronze_requests, silver_requests
 from sluice.operators.gold import build_gold_day
-from sluice.operators.merge import DuplicateKeyBatch, replace_gold_days, upsert_silver
-from sluice.operators.silver import build_silver_day
+from sluice.operators.merge import DuplicateKeyBatch, finished_days, replace_gold_days, upsert_silver
+from sluice.operators.silver import build_silver_day, to_silver_rows
 from sluice.plans import backfill as BF
-from sluice.plans.lake import Lake
-from sluice.sinks import tables
+from sluice.plans import daily
+from sluice.plans.lake import Lake, with_created_day
+from sluice.sinks import commits, tables
 from tests.oracle import assert_same, rows
 
 
@@ -51,7 +53,7 @@ def test_restart_skips_finished_days_and_matches(spark, odd):
     BF.backfill(lake, first, stop, DEFAULT_RUN_TIME)
     # The next day is half done: merged, gold not replaced, not marked.
     upsert_silver(lake, build_silver_day(lake.bronze(), stop + dt.timedelta(days=1), DEFAULT_RUN_TIME))
-    assert BF.finished_days(lake) == {first + dt.timedelta(days=i) for i in range(3)}
+    assert finished_days(lake) == {first + dt.timedelta(days=i) for i in range(3)}
     got = BF.backfill(lake, first, last, DEFAULT_RUN_TIME)
     assert rows(got.collect()) == rows(want_gold)
     assert rows(lake.silver().collect()) == rows(want_silver)
@@ -114,10 +116,7 @@ def test_gold_refresh_touched_days_matches_sql(spark, sf):
 
 
 def test_bronze_load_quarantines_or_fails_in_strict_mode(spark, odd):
-    import pytest as _pytest
-
     from sluice.jobs.common import raw_requests
-    from sluice.plans import daily
 
     raw = raw_requests(spark, odd)
     day = dt.date(2025, 4, 15)
@@ -129,6 +128,107 @@ def test_bronze_load_quarantines_or_fails_in_strict_mode(spark, odd):
     assert q.where(F.size("failed_columns") == 0).count() == 0
     if q.count():
         strict = Lake(spark, tables.new_workspace(spark, "strict"))
-        with _pytest.raises(daily.InvalidRecords):
+        with pytest.raises(daily.InvalidRecords):
             daily.load_bronze_day(strict, raw_day, strict=True)
         assert strict.bronze().count() == 0
+
+
+@pytest.mark.parametrize("stop_at", ["first day gone", "silver written", "recorded"])
+def test_stop_during_a_commit_loses_and_repeats_nothing(spark, odd, monkeypatch, stop_at):
+    """A run that stops while it replaces days is completed by the next one, NULL ids included."""
+    first, last = dt.date(2025, 4, 10), dt.date(2025, 4, 13)
+    want_gold, want_silver = _sequential(spark, odd, first, last)
+    lake = Lake(spark, tables.new_workspace(spark, "stop"))
+    lake.seed_bronze(bronze_requests(spark, odd))
+    lake.seed_silver(silver_requests(spark, odd))
+    copy, remove = commits.copy_days, tables.remove_own
+
+    def stop_copying(session, staged):
+        if stop_at == "first day gone" and staged["table"] == lake.silver_path:
+            day = f"{lake.silver_path}/created_day={staged['days'][0]}"
+            session.read.parquet(day).limit(0).write.mode("overwrite").parquet(day + "-empty")
+            session.read.parquet(day + "-empty").write.mode("overwrite").parquet(day)
+            remove(session, day + "-empty")
+            raise InterruptedError
+        if stop_at == "silver written" and staged["table"] == lake.gold_path:
+            raise InterruptedError
+        copy(session, staged)
+
+    def stop_removing(session, path):
+        if stop_at == "recorded" and path.endswith(".intent"):
+            raise InterruptedError
+        remove(session, path)
+
+    with monkeypatch.context() as m:
+        m.setattr(commits, "copy_days", stop_copying)
+        m.setattr(tables, "remove_own", stop_removing)
+        with pytest.raises(InterruptedError):
+            BF.backfill(lake, first, last, DEFAULT_RUN_TIME)
+    got = BF.backfill(lake, first, last, "2025-07-01T00:00:00Z")
+    assert rows(got.collect()) == rows(want_gold)
+    assert rows(lake.silver().collect()) == rows(want_silver)
+
+
+def _bronze(spark, *requests):
+    """Made-up bronze rows from (key, creation time, status)."""
+    values = [tuple({"unique_key": k, "created_date": t, "status": s}.get(c) for c in S.BRONZE_COLUMNS)
+              for k, t, s in requests]
+    return spark.createDataFrame(values, S.BRONZE_SCHEMA)
+
+
+def test_rerun_at_a_later_time_changes_only_the_run_time(spark):
+    day = dt.date(2025, 4, 15)
+    lake = Lake(spark, tables.new_workspace(spark, "later"))
+    lake.seed_bronze(_bronze(spark, (None, dt.datetime(2025, 4, 15, 9), "Open"), (1, dt.datetime(2025, 4, 15, 10), "Open"),
+                             (2, dt.datetime(2025, 4, 15, 23, 59, 59, 500000), "Open")))
+    lake.create_tables()
+    results = []
+    for run_time in ["2025-04-16T06:00:00Z", "2025-04-17T06:00:00Z"]:
+        daily.run_silver_day(lake, day, run_time)
+        daily.run_gold_days(lake, [day])
+        results.append((rows(lake.silver().drop("dt_process").collect()), rows(lake.gold().collect())))
+    assert results[0] == results[1]
+    assert len(results[0][0]) == 2
+    assert lake.silver().select("dt_process").distinct().count() == 1
+    assert finished_days(lake) == {day}
+    # The day is finished, so a backfill leaves it alone; with whole-day bounds a new run takes all rows.
+    before = rows(lake.silver().collect())
+    BF.backfill(lake, day, day, "2025-04-18T06:00:00Z")
+    assert rows(lake.silver().collect()) == before
+    daily.run_silver_day(lake, day, "2025-04-18T06:00:00Z", bounds="full_day")
+    assert lake.silver().count() == 3
+
+
+def test_backfill_runs_only_unfinished_days(spark):
+    days = [dt.date(2025, 4, d) for d in (14, 15, 16)]
+    lake = Lake(spark, tables.new_workspace(spark, "gap"))
+    lake.seed_bronze(_bronze(spark, *[(i, dt.datetime(2025, 4, 14 + i, 23, 59, 59, 500000), "Open") for i in range(3)]))
+    BF.backfill(lake, days[1], days[1], "2025-04-17T00:00:00Z", bounds="full_day")
+    BF.backfill(lake, days[0], days[2], "2025-04-18T00:00:00Z", bounds="full_day")
+    runs = {r[0]: r[1].day for r in lake.silver().select(S.SILVER_KEY, "dt_process").collect()}
+    assert runs == {0: 18, 1: 17, 2: 18}
+
+
+def test_rows_without_a_creation_time_survive_a_merge(spark):
+    lake = Lake(spark, tables.new_workspace(spark, "undated"))
+    old = _bronze(spark, (1, None, "Open"), (2, None, "Open"))
+    lake.seed_silver(to_silver_rows(old, "2025-04-01T00:00:00Z"))
+    new = _bronze(spark, (1, dt.datetime(2025, 4, 15, 10), "Closed"))
+    upsert_silver(lake, to_silver_rows(new, "2025-04-16T00:00:00Z"))
+    assert {(r.id_service_request, r.nm_status) for r in lake.silver().collect()} == {(1, "Closed"), (2, "Open")}
+
+
+def test_rewritten_bronze_counts_streamed_rows_once(spark):
+    lake = Lake(spark, tables.new_workspace(spark, "streamed"))
+    lake.create_tables()
+    row = _bronze(spark, (1, dt.datetime(2025, 4, 15, 10), "Open"))
+
+    def stream(epoch):
+        with_created_day(row, "created_date").write.partitionBy("created_day").parquet(
+            f"{lake.stream_bronze_path}/epoch={epoch}")
+
+    stream(0)
+    lake.rewrite_bronze(lambda bronze: bronze.distinct())
+    assert lake.bronze().count() == 1
+    stream(1)
+    assert lake.bronze().count() == lake.bronze(days=[dt.date(2025, 4, 15)]).count() == 2
