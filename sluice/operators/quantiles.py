@@ -3,8 +3,7 @@
 The value at rank r of a group is found by narrowing a value interval [lo, hi] known to hold it:
 each round counts the group's rows in equal-width buckets of the interval (an aggregation with
 map-side combining), a running sum over the few buckets finds the one holding rank r, and the
-interval shrinks to that bucket's smallest and largest value. When the interval holds one value,
-or few enough rows, the rank is read directly. A hot group costs no more memory than a small one.
+interval shrinks to that bucket's smallest and largest value, until it holds one value. A hot group costs no more memory than a small one.
 
 Percentiles interpolate linearly at position 1 + p(n - 1) between the values at its floor and
 ceiling ranks.
@@ -12,13 +11,10 @@ ceiling ranks.
 
 from __future__ import annotations
 
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 BUCKETS = 1024
-FINISH_ROWS = 50_000
-MAX_ROUNDS = 12
 
 
 def _values_at_ranks(df: DataFrame, keys: list[str], value: str, targets: DataFrame) -> DataFrame:
@@ -26,14 +22,14 @@ def _values_at_ranks(df: DataFrame, keys: list[str], value: str, targets: DataFr
     Returns keys + rank + v."""
     spark = df.sparkSession
     done = None
-    todo = targets
-    for _ in range(MAX_ROUNDS):
-        todo = todo.checkpoint()
-        if todo.isEmpty():
-            break
+    todo = targets.checkpoint()
+    while not todo.isEmpty():
         rows = df.join(todo, keys).where((F.col(value) >= F.col("lo")) & (F.col(value) <= F.col("hi")))
         width = (F.col("hi") - F.col("lo")) / F.lit(BUCKETS)
-        bucket = F.when(width > 0, F.least(F.floor((F.col(value) - F.col("lo")) / width), F.lit(BUCKETS - 1))).otherwise(0)
+        # An interval too narrow or too wide to divide still splits off its smallest value.
+        divisible = (width > 0) & (width < float("inf"))
+        bucket = F.when(divisible, F.least(F.floor((F.col(value) - F.col("lo")) / width), F.lit(BUCKETS - 1))).otherwise(
+            (F.col(value) > F.col("lo")).cast("long"))
         hist = (rows.groupBy(*keys, "rank", "lo", "hi", "below", bucket.alias("b"))
                 .agg(F.count(F.lit(1)).alias("n"), F.min(value).alias("bmin"), F.max(value).alias("bmax")))
         w = Window.partitionBy(*keys, "rank").orderBy("b").rowsBetween(Window.unboundedPreceding, 0)
@@ -42,18 +38,8 @@ def _values_at_ranks(df: DataFrame, keys: list[str], value: str, targets: DataFr
             *keys, "rank", F.col("bmin").alias("lo"), F.col("bmax").alias("hi"),
             (F.col("cum") - F.col("n")).alias("below"), F.col("n")).checkpoint()
         found = hit.where(F.col("lo") == F.col("hi")).select(*keys, "rank", F.col("lo").alias("v"))
-        small = hit.where((F.col("lo") != F.col("hi")) & (F.col("n") <= FINISH_ROWS))
-        # Few rows left in the interval: rank them exactly (at most FINISH_ROWS per target).
-        exact = (df.join(small.select(*keys, "rank", "lo", "hi", "below"), keys)
-                 .where((F.col(value) >= F.col("lo")) & (F.col(value) <= F.col("hi")))
-                 .withColumn("_r", F.row_number().over(Window.partitionBy(*keys, "rank").orderBy(value))
-                             + F.col("below"))
-                 .where(F.col("_r") == F.col("rank")).select(*keys, "rank", F.col(value).alias("v")))
-        part = found.unionByName(exact)
-        done = part if done is None else done.unionByName(part)
-        todo = hit.where((F.col("lo") != F.col("hi")) & (F.col("n") > FINISH_ROWS)).drop("n")
-    else:
-        raise RuntimeError("percentile refinement did not converge")
+        done = found if done is None else done.unionByName(found)
+        todo = hit.where(F.col("lo") != F.col("hi")).drop("n")
     if done is None:
         return spark.createDataFrame([], targets.select(*keys, "rank").schema.add("v", "double"))
     return done

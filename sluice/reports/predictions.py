@@ -10,10 +10,11 @@ as distributed pyspark.ml stages and grouped aggregations.
 from __future__ import annotations
 
 import datetime as dt
+from functools import partial
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, TargetEncoder, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame
@@ -75,14 +76,22 @@ class MedianModel:
 
 
 class BoostedModel:
-    """Gradient-boosted trees with absolute loss (they estimate a conditional median)."""
+    """Gradient-boosted trees with absolute loss (they estimate a conditional median). An attribute
+    value enters as the mean label of its rows, pulled towards the overall mean, so an attribute may
+    have any number of values."""
 
     def __init__(self, train: DataFrame, iterations: int = 25, depth: int = 5):
-        feats = [f"_i_{c}" for c in CATEGORIES] + ["_weekday", "_hour"]
+        indexed, encoded = [f"_i_{c}" for c in CATEGORIES], [f"_e_{c}" for c in CATEGORIES]
+        # The encoder labels its means as categories; as computed columns they are plain numbers.
+        numbers = ", ".join(f"0.0D + {c} AS {c}_n" for c in encoded)
         self.model = Pipeline(stages=[
-            _indexers(), VectorAssembler(inputCols=feats, outputCol="_features"),
+            _indexers(),
+            TargetEncoder(inputCols=indexed, outputCols=encoded, labelCol="label", targetType="continuous",
+                          smoothing=20.0, handleInvalid="keep"),
+            SQLTransformer(statement=f"SELECT *, {numbers} FROM __THIS__"),
+            VectorAssembler(inputCols=[f"{c}_n" for c in encoded] + ["_weekday", "_hour"], outputCol="_features"),
             GBTRegressor(featuresCol="_features", labelCol="label", lossType="absolute", maxIter=iterations,
-                         maxDepth=depth, maxBins=128, seed=7)]).fit(train)
+                         maxDepth=depth, seed=7)]).fit(train)
 
     def predict(self, df: DataFrame) -> DataFrame:
         out = self.model.transform(df)
@@ -90,21 +99,22 @@ class BoostedModel:
 
 
 class RefinedMedianModel:
-    """Median label per (agency, complaint type) refined by more attributes; groups with fewer
-    than ``min_rows`` training rows fall back to the (agency, complaint type) median."""
+    """Median label per (agency, complaint type) refined by more attributes, each group's median pulled
+    towards that of its (agency, complaint type) as if by ``prior`` more rows."""
 
-    def __init__(self, train: DataFrame, extra: list[str], min_rows: int = 30):
+    def __init__(self, train: DataFrame, extra: list[str], prior: float = 20.0):
         self.keys = ["cd_agency", "nm_complaint_type"] + extra
+        self.prior = prior
         self.fallback = MedianModel(train)
-        self.table = (train.groupBy(*self.keys).agg(F.percentile_approx("label", 0.5, 10000).alias("_fm"),
-                                                    F.count(F.lit(1)).alias("_n"))
-                      .where(F.col("_n") >= min_rows).drop("_n"))
+        self.table = train.groupBy(*self.keys).agg(F.percentile_approx("label", 0.5, 10000).alias("_fm"),
+                                                   F.count(F.lit(1)).alias("_n"))
 
     def predict(self, df: DataFrame) -> DataFrame:
         base = self.fallback.predict(df).withColumnRenamed("prediction", "_coarse")
-        t = self.table.select(*[F.col(k).alias(f"_t_{k}") for k in self.keys], "_fm")
+        t = self.table.select(*[F.col(k).alias(f"_t_{k}") for k in self.keys], "_fm", "_n")
         j = base.join(t, [base[k].eqNullSafe(t[f"_t_{k}"]) for k in self.keys], "left")
-        return j.select(*[base[c] for c in df.columns], F.coalesce(F.col("_fm"), F.col("_coarse")).alias("prediction"))
+        pulled = (F.col("_n") * F.col("_fm") + self.prior * F.col("_coarse")) / (F.col("_n") + self.prior)
+        return j.select(*[base[c] for c in df.columns], F.coalesce(pulled, F.col("_coarse")).alias("prediction"))
 
 
 REFINEMENTS = [["nm_descriptor"], ["nm_location_type"], ["cd_borough"], ["nm_open_data_channel_type"],
@@ -115,18 +125,25 @@ def _mae(model, rows: DataFrame) -> float:
     return model.predict(rows).agg(F.avg(F.abs(F.col("prediction") - F.col("label")))).first()[0] or 0.0
 
 
+def _mae_and_error(model, rows: DataFrame) -> tuple[float, float]:
+    """The mean absolute error on the rows, and its standard error."""
+    off = F.abs(F.col("prediction") - F.col("label"))
+    mean, spread, n = model.predict(rows).agg(F.avg(off), F.stddev_pop(off), F.count(off)).first()
+    return mean, spread / n ** 0.5
+
+
 def fit_resolution_model(silver: DataFrame, before=CUTOFF):
-    """The better of the grouped median and the boosted model on the validation window, refitted
-    on every training row."""
+    """The simplest model (grouped median, refined medians, boosted trees) whose error on the validation
+    window is within one standard error of the lowest, refitted on every training row. A model that is
+    ahead only by chance is thus not preferred to the grouped median."""
     train = resolution_training_rows(silver, before).checkpoint()
     fit, valid = _split(train, before)
     if valid.isEmpty() or fit.isEmpty():
         return MedianModel(train)
-    candidates = [("median", lambda t: MedianModel(t)), ("boosted", lambda t: BoostedModel(t))] + [
-        (f"median+{'+'.join(e)}", (lambda e: lambda t: RefinedMedianModel(t, e))(e)) for e in REFINEMENTS]
-    scores = [(_mae(make(fit), valid), i) for i, (_, make) in enumerate(candidates)]
-    best = min(scores)[1]
-    return candidates[best][1](train)
+    candidates = [MedianModel, *[partial(RefinedMedianModel, extra=e) for e in REFINEMENTS], BoostedModel]
+    scores = [_mae_and_error(make(fit), valid) for make in candidates]
+    limit = sum(min(scores))
+    return next(make for make, (mean, _) in zip(candidates, scores) if mean <= limit)(train)
 
 
 def predict_resolution_hours(silver: DataFrame, before=CUTOFF) -> DataFrame:
@@ -232,10 +249,13 @@ HORIZON = 14
 HISTORY_DAYS = 28
 
 
-def daily_series(silver: DataFrame) -> tuple[DataFrame, dt.date, dt.date]:
-    """Daily request counts per (agency, complaint type), zero days included, and the span."""
+def daily_series(silver: DataFrame, days: int = HISTORY_DAYS) -> tuple[DataFrame, dt.date, dt.date]:
+    """Daily request counts per (agency, complaint type) over the last ``days`` days, zero days
+    included, and the span. Every series of the table is there, also one without recent requests."""
     s = silver.where(F.col(S.SILVER_KEY).isNotNull() & F.col("dt_created").isNotNull())
     lo, hi = s.agg(F.min(F.to_date("dt_created")), F.max(F.to_date("dt_created"))).first()
+    if hi is not None:
+        lo = max(lo, hi - dt.timedelta(days=days - 1))
     counts = s.groupBy(F.col("cd_agency").alias("_a"), F.col("nm_complaint_type").alias("_t"),
                        F.to_date("dt_created").alias("_d")).agg(F.count(F.lit(1)).alias("_n"))
     series = counts.select(F.col("_a").alias("cd_agency"), F.col("_t").alias("nm_complaint_type")).distinct()
@@ -273,7 +293,7 @@ def forecast_daily_volume(silver: DataFrame, horizon: int = HORIZON) -> DataFram
 def backtest_mae(silver: DataFrame, horizon: int = HORIZON, **method) -> tuple[float, float]:
     """(forecast MAE, MAE of repeating the last week) over the final ``horizon`` days, forecasting
     from the days before them."""
-    series, _, last = daily_series(silver)
+    series, _, last = daily_series(silver, horizon + max(HISTORY_DAYS, method.get("history_days", 0)))
     cut = last - dt.timedelta(days=horizon)
     fc = forecast_from(series.where(F.col("day") <= F.lit(cut)), cut, horizon, **method)
     actual = series.where(F.col("day") > F.lit(cut))

@@ -56,3 +56,19 @@ def test_forecast_covers_fourteen_days_and_beats_last_week(spark, sf):
     assert len(days) == 14 and days[0] == dt.date(2025, 6, 25)
     fc, naive = P.backtest_mae(silver)
     assert fc <= naive
+
+
+def test_an_attribute_may_have_any_number_of_values(spark, sf):
+    silver = silver_requests(spark, sf).withColumn("nm_descriptor", F.pmod(F.xxhash64("id_service_request"), F.lit(1000)).cast("string"))
+    train = P.resolution_training_rows(silver)
+    assert train.select("nm_descriptor").distinct().count() > 500
+    model = P.BoostedModel(train, iterations=2)
+    assert model.predict(P.with_features(silver)).where(F.col("prediction").isNull()).count() == 0
+
+
+def test_one_wrong_year_does_not_widen_the_forecast(spark, sf):
+    silver = silver_requests(spark, sf)
+    typo = silver.where(F.col("id_service_request").isNotNull()).limit(1).withColumn("dt_created", F.lit("1025-06-01").cast("timestamp_ntz"))
+    series, first, last = P.daily_series(silver.unionByName(typo))
+    assert (last - first).days == P.HISTORY_DAYS - 1
+    assert series.select("day").distinct().count() == P.HISTORY_DAYS

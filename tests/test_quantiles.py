@@ -14,7 +14,6 @@ def _direct(values, p):
 
 
 def test_refinement_matches_direct(spark, monkeypatch):
-    monkeypatch.setattr(Q, "FINISH_ROWS", 5)
     monkeypatch.setattr(Q, "BUCKETS", 4)
     rnd = random.Random(3)
     rows = []
