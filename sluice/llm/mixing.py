@@ -99,7 +99,8 @@ def mix(docs: DataFrame, weight: Column, total: float = 1.0, most: float = 2.0,
         "source_key", "_bucket", "_before", "source_size", "target")
 
     bucket = Window.partitionBy("source_key", "_bucket").orderBy("_order", "doc_id", "size")
-    packed = d.join(starts, ["source_key", "_bucket"]).withColumns({
+    # ``starts`` grows with the documents, so it is not broadcast; the window needs the join's shuffle anyway.
+    packed = d.join(starts.hint("merge"), ["source_key", "_bucket"]).withColumns({
         "_at": F.col("_before") + F.sum("size").over(bucket.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size"),
         "_row": F.row_number().over(bucket)}).withColumn("document", F.xxhash64("source_key", "_bucket", "_row"))
     b = F.lit(block_words).cast("long")
