@@ -13,11 +13,6 @@ def json_object_text(text: Column) -> Column:
     return F.get_json_object(F.concat(F.lit('{"v":'), text, F.lit("}")), "$.v")
 
 
-def human_address_field(human_address: Column, field: str) -> Column:
-    """One member of location.human_address as text; NULL when the path is missing."""
-    return F.get_json_object(json_object_text(human_address), f"$.{field}")
-
-
 def single_json_object(text: Column) -> Column:
     """True when the text is exactly one JSON object (surrounding spaces allowed): it has object
     keys, and wrapped as ``[text]`` it parses as an array of one element, which rules out trailing

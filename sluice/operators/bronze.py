@@ -66,17 +66,6 @@ def valid_rows(typed: DataFrame, keep: list[str] | None = None) -> DataFrame:
     return typed.where(F.size(FAILURES) == 0).select(*keep, *S.BRONZE_COLUMNS)
 
 
-def invalid_rows(raw: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    """Quarantine rows: the raw row as received plus its failures and failing column names."""
-    typed = type_records(raw.withColumn("_raw", F.struct(*[F.col(c) for c in raw.columns])), ["_raw"])
-    bad = typed.where(F.size(FAILURES) > 0)
-    return bad.select(
-        "_raw.*",
-        F.transform(F.col(FAILURES), lambda f: f["column"]).alias("failed_columns"),
-        F.col(FAILURES),
-    )
-
-
 def to_bronze(raw: DataFrame) -> DataFrame:
     """Valid raw records typed as bronze (44 columns)."""
     return valid_rows(type_records(raw))
