@@ -54,7 +54,10 @@ def slots(targets: DataFrame, block_words: int = BLOCK_WORDS, shards: int = SHAR
         "round", F.explode(F.sequence(F.lit(0).cast("long"), F.expr("(_words - 1) div source_size"))))
     rounds = rounds.withColumn("_words", F.least("source_size", F.col("_words") - F.col("round") * F.col("source_size")))
     groups = rounds.withColumn("_from", F.explode(F.sequence(
-        F.lit(0).cast("long"), F.floor((F.col("_words") - 1) / b), F.lit(SLOTS).cast("long")))).repartition("source_key", "_from")
+        F.lit(0).cast("long"), F.floor((F.col("_words") - 1) / b), F.lit(SLOTS).cast("long"))))
+    # Few rows that each become thousands: with a number given, adaptive execution leaves them in separate tasks.
+    tasks = int(targets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    groups = groups.repartition(tasks, "source_key", "_from")
     each = groups.withColumn("slot", F.explode(F.sequence("_from", F.least(
         F.col("_from") + SLOTS - 1, F.floor((F.col("_words") - 1) / b)))))
     full = F.floor(F.col("source_size") / b)  # the incomplete last block comes last in every round
@@ -114,7 +117,8 @@ def mix(docs: DataFrame, weight: Column, total: float = 1.0, most: float = 2.0,
     whole = F.col("_end") - F.col("first_word") >= F.col("size")
     cut = cut.withColumn("part", F.when(whole, F.col("text")).otherwise(F.array_join(F.slice(
         pieces("text"), (F.col("first_word") + 1).cast("int"), (F.col("_end") - F.col("first_word")).cast("int")), "")))
-    mixed = cut.join(slots(targets, block_words, shards), ["source_key", "block"], "left")
+    # Slots grow with the documents too, though the rows they are made from look small enough to broadcast.
+    mixed = cut.join(slots(targets, block_words, shards).hint("merge"), ["source_key", "block"], "left")
     taken = F.least("_end", F.col("block") * b + F.col("take") - F.col("_at")) - F.col("first_word")
     mixed = mixed.withColumn("taken", F.when(F.col("take").isNull(), 0).otherwise(F.greatest(taken, F.lit(0))))
     part = F.when(F.col("taken") == F.col("_end") - F.col("first_word"), F.col("part")).when(
