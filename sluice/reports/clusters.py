@@ -1,11 +1,18 @@
 """Clusters of requests that report the same problem: same complaint type, within 0.001 degree
-in latitude and in longitude, and within 24 hours, linked transitively."""
+in latitude and in longitude, and within 24 hours, linked transitively.
+
+Requests fall into cells as wide as the thresholds, so that all requests of a cell are linked and
+a cell joins its smallest id. Requests of two neighbouring cells are linked when, in each dimension
+in which the cells differ, the one in the upper cell lies no further into its cell than the other
+does into the lower one. Whether two cells have such requests follows from grouped minima and
+maxima, without comparing requests pair by pair (see ``_dominated``).
+"""
 
 from __future__ import annotations
 
 import itertools
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sluice import schemas as S
@@ -13,106 +20,87 @@ from sluice.functions.timeutil import elapsed_micros
 from sluice.operators.components import connected_components
 
 ID = S.SILVER_KEY
-DEGREES = 0.001
-DAY_MICROS = 24 * 3_600_000_000
-# The 13 neighbour cells "after" a cell in (lat, lon, time) order; with the cell itself they
-# cover every pair of neighbouring cells exactly once. Face neighbours differ in one dimension
-# only and are decided from cell extremes; the others need point pairs.
-FORWARD = [d for d in itertools.product((-1, 0, 1), repeat=3) if d > (0, 0, 0)]
-FACES = [d for d in FORWARD if sum(map(abs, d)) == 1]
-EDGES = [d for d in FORWARD if sum(map(abs, d)) == 2]
-CORNERS = [d for d in FORWARD if sum(map(abs, d)) == 3]
-DIMS = [("lat", "ci", DEGREES), ("lon", "cj", DEGREES), ("t", "ck", DAY_MICROS)]
+#: The thresholds in whole units: 1e-7 degree and microseconds.
+WIDTH = {"lat": 10_000, "lon": 10_000, "t": 24 * 3_600_000_000}
+DEGREE_BITS = 14  # binary digits of 0.001 degree
+CELL = ["type", *[f"{d}_cell" for d in WIDTH]]
+# The 13 steps to the neighbours "after" a cell: they cover every pair of neighbours once.
+STEPS = [s for s in itertools.product((-1, 0, 1), repeat=3) if s > (0, 0, 0)]
 
 
 def _points(silver: DataFrame) -> DataFrame:
-    s = silver.where(F.col(ID).isNotNull() & F.col("dt_created").isNotNull() & F.col("vl_latitude").isNotNull()
-                     & F.col("vl_longitude").isNotNull() & F.col("nm_complaint_type").isNotNull())
-    t = elapsed_micros(F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col("dt_created"))
-    return s.select(
-        ID, F.col("nm_complaint_type").alias("type"), F.col("vl_latitude").alias("lat"),
-        F.col("vl_longitude").alias("lon"), t.alias("t"),
-        F.floor(F.col("vl_latitude") * 1000).cast("long").alias("ci"),
-        F.floor(F.col("vl_longitude") * 1000).cast("long").alias("cj"),
-        F.floor(t / F.lit(DAY_MICROS)).cast("long").alias("ck"))
+    """Id, cell, and place within the cell (``lat``, ``lon``, ``t``) of every request with all of them."""
+    units = {
+        "lat": (F.col("vl_latitude") * 10_000_000).cast("long"),
+        "lon": (F.col("vl_longitude") * 10_000_000).cast("long"),
+        "t": elapsed_micros(F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col("dt_created")),
+    }
+    p = silver.select(ID, F.col("nm_complaint_type").alias("type"), *[c.alias(f"_{d}") for d, c in units.items()]).dropna()
+    p = p.withColumns({d: F.pmod(f"_{d}", F.lit(w)) for d, w in WIDTH.items()})
+    return p.select(ID, "type", *WIDTH, *[F.expr(f"(_{d} - {d}) div {w}").alias(f"{d}_cell") for d, w in WIDTH.items()])
+
+
+def _neighbours(cells: DataFrame) -> DataFrame:
+    """Neighbouring cells whose extremes allow a link: the lower cell, the ``step`` to the upper one,
+    and the smallest id of either (``src``, ``dst``)."""
+    steps = F.array(*[F.struct(*[F.lit(x).alias(d) for d, x in zip(WIDTH, s)]) for s in STEPS])
+    lower = cells.withColumn("step", F.explode(steps)).withColumns(
+        {f"_{d}_cell": F.col(f"{d}_cell") + F.col(f"step.{d}") for d in WIDTH}).withColumn("_type", F.col("type"))
+    upper = cells.withColumnsRenamed({c: f"_{c}" for c in cells.columns})
+    reach = F.lit(True)
+    for d in WIDTH:
+        step = F.col(f"step.{d}")
+        reach &= (step == 0) | ((step == 1) & (F.col(f"{d}_hi") >= F.col(f"_{d}_lo"))) | (
+            (step == -1) & (F.col(f"{d}_lo") <= F.col(f"_{d}_hi")))
+    return lower.join(upper, [f"_{c}" for c in CELL]).where(reach).select(
+        *CELL, "step", F.col("root").alias("src"), F.col("_root").alias("dst"))
+
+
+def _dominated(points: DataFrame, pairs: DataFrame) -> DataFrame:
+    """(src, dst) of the ``pairs`` (cells that differ in two or three dimensions) with a link.
+
+    A number a is greater than b exactly when at one binary digit a has 1, b has 0, and all digits
+    before it are equal. So every request lists, for the first differing dimensions, its digits
+    that are 1 (lower cell) or 0 (upper cell) with what precedes them; where both cells list the same,
+    the last dimension is decided by the greatest and the smallest value. The lists have
+    at most 14 entries a dimension, and requests that list the same are combined before the shuffle.
+    """
+    def place(d: str) -> Column:
+        return F.when(F.col(f"step.{d}") == -1, WIDTH[d] - 1 - F.col(d)).otherwise(F.col(d))
+
+    def digits(d: str, lower: bool) -> Column:
+        value = place(d) + int(lower)  # at least as great, as whole numbers: greater after adding one
+        return F.array_compact(F.array(*[
+            F.when(F.shiftright(value, i) % 2 == int(lower), F.shiftright(value, i + 1) * 16 + i)
+            for i in range(DEGREE_BITS)]))
+
+    def listed(side: DataFrame, lower: bool) -> DataFrame:
+        none, last = F.array(F.lit(-1).cast("long")), F.when(F.col("step.t") != 0, place("t")).otherwise(place("lon"))
+        by_lat = F.when(F.col("step.lat") != 0, digits("lat", lower)).otherwise(none)
+        by_lon = F.when((F.col("step.lon") != 0) & (F.col("step.t") != 0), digits("lon", lower)).otherwise(none)
+        return side.withColumn("by_lat", F.explode(by_lat)).withColumn("by_lon", F.explode(by_lon)).select(
+            *pairs.columns, "by_lat", "by_lon", (last if lower else F.lit(None).cast("long")).alias("low"),
+            (F.lit(None).cast("long") if lower else last).alias("up"))
+
+    upper_cell = {f"{d}_cell": F.col(f"{d}_cell") - F.col(f"step.{d}") for d in WIDTH}
+    ups = pairs.withColumns({f"{d}_cell": F.col(f"{d}_cell") + F.col(f"step.{d}") for d in WIDTH})
+    both = listed(points.join(pairs, CELL), True).unionByName(
+        listed(points.join(ups, CELL).withColumns(upper_cell), False))
+    return both.groupBy(*pairs.columns, "by_lat", "by_lon").agg(
+        F.max("low").alias("low"), F.min("up").alias("up")).where("low >= up").select("src", "dst").distinct()
 
 
 def link_edges(silver: DataFrame) -> DataFrame:
-    """Edges (src, dst) whose components equal those of the full link graph.
-
-    Points in one (type, lat cell, lon cell, day cell) are all linked to each other (cells are as
-    wide as the thresholds), so each joins its cell's smallest id: a star, not all pairs.
-    Two cells that differ in one dimension only are linked exactly when the gap between them in
-    that dimension (the upper cell's smallest value minus the lower cell's largest) is within the
-    threshold; that needs only per-cell extremes. Cells that differ in two dimensions are decided
-    by a dominance sweep (see ``_edge_links``). Cells that differ in all three are matched point
-    against point on the neighbour's cell key and kept when truly linked."""
-    p = _points(silver)
-    cell = ["type", "ci", "cj", "ck"]
-    cells = p.groupBy(*cell).agg(
-        F.min(ID).alias("_root"), F.min("lat").alias("lat_lo"), F.max("lat").alias("lat_hi"),
-        F.min("lon").alias("lon_lo"), F.max("lon").alias("lon_hi"), F.min("t").alias("t_lo"),
-        F.max("t").alias("t_hi"))
-    star = p.join(cells.select(*cell, "_root"), cell).select(F.col(ID).alias("src"), F.col("_root").alias("dst"))
-    faces = []
-    for (a, b, c), (lo, hi, limit) in zip(
-            [(1, 0, 0), (0, 1, 0), (0, 0, 1)],
-            [("lat_lo", "lat_hi", DEGREES), ("lon_lo", "lon_hi", DEGREES), ("t_lo", "t_hi", DAY_MICROS)]):
-        lower = cells.select("type", (F.col("ci") + a).alias("ci"), (F.col("cj") + b).alias("cj"),
-                             (F.col("ck") + c).alias("ck"), F.col("_root").alias("src"), F.col(hi).alias("_hi"))
-        upper = cells.select(*cell, F.col("_root").alias("dst"), F.col(lo).alias("_lo"))
-        faces.append(lower.join(upper, cell).where(F.col("_lo") - F.col("_hi") <= F.lit(limit)).select("src", "dst"))
-    offsets = F.array(*[F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), F.lit(c).alias("c"))
-                        for a, b, c in CORNERS])
-    probe = p.select(ID, "type", "lat", "lon", "t", "ci", "cj", "ck", F.explode(offsets).alias("o")).select(
-        F.col(ID).alias("src"), "type", F.col("lat").alias("lat1"), F.col("lon").alias("lon1"),
-        F.col("t").alias("t1"), (F.col("ci") + F.col("o.a")).alias("ci"),
-        (F.col("cj") + F.col("o.b")).alias("cj"), (F.col("ck") + F.col("o.c")).alias("ck"))
-    other = p.select(F.col(ID).alias("dst"), "type", "lat", "lon", "t", "ci", "cj", "ck")
-    near = probe.join(other, cell).where(
-        (F.abs(F.col("lat1") - F.col("lat")) <= F.lit(DEGREES))
-        & (F.abs(F.col("lon1") - F.col("lon")) <= F.lit(DEGREES))
-        & (F.abs(F.col("t1") - F.col("t")) <= F.lit(DAY_MICROS)))
-    out = star.where(F.col("src") != F.col("dst")).unionByName(near.select("src", "dst"))
-    for f in faces:
-        out = out.unionByName(f)
-    return out.unionByName(_edge_links(p, cells.select(*cell, "_root")))
-
-
-def _edge_links(p: DataFrame, roots: DataFrame) -> DataFrame:
-    """Links between cells that differ in exactly two dimensions, without point pairs.
-
-    For neighbour direction o with differing dimensions i and j, a point x of the lower cell and a
-    point y of the upper one are linked when o_i*(y_i - x_i) <= e_i and o_j*(y_j - x_j) <= e_j.
-    With u = (o_i*x_i, o_j*x_j) and v = (o_i*y_i - e_i, o_j*y_j - e_j) that is u >= v in both
-    coordinates. Sorting both cells' points by the first coordinate (descending, lower cell first
-    on ties) and keeping the running maximum of the lower cell's second coordinate answers, for
-    every upper point, whether some lower point dominates it: a sort per cell pair instead of all
-    pairs."""
-    cell = ["type", "ci", "cj", "ck"]
-    parts = []
-    for o in EDGES:
-        (i, j) = [k for k in range(3) if o[k] != 0]
-        (ci, ei), (cj, ej) = (DIMS[i][0], DIMS[i][2]), (DIMS[j][0], DIMS[j][2])
-        lower = p.select(*cell, F.lit(0).alias("side"), (F.lit(o[i]) * F.col(ci)).alias("x"),
-                         (F.lit(o[j]) * F.col(cj)).alias("y"))
-        upper = p.select("type", *[(F.col(DIMS[k][1]) - o[k]).alias(DIMS[k][1]) for k in range(3)],
-                         F.lit(1).alias("side"), (F.lit(o[i]) * F.col(ci) - F.lit(ei)).alias("x"),
-                         (F.lit(o[j]) * F.col(cj) - F.lit(ej)).alias("y"))
-        both = lower.unionByName(upper).withColumn("o", F.lit(f"{o[0]},{o[1]},{o[2]}"))
-        w = (Window.partitionBy(*cell, "o").orderBy(F.col("x").desc(), F.col("side"))
-             .rowsBetween(Window.unboundedPreceding, 0))
-        swept = both.withColumn("_best", F.max(F.when(F.col("side") == 0, F.col("y"))).over(w))
-        hit = (swept.where((F.col("side") == 1) & (F.col("_best") >= F.col("y")))
-               .select(*cell).distinct())
-        src = hit.join(roots, cell).select(F.col("_root").alias("src"), *cell)
-        up = roots.select("type", *[(F.col(DIMS[k][1]) - o[k]).alias(DIMS[k][1]) for k in range(3)],
-                          F.col("_root").alias("dst"))
-        parts.append(src.join(up, cell).select("src", "dst"))
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    """Edges (src, dst) whose components equal those of all links between requests."""
+    points = _points(silver)
+    extremes = [f(d).alias(f"{d}_{end}") for d in WIDTH for f, end in ((F.min, "lo"), (F.max, "hi"))]
+    cells = points.groupBy(*CELL).agg(F.min(ID).alias("root"), *extremes)
+    star = points.join(cells, CELL).select(F.col(ID).alias("src"), F.col("root").alias("dst")).where("src != dst")
+    pairs = _neighbours(cells)
+    differ = sum((F.abs(f"step.{d}") for d in WIDTH), F.lit(0))
+    # In a single dimension the extremes decide.
+    return star.unionByName(pairs.where(differ == 1).select("src", "dst")).unionByName(
+        _dominated(points, pairs.where(differ > 1)))
 
 
 def duplicate_request_clusters(silver: DataFrame) -> DataFrame:

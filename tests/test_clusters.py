@@ -1,13 +1,14 @@
 """Clusters checked against a brute-force union-find over all pairs of small inputs."""
 
 import datetime as dt
+import itertools
 from decimal import Decimal
 
 from sluice import schemas as S
 from sluice.jobs import reports as R
 from sluice.jobs.common import silver_requests
 from sluice.operators.components import connected_components
-from sluice.reports.clusters import duplicate_request_clusters
+from sluice.reports.clusters import duplicate_request_clusters, link_edges
 
 
 def _brute(points):
@@ -113,3 +114,39 @@ def test_dense_random_points_equal_brute_force(spark):
                                      "vl_latitude decimal(10,7), vl_longitude decimal(10,7), dt_created timestamp_ntz")
     got = {r.id_service_request: (r.cluster_id, r.cluster_size) for r in duplicate_request_clusters(df).collect()}
     assert got == _brute(rows)
+
+
+SCHEMA = ("id_service_request bigint, nm_complaint_type string, vl_latitude decimal(10,7), "
+          "vl_longitude decimal(10,7), dt_created timestamp_ntz")
+
+
+def test_pairs_exactly_at_the_thresholds_are_linked(spark):
+    # Made-up pairs, far from each other: at the threshold in one, two and three dimensions in either
+    # direction, and the same pairs one unit beyond it in one of them.
+    base, rows, linked = dt.datetime(2025, 5, 1, 7), [], set()
+    steps = [s for s in itertools.product((-1, 0, 1), repeat=3) if any(s)]
+    for n, (step, beyond) in enumerate(itertools.product(steps, (False, True))):
+        lat, lon = Decimal("40.0003217") + n * Decimal("0.01"), Decimal("-73.9004999")
+        more = [beyond and i == next(i for i, x in enumerate(step) if x) for i in range(3)]
+        rows.append((2 * n, "Noise", lat, lon, base))
+        rows.append((2 * n + 1, "Noise", lat + step[0] * (Decimal("0.001") + more[0] * Decimal("0.0000001")),
+                     lon + step[1] * (Decimal("0.001") + more[1] * Decimal("0.0000001")),
+                     base + step[2] * dt.timedelta(hours=24, microseconds=int(more[2]))))
+        if not beyond:
+            linked |= {2 * n, 2 * n + 1}
+    got = {r.id_service_request for r in duplicate_request_clusters(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert got == linked
+
+
+def test_dense_diagonal_cells_make_few_links(spark):
+    # Two made-up crowds in cells that differ in all three dimensions.
+    day, rows = dt.datetime(2025, 5, 1), []
+    for i in range(600):
+        near = Decimal(i % 300) / 10_000_000
+        rows.append((i, "Noise", Decimal("40.0009500") + near + (i >= 300) * Decimal("0.0003"),
+                     Decimal("73.0009500") + near + (i >= 300) * Decimal("0.0003"),
+                     day + dt.timedelta(hours=23 if i < 300 else 25, seconds=i)))
+    edges = link_edges(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert len(edges) < 2 * len(rows)
+    got = duplicate_request_clusters(spark.createDataFrame(rows, SCHEMA)).select("cluster_size").distinct().collect()
+    assert [r[0] for r in got] == [600]
