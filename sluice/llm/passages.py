@@ -86,27 +86,37 @@ def _batch(out: list[tuple]) -> pa.RecordBatch:
 
 
 def repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
-    """One row for each passage that other documents share, in every document that has it.
+    """The passages of ``least_words`` words and more that documents share, in every document that has them.
 
     Columns: ``doc_id``, ``start`` and ``end`` (characters), ``n_words``, ``first_doc_id`` (the
-    smallest id that has the passage's first chunk) and ``is_first`` (true in the document that
-    may keep the passage). Documents are told apart by ``doc_id``; rows without an id take no part,
-    and rows that share an id are one document, so a text repeated under the same id is no repeat.
-    Documents without repeated passages have no rows.
+    document that keeps this text: the smallest id that has it within such a passage) and ``is_first``
+    (true in that document). A passage has a row for each stretch that one document keeps, so that
+    without the rows that are not first every text stays once. Documents are told apart by ``doc_id``;
+    rows without an id take no part, and rows that share an id are one document, so a text repeated
+    under the same id is no repeat. Documents without repeated passages have no rows.
     """
     prepare(docs)
     chunks = docs.where("doc_id is not null and text is not null").select(
         F.col("doc_id").cast("long"), "text").mapInArrow(
         _chunks, "doc long, digest long, start int, end int, words int")
-    shared = chunks.groupBy("digest").agg(F.min("doc").alias("first_doc"), F.max("doc").alias("last_doc")).where(
-        "first_doc < last_doc").select("digest", "first_doc")
-    found = chunks.join(shared, "digest").groupBy("doc", "start", "end").agg(
-        F.max("words").alias("words"), F.min("first_doc").alias("first_doc"))
+    found = chunks.join(_shared(chunks), "digest").groupBy("doc", "start", "end").agg(
+        F.max("words").alias("words"), F.min("digest").alias("digest"))
     by = Window.partitionBy("doc").orderBy("start", "end")
-    runs = found.withColumn("new", (F.coalesce(F.lag("end").over(by), F.lit(-1)) != F.col("start")).cast("int")) \
-        .withColumn("run", F.sum("new").over(by))
-    return runs.groupBy("doc", "run").agg(
+    apart = F.coalesce(F.lag("end").over(by), F.lit(-1)) != F.col("start")
+    long = found.withColumn("new", apart.cast("int")).withColumn("run", F.sum("new").over(by)).withColumn(
+        "run_words", F.sum("words").over(Window.partitionBy("doc", "run"))).where(F.col("run_words") >= least_words).select(
+        "doc", "start", "end", "words", "digest")
+    # A short chunk can occur anywhere by chance: only documents with a long passage around it can keep it.
+    kept = long.join(_shared(long), "digest")
+    other = apart | (F.lag("first_doc").over(by) != F.col("first_doc"))
+    return kept.withColumn("new", other.cast("int")).withColumn("part", F.sum("new").over(by)).groupBy("doc", "part").agg(
         F.min("start").alias("start"), F.max("end").alias("end"), F.sum("words").alias("n_words"),
-        F.min_by("first_doc", "start").alias("first_doc_id")).where(F.col("n_words") >= least_words).select(
+        F.first("first_doc").alias("first_doc_id")).select(
         F.col("doc").alias("doc_id"), "start", "end", "n_words", "first_doc_id",
         (F.col("first_doc_id") == F.col("doc")).alias("is_first"))
+
+
+def _shared(chunks: DataFrame) -> DataFrame:
+    """The digests that two documents or more have, with the smallest id of these."""
+    return chunks.groupBy("digest").agg(F.min("doc").alias("first_doc"), F.max("doc").alias("last_doc")).where(
+        "first_doc < last_doc").select("digest", "first_doc")

@@ -175,6 +175,22 @@ def test_repeated_passages_show_and_clean_documents_do_not(spark):
         assert at - 40 < r.start and r.end < at + len(shared) + 40 and r.first_doc_id <= r.doc_id
 
 
+def test_every_repeated_passage_stays_once(spark):
+    one, two, three = prose(301, 80), prose(302, 80), prose(303, 80)
+    own = lambda i: prose(400 + i, 50)
+    chunk = one.encode()[:passages.cuts(np.frombuffer(one.encode(), np.uint8))[3]].decode()
+    rows = [(1, f"{own(1)} {chunk} {own(2)}"), (10, f"{own(3)} {one} {own(4)}"), (11, f"{own(5)} {one} {own(6)}"),
+            (2, f"{own(7)} {two} {own(8)}"), (3, f"{own(9)} {two} {three} {own(10)}"), (4, f"{own(11)} {three} {own(12)}")]
+    got = passages.repeated_passages(documents(spark, [(i, t, "en", "a") for i, t in rows])).collect()
+    left = dict(rows)
+    for r in sorted(got, key=lambda r: -r.start):
+        if not r.is_first:
+            left[r.doc_id] = left[r.doc_id][:r.start] + left[r.doc_id][r.end:]
+    for passage, keeper, others in ((one, 10, [11]), (two, 2, [3]), (three, 3, [4])):
+        middle = " ".join(passage.split()[20:60])
+        assert middle in left[keeper] and not any(middle in left[i] for i in others)
+
+
 def test_top_k_equals_brute_force(spark):
     r = np.random.default_rng(1)
     rows = [(i, [float(x) for x in r.normal(0, 0.3, 6)]) for i in range(150)]
