@@ -26,12 +26,21 @@ class Rule:
     least: int = 1
 
 
+#: A line break or a space as texts have it inside of a key, also escaped or quoted.
+_GAP = r"""(?:[\s>"',]|\\[nr])"""
+#: A private key up to its END line. Without one it goes on over encryption headers, lines of nothing
+#: but base64, and long base64 words where line breaks have become spaces.
+_PRIVATE_KEY = (
+    r"-----BEGIN [A-Z ]*PRIVATE KEY-----(?:[^-]*+(?:-(?!----)[^-]*+)*+-{5,}END [A-Z ]*PRIVATE KEY-----|"
+    rf"(?:{_GAP}++(?:Proc-Type|DEK-Info):\x20*[^\s\\]+)*+"
+    rf"(?:{_GAP}++[A-Za-z0-9+/]{{40,}}+=*+|(?:\x20*(?:\r?\n|(?:\\r)?\\n))++[\x20>\"']*+[A-Za-z0-9+/]++=*+(?=[\x20\"',]*(?:[\r\n\\]|\Z)))*+)")
+
 #: The kinds in the order in which spans that start together are listed.
 RULES = (
     Rule("assign", r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
     Rule("access", r"AKIA[A-Z0-9]{16,}"),
     Rule("hex", r"[0-9a-f]{24,}"),
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    Rule("private_key", _PRIVATE_KEY),
     Rule("web_token", r"eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}"),
     Rule("code_host", r"gh[oprsu]_[A-Za-z0-9]{36,}"),
     Rule("chat", r"xox[abprs]-[A-Za-z0-9-]{10,}"),

@@ -115,6 +115,20 @@ def test_secrets_equal_plain_search(spark):
     assert clean[1] == "é😀 [assign] and [access], [hex]" and clean[3] is None and clean[6] == "plain words"
 
 
+def test_private_keys_go_with_their_body(spark):
+    # Made-up keys for this test.
+    r = random.Random(4)
+    body = ["".join(r.choices("ABCxyz019+/", k=64)) for _ in range(400)] + ["Qm9keQ=="]
+    begin, end = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+    headers = "Proc-Type: 4,ENCRYPTED\nDEK-Info: DES-EDE3-CBC,0A1B2C\n\n"
+    keys = {1: "\n".join([begin, *body, end]), 2: "\n".join([begin, headers, *body, end]), 3: " ".join([begin, *body, end]),
+            4: "\\n".join([begin, *body, end]), 5: "\r\n".join([begin, *body]), 6: begin + "\n" + headers + "\n".join(body),
+            7: " ".join([begin, *body[:-1]]), 8: begin}
+    rows = [(i, f"before {k}\nand text after", "en", "a") for i, k in keys.items()]
+    clean = secret_scan.redact(secret_scan.find(documents(spark, rows))).collect()
+    assert {r.doc_id: r.text for r in clean} == {i: "before [private_key]\nand text after" for i in keys}
+
+
 def test_trigram_queries():
     q = secret_scan.trigram_query
     assert q("AKIA[A-Z]+") == [frozenset({"aki", "kia"})]
