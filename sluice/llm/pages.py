@@ -1,16 +1,18 @@
 """The main text of web pages, by the distribution of text over lines.
 
-The markup is stripped so that every block of the page is a line; what names itself as menu,
-header, footer, advert, form or comment leaves empty lines behind. Text lengths (link text does not
-count) are summed over a window that slides over the lines. Where the sum surges from nothing a run
-of text begins, and where it dives to nothing again the run ends. The longest run is the article, and
-runs that lie in the same article element, or come close to it in length, belong to it.
+The markup is stripped, and the page's own lines and its blocks become lines of text; what names
+itself as menu, header, footer, advert, form or comment leaves empty lines behind. Text lengths (link
+text does not count) are summed over a window that slides over the lines. Where the sum surges over a
+threshold a run of text begins, and where it dives below it the run ends. The run with most text
+is the article's core. An article or main element around it bounds the article; without one, the article
+reaches from the first to the last text in the same place of the page as the core's, however short.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from dataclasses import dataclass
 
 import pandas as pd
@@ -19,8 +21,8 @@ from pyspark.sql import functions as F
 
 from .workers import prepare
 
-#: Lines of the sliding window, and the share of the longest run from which another one counts.
-WINDOW, CLOSE = 3, 0.4
+#: Lines of the sliding window, and the characters in it that make a run (half of the page's fullest window, if that is less).
+WINDOW, DENSE = 3, 80
 
 _TAG = re.compile(r"""<(/?)([a-zA-Z][^\s/>]*)((?:[^<>"']|"[^"]*"|'[^']*')*)>|<[!?/][^>]*>|<(/?)([a-zA-Z][^\s/>]*)([^>]*)>""")
 _COMMENT = re.compile(r"<!--.*?(?:-->|\Z)", re.S)
@@ -31,9 +33,13 @@ _BLOCKS = frozenset(
     "address article aside blockquote body br caption center dd details dialog div dl dt fieldset figcaption figure footer "
     "form h1 h2 h3 h4 h5 h6 header hr html legend li main menu nav ol option p pre section summary table tbody td tfoot th "
     "thead title tr ul".split())
+#: Blocks that hold one paragraph or line: what lies in them has the place of the block around them.
+_LEAVES = frozenset("br caption dd dt figcaption h1 h2 h3 h4 h5 h6 hr legend li option p pre summary td th title tr".split())
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _ASIDE = frozenset("aside dialog footer form menu nav".split())
 _NAMED = re.compile(r"""\b(?:class|id|role|aria-label)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
+_CLASS = re.compile(r"""\bclass\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 _ASIDE_NAMES = re.compile(
     r"(?<![a-z])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?|disqus|foot(?:er)?|gdpr|"
     r"masthead|menu|nav(?:bar|igation)?|newsletter|notices?|popup|promo\w*|related|repl(?:y|ies)|search|share|sharing|"
@@ -46,28 +52,42 @@ class Line:
     text: str
     weight: int
     article: int  # number of the article or main element around it, 0 outside of any
+    place: int = 0  # number of the block around it; blocks side by side with the same name and class are one place
+    heading: bool = False
+
+    @property
+    def linked(self) -> bool:
+        return 2 * self.weight < len(self.text)
 
 
 def lines(page: str) -> list[Line]:
-    """The blocks of a page as lines; parts beside the article become ``WINDOW`` empty lines."""
+    """The lines and blocks of a page; parts beside the article become ``WINDOW`` empty lines."""
     page = _UNSEEN.sub("\n", _COMMENT.sub("", page))
     out: list[Line] = []
     text, linked, link, article, articles = [], 0, 0, [0], 0
     skip, depth, at = "", 0, 0  # the element being left out, and how many of its name are open
+    around, places = [("", 0)], {}  # names and places of the open blocks; numbers of the places
+    heading = False
 
     def end_line() -> None:
         nonlocal linked
         joined = " ".join(html.unescape("".join(text)).split())
         if joined:
-            out.append(Line(joined, max(len(joined) - linked, 0), article[-1]))
+            out.append(Line(joined, max(len(joined) - linked, 0), article[-1], around[-1][1], heading))
         text.clear()
         linked = 0
 
     def add(part: str) -> None:
         nonlocal linked
-        if part and not skip:
-            text.append(part)
-            linked += len(part.strip()) if link else 0
+        if not part or skip:
+            return
+        for i, piece in enumerate(part.split("\n")):
+            if i:
+                end_line()
+                if not piece.strip():
+                    out.append(Line("", 0, 0))
+            text.append(piece)
+            linked += len(piece.strip()) if link else 0
 
     for m in _TAG.finditer(page):
         add(page[at:m.start()])
@@ -81,6 +101,10 @@ def lines(page: str) -> list[Line]:
             continue
         if name in _BLOCKS:
             end_line()
+            heading = heading if name == "br" else not closing and name in _HEADINGS
+            if closing and any(name == x for x, _ in around):
+                while around.pop()[0] != name:
+                    pass
         if name == "a":
             link = 0 if closing else 1
         elif name in ("article", "main"):
@@ -98,33 +122,55 @@ def lines(page: str) -> list[Line]:
             end_line()
             out += [Line("", 0, 0)] * WINDOW
             skip, depth = name, 1
+        elif name in _BLOCKS and name not in _LEAVES:
+            look = around[-1][1], name, "".join(_CLASS.findall(attributes)).strip("\"'")
+            around.append((name, places.setdefault(look, len(places) + 1)))
     add(page[at:])
     end_line()
     return out
 
 
+def _runs(found: list[Line]) -> list[range]:
+    """Where the text in the window surges over the threshold, up to where it dives below it."""
+    weights = [0] * (WINDOW // 2) + [x.weight for x in found] + [0] * (WINDOW // 2)
+    sums = [sum(weights[i:i + WINDOW]) for i in range(len(found))]
+    least = max(min(DENSE, max(sums, default=0) / 2), 1)
+    runs, start = [], None
+    for i, n in enumerate([*sums, 0]):
+        if n >= least and start is None:
+            start = i
+        elif n < least and start is not None:
+            runs.append(range(start, i))
+            start = None
+    return runs
+
+
+def _article(found: list[Line], runs: list[range], core: range) -> list[Line]:
+    """The article's lines on a page that does not mark it."""
+    mass: Counter[int] = Counter()
+    for i in core:
+        mass[found[i].place] += found[i].weight
+    home = max(mass, key=mass.__getitem__)
+    own = {i for i, x in enumerate(found) if x.text and x.place == home and not x.linked}
+    for run in runs:  # another part of the article has several paragraphs, a notice has one
+        paragraphs = [i for i in run if found[i].weight >= DENSE / 2]
+        own.update(paragraphs if len(paragraphs) > 1 else ())
+    own = own or set(core)
+    first, last = min(own), max(own)
+    before = [i for i in range(first) if found[i].text][-2:]  # a title may lie in a block of its own, over a line such as the date
+    first = min([i for i in before if found[i].heading and not found[i].linked], default=first)
+    return [x for x in found[first:last + 1] if x.place == home or not x.linked]
+
+
 def main_text(page: str | None) -> str:
-    """The article's blocks in page order, joined by spaces."""
+    """The article's lines in page order, joined by spaces."""
     found = lines(page or "")
-    runs: list[list[Line]] = []
-    calm = True  # no text in the window that ends before this line
-    for i, line in enumerate(found):
-        window = sum(len(x.text) for x in found[max(0, i - WINDOW + 1):i + 1])
-        if window and calm:
-            runs.append([])
-        calm = not window
-        if line.text:
-            runs[-1].append(line)
-    if not runs:
-        return ""
-    mass = [sum(x.weight for x in run) for run in runs]
-    longest = runs[max(range(len(runs)), key=mass.__getitem__)]
-    inside = {x.article for x in longest} - {0}
-    if inside:
-        kept = [x for run in runs for x in run if x.article in inside]
-    else:
-        kept = [x for run, n in zip(runs, mass) if n >= CLOSE * max(mass) for x in run]
-    return " ".join(x.text for x in kept)
+    runs = _runs(found)
+    if runs:
+        core = max(runs, key=lambda run: sum(found[i].weight for i in run))
+        inside = {found[i].article for i in core if found[i].weight} - {0}
+        found = [x for x in found if x.article in inside] if inside else _article(found, runs, core)
+    return " ".join(x.text for x in found if x.text)
 
 
 def extract(pages: DataFrame, page: str | Column = "html", out: str = "text") -> DataFrame:

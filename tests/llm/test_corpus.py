@@ -230,6 +230,16 @@ def test_main_text():
     assert pages.main_text("just text < 3") == "just text < 3"
 
 
+def test_main_text_leaves_out_menus_and_notices_by_their_text():
+    one, two, three = prose(1, 80), prose(2, 60), prose(3, 70)
+    links = "".join(f'<li><a href="/{i}">{prose(i, 4)}</a></li>' for i in range(9))
+    page = f"""<body><div class="top"><ul>{links}</ul></div><div class="msg"><p>We keep settings on your device.</p></div><div class="hd">
+    <h1>Title</h1></div><div class="text"><p>{one}</p><p>See <a href="/x">this</a>.</p><ul>{links}</ul><blockquote>{two}</blockquote>
+    <p>{three}</p></div><div class="more"><ul>{links}</ul></div><div class="end"><p>All rights reserved.</p></div></body>"""
+    for x in (page, page.replace("><", ">\n<"), " ".join(page.split())):
+        assert pages.main_text(x) == f"Title {one} See this. {two} {three}"
+
+
 def test_toxicity_learns_stems(spark):
     # Made-up insults for this test.
     rows = [(i, prose(i, 80) + (f" blurgh{'ab'[i % 2]} {prose(i + 500, 30)} snarfle" if i % 4 == 0 else ""), int(i % 4 == 0))
