@@ -230,6 +230,16 @@ def test_main_text():
     assert pages.main_text("just text < 3") == "just text < 3"
 
 
+def test_main_text_goes_on_after_an_advert():
+    one, two = prose(1, 80), prose(2, 60)
+    for p in ("p", "div class=para"):
+        tag = p.split()[0]
+        page = f"""<body><div class="text"><h1>Title</h1><{p}>{one}</{tag}><{p}>{two}</{tag}><div class="ad">Buy now</div>
+        <{p}>A short end.</{tag}><form>Mail</form><{p}>The last word.</{tag}></div><footer>Foot</footer></body>"""
+        for x in (page, page.replace("><", ">\n\n<")):
+            assert pages.main_text(x) == f"Title {one} {two} A short end. The last word."
+
+
 def test_main_text_leaves_out_menus_and_notices_by_their_text():
     one, two, three = prose(1, 80), prose(2, 60), prose(3, 70)
     links = "".join(f'<li><a href="/{i}">{prose(i, 4)}</a></li>' for i in range(9))
