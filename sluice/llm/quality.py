@@ -1,8 +1,9 @@
 """Quality rules whose limits follow the data of each language and source.
 
 Fixed limits that suit one source cut into another. Here every language and source gets its own
-limits from mergeable quantile sketches (KLL) of its documents' measures. A limit lies far outside
-the middle half of the values, so that even a source without any bad document loses none. The
+limits from mergeable quantile sketches (KLL) of its documents' measures, each text counted once. A
+limit lies far above the median, measured by the spread below it: even a source without any bad document
+loses none, and where a third of the texts are bad, these hardly move their own limit. The
 sketches of a language are merged into one, and a small group leans on its language's limits by
 weight, without a switch at some size.
 """
@@ -16,10 +17,10 @@ from .words import SPACE, words
 
 SYMBOLS = r"[#*$%&|<>]"
 LEAST_WORDS, MOST_REPEATED = 50, 0.5  # fixed rules: fewer words, or a larger share of repeated ones
-#: Measures held against a limit, with the least distance between the middle half and the limit.
+#: Measures held against a limit, with the least distance between the median and the limit.
 MEASURES = {"symbol_share": 0.1, "repeat_share": 0.2, "dup_line_share": 0.3, "mean_word_chars": 2.0}
-#: A limit is so many interquartile ranges above the third quartile.
-RANGES = 4.0
+#: A limit is so many times as far above the median as the lowest tenth ends below it.
+SPREADS = 6.0
 #: Documents of the language that count along with those of its source.
 BORROWED = 50
 
@@ -57,15 +58,16 @@ def with_counts(docs: DataFrame, text: str = "text") -> DataFrame:
 
 
 def limits(counted: DataFrame) -> DataFrame:
-    """``lang``, ``source`` and one limit for each measure, from the documents that pass the fixed rules."""
-    good = counted.where(~F.col("base_failed"))
+    """``lang``, ``source`` and one limit for each measure, from the distinct texts that pass the fixed rules."""
+    good = counted.where(~F.col("base_failed")).groupBy("lang", "source", "_text_key").agg(
+        *[F.first(m).alias(m) for m in MEASURES])
     group = good.groupBy("lang", "source").agg(
         F.count(F.lit(1)).alias("n"), *[F.kll_sketch_agg_double(m).alias(m) for m in MEASURES])
     language = group.groupBy("lang").agg(*[F.kll_merge_agg_double(m).alias(m) for m in MEASURES])
 
     def limit(sketch: Column, slack: float) -> Column:
         q = lambda rank: F.kll_sketch_get_quantile_double(sketch, F.lit(rank))
-        return q(0.75) + F.greatest(F.lit(RANGES) * (q(0.75) - q(0.25)), F.lit(slack))
+        return q(0.5) + F.greatest(F.lit(SPREADS) * (q(0.5) - q(0.1)), F.lit(slack))
 
     own = group.select("lang", "source", "n", *[limit(F.col(m), s).alias(m) for m, s in MEASURES.items()])
     wide = language.select(F.col("lang").alias("_lang"), *[limit(F.col(m), s).alias(f"_{m}") for m, s in MEASURES.items()])
@@ -79,7 +81,8 @@ def judge(docs: DataFrame) -> DataFrame:
     repeated ones) and ``kept`` (it passed, and no measure is beyond the limit of its language and
     source; documents without either form groups of their own)."""
     share = lambda a, b: F.coalesce(F.col(a) / F.when(F.col(b) > 0, F.col(b)), F.lit(0.0))
-    counted = with_counts(docs.select([c for c in docs.columns if c == "text" or c not in COUNTS])).drop("text").withColumn(
+    keyed = docs.select(*[c for c in docs.columns if c == "text" or c not in COUNTS], F.xxhash64("text").alias("_text_key"))
+    counted = with_counts(keyed).drop("text").withColumn(
         "base_failed", (F.col("n_words") < LEAST_WORDS) | (F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words")))
     counted = counted.withColumns({
         "symbol_share": share("n_symbols", "word_chars"), "repeat_share": share("n_repeat_words", "n_words"),
@@ -90,7 +93,8 @@ def judge(docs: DataFrame) -> DataFrame:
         within &= F.col(m) <= F.coalesce(F.col(f"_{m}"), F.lit(float("inf")))
     joined = counted.join(limits(counted), F.col("lang").eqNullSafe(F.col("_lang")) & F.col("source").eqNullSafe(
         F.col("_source")), "left")
-    return joined.withColumn("kept", ~F.col("base_failed") & within).drop("_lang", "_source", *[f"_{m}" for m in MEASURES])
+    return joined.withColumn("kept", ~F.col("base_failed") & within).drop(
+        "_lang", "_source", "_text_key", *[f"_{m}" for m in MEASURES])
 
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", *MEASURES)

@@ -177,6 +177,16 @@ def test_quality_counts_equal_brute_force(spark, odd_rows):
     assert all(r.kept for r in got if r.doc_id in (1, 2))
 
 
+def test_a_third_of_bad_texts_does_not_raise_their_limit(spark):
+    # Text with symbols strewn in, made up for this test.
+    bad = lambda seed: prose(seed, 90).replace(" ", " #$%* ")
+    rows = [(i, prose(i, 90), "en", "ab"[i % 2]) for i in range(140)]
+    rows += [(1000 + i, bad(i), "en", "a") for i in range(30)] + [(2000 + i, bad(99), "en", "b") for i in range(90)]
+    got = quality.judge(documents(spark, rows)).collect()
+    assert len(got) == len(rows) and not any(r.base_failed for r in got if r.doc_id < 2000)
+    assert {r.doc_id for r in got if r.kept} == set(range(140))
+
+
 def test_repeated_passages_show_and_clean_documents_do_not(spark):
     shared = prose(99, 55)
     rows = [(i, f"{prose(i, 40 + i)} {shared} {prose(50 + i, 60)}", "en", "a") for i in range(8)]
