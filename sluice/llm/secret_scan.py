@@ -44,7 +44,7 @@ RULES = (
     Rule("web_token", r"eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}"),
     Rule("code_host", r"gh[oprsu]_[A-Za-z0-9]{36,}"),
     Rule("chat", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
-    Rule("login_url", r"[A-Za-z][A-Za-z0-9+.-]{1,20}://[^\s/:@]{1,100}:[^\s/:@]{1,100}@"),
+    Rule("login_url", r"[A-Za-z][A-Za-z0-9+.-]{1,20}://[^\s/:@]++:[^\s/:@]++@"),
 )
 BASE = ("assign", "access", "hex")
 

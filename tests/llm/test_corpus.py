@@ -129,6 +129,13 @@ def test_private_keys_go_with_their_body(spark):
     assert {r.doc_id: r.text for r in clean} == {i: "before [private_key]\nand text after" for i in keys}
 
 
+def test_long_tokens_in_urls_are_found():
+    # Made-up token for this test.
+    rule = next(r for r in secret_scan.RULES if r.kind == "login_url")
+    url = f"https://{'u' * 150}:{'t0k3n' * 300}@"
+    assert re.search(rule.pattern, f"clone {url}example.org/x")[0] == url
+
+
 def test_trigram_queries():
     q = secret_scan.trigram_query
     assert q("AKIA[A-Z]+") == [frozenset({"aki", "kia"})]
