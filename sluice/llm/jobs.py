@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import bpe, language, mixing, pages, passages, quality, secret_scan, simhash, toxicity, vectors
+from . import bpe, centroids, language, mixing, pages, passages, quality, secret_scan, simhash, toxicity, vectors
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -107,3 +108,19 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return quality.judge(_table(spark, folder, "documents").select("doc_id", "text", "lang", "source")).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
         *quality.MEASURES)
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """The k-means cluster of every vector, with the summed distances of its cluster and of all."""
+    vectors = _table(spark, folder, "embeddings").select("vec_id", "embedding")
+    centres = centroids.fit(vectors, dims=64, k=40, rounds=5, seed=2)
+    found = centroids.assign(vectors, centres).select("vec_id", "nearest.cluster", "nearest.distance").checkpoint()
+    inertia = [0] * len(centres)
+    for r in found.groupBy("cluster").agg(F.sum(F.col("distance").cast("decimal(38,0)")).alias("sum")).collect():
+        inertia[r["cluster"]] = int(r["sum"])  # one row for each of the 40 clusters
+    bounded = lambda n: F.lit(min(n, centroids.FARTHEST)).cast("long")
+    digests = [hashlib.sha256(",".join(map(str, c)).encode()).hexdigest() for c in centres]
+    of_cluster = lambda values: F.get(F.array(*values), F.col("cluster"))
+    return found.select(
+        "vec_id", "cluster", "distance", of_cluster(map(bounded, inertia)).cast("long").alias("cluster_inertia"),
+        bounded(sum(inertia)).alias("inertia"), of_cluster(map(F.lit, digests)).cast("string").alias("centroid_sha256"))
