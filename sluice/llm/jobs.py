@@ -8,7 +8,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import bpe, centroids, language, mixing, pages, passages, quality, secret_scan, simhash, toxicity, vectors
+from . import bpe, centroids, language, mixing, pages, passages, quality, secret_scan, simhash, toxicity, url_rules, vectors
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -124,3 +124,11 @@ def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
     return found.select(
         "vec_id", "cluster", "distance", of_cluster(map(bounded, inertia)).cast("long").alias("cluster_inertia"),
         bounded(sum(inertia)).alias("inertia"), of_cluster(map(F.lit, digests)).cast("string").alias("centroid_sha256"))
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether every page's URL is allowed or blocked, and by which rule."""
+    rules = spark.createDataFrame(
+        [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow")],
+        "host string, path string, verdict string")
+    return url_rules.judge(_table(spark, folder, "pages").select("page_id", "url"), rules).select("page_id", "url_rule.*")
