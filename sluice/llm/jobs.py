@@ -8,7 +8,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import bpe, centroids, language, mixing, pages, passages, quality, secret_scan, simhash, toxicity, url_rules, vectors
+from . import bpe, centroids, filter_audit, language, mixing, pages, passages, quality, secret_scan, simhash, toxicity, url_rules, vectors
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -132,3 +132,8 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
         [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow")],
         "host string, path string, verdict string")
     return url_rules.judge(_table(spark, folder, "pages").select("page_id", "url"), rules).select("page_id", "url_rule.*")
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five filters remove from every source, in each of their 120 orders."""
+    return filter_audit.audit(filter_audit.judged(_table(spark, folder, "documents"), _table(spark, folder, "labels")))
