@@ -60,7 +60,7 @@ def gold_build_day(spark: SparkSession, folder: str, day=DEFAULT_DAY) -> DataFra
 def gold_all_days(spark: SparkSession, folder: str) -> DataFrame:
     """Materialises gold for every day of silver_requests as a new table stored by day."""
     lake = Lake(spark, tables.new_workspace(spark, "gold_all_days"))
-    tables.write_table(build_gold_all(silver_requests(spark, folder)), lake.gold_path, "dt_reference")
+    lake.seed_gold(build_gold_all(silver_requests(spark, folder)))
     return lake.gold()
 
 
@@ -93,7 +93,7 @@ def gold_refresh_touched_days(spark: SparkSession, folder: str, day=DEFAULT_DAY,
     lake = Lake(spark, tables.new_workspace(spark, "gold_refresh_touched_days"))
     silver0 = silver_requests(spark, folder)
     lake.seed_silver(silver0)
-    tables.write_table(build_gold_all(lake.silver()), lake.gold_path, "dt_reference")
+    lake.seed_gold(build_gold_all(lake.silver()))
     batch = build_silver_day(bronze_requests(spark, folder), day, run_time)
     touched = [d for d in upsert_silver(lake, batch).touched_days if d is not None]
     replace_gold_days(lake, lake.silver(days=touched), touched)
@@ -140,7 +140,7 @@ def gold_silver_consistency(spark: SparkSession, folder: str, day=DEFAULT_DAY,
     their days disagree; otherwise the result is empty."""
     lake = Lake(spark, tables.new_workspace(spark, "gold_silver_consistency"))
     lake.seed_silver(silver_requests(spark, folder))
-    tables.write_table(build_gold_all(lake.silver()), lake.gold_path, "dt_reference")
+    lake.seed_gold(build_gold_all(lake.silver()))
     batch = build_silver_day(bronze_requests(spark, folder), day, run_time)
     touched = [d for d in upsert_silver(lake, batch).touched_days if d is not None]
     replace_gold_days(lake, lake.silver(days=touched), touched)

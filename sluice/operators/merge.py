@@ -12,7 +12,7 @@ from sluice import schemas as S
 from sluice.functions.timeutil import as_date, as_instant
 from sluice.operators import checks
 from sluice.operators.gold import build_gold_days
-from sluice.plans.lake import CREATED_DAY, Lake, with_created_day
+from sluice.plans.lake import CREATED_DAY, Lake
 from sluice.sinks import commits, tables
 
 
@@ -77,7 +77,6 @@ def upsert_silver(lake: Lake, batch: DataFrame, key: str = S.SILVER_KEY, known_d
     recorded, and the NULL-id rows of the day's earlier runs are replaced too.
     """
     spark = lake.spark
-    lake.finish_pending()
     staging = f"{lake.root}/_staging/batch-{uuid.uuid4().hex[:12]}"
     batch.select(*S.SILVER_COLUMNS).write.parquet(staging)
     staged = spark.read.schema(S.SILVER_SCHEMA).parquet(staging)
@@ -92,8 +91,7 @@ def upsert_silver(lake: Lake, batch: DataFrame, key: str = S.SILVER_KEY, known_d
     if touched:
         current = without_earlier_runs(lake.silver(days=touched), earlier)
         note = {"merged": {d.isoformat(): as_instant(t).isoformat() for d, t in run.items()}} if run else None
-        commits.replace_days(spark, lake.commit_log, with_created_day(merge_rows(current, staged, key), "dt_created"),
-                             lake.silver_path, CREATED_DAY, touched, note)
+        commits.commit(spark, lake.commit_log, [lake.write_silver(merge_rows(current, staged, key), touched)], note)
     tables.remove_own(spark, staging)
     return MergeResult(touched)
 
@@ -108,15 +106,11 @@ def merged_runs(lake: Lake) -> dict:
 
 
 def finished_days(lake: Lake) -> set:
-    """Days whose silver merge and gold replacement have both been committed."""
+    """Days whose run has ended: silver merged, gold replaced and, in a daily run, the checks passed."""
     return {as_date(d) for note in commits.notes(lake.spark, lake.commit_log) for d in note.get("finished", [])}
 
 
-def replace_gold_days(lake: Lake, silver: DataFrame, days, finished: bool = False) -> None:
-    """Replaces whole gold days with fresh aggregates; a day without rows ends empty. ``finished``
-    records the days as done, so that a backfill skips them."""
-    lake.finish_pending()
+def replace_gold_days(lake: Lake, silver: DataFrame, days) -> None:
+    """Replaces whole gold days with fresh aggregates; a day without rows ends empty."""
     days = sorted(set(days))
-    note = {"finished": [as_date(d).isoformat() for d in days]} if finished else None
-    commits.replace_days(lake.spark, lake.commit_log, build_gold_days(silver, days), lake.gold_path,
-                         "dt_reference", days, note)
+    commits.commit(lake.spark, lake.commit_log, [lake.write_gold(build_gold_days(silver, days), days)])

@@ -7,7 +7,7 @@
 | quarantine | load_day              | append only                        |
 | silver     | created_day           | merge, touched days replaced       |
 | gold       | dt_reference          | whole days replaced                |
-| commits    | (small files)         | one record per committed run       |
+| commits    | (small files)         | one state of all tables per commit |
 
 Partitioning every table by a day lets each daily step read and rewrite only its days.
 """
@@ -57,34 +57,27 @@ class Lake:
         return self._bronze_version()[0]
 
     def _bronze_version(self) -> tuple[str, int]:
-        """The folder bronze lives in, and the last streamed batch already contained in it (-1: none).
+        """The folder bronze lives in, and the last streamed batch already contained in it (-1: none)."""
+        folder, streamed = commits.value(self.spark, self.commit_log, "bronze") or (f"{self.root}/bronze", -1)
+        return folder, streamed
 
-        The newest pointer file under ``_pointers/bronze/`` names both; without one it is
-        ``<root>/bronze``. Pointers are only ever added (with one rename), so a reader sees either
-        the old or the new folder, never a half-written one."""
-        versions = self._pointers()
-        if not versions:
-            return f"{self.root}/bronze", -1
-        pointer = self.spark.read.text(f"{self.root}/_pointers/bronze/{max(versions)}").first()[0]
-        folder, streamed = pointer.rsplit(" ", 1)
-        return folder, int(streamed)
-
-    def _pointers(self) -> list[int]:
-        return [int(n) for n in tables.list_names(self.spark, f"{self.root}/_pointers/bronze") if n.isdigit()]
-
-    def rewrite_bronze(self, change: Callable[[DataFrame], DataFrame]) -> None:
-        """Writes ``change`` of all bronze rows to a new folder, then points the table at it in one step.
+    def write_bronze(self, change: Callable[[DataFrame], DataFrame]) -> dict:
+        """Writes ``change`` of all bronze rows to a new folder. Returns the value that makes a commit switch
+        the table to it.
 
         The base and the batches streamed so far are folded into the new folder and no longer read;
         batches that arrive meanwhile are still added to it."""
         epochs = [int(n.split("=")[1]) for n in tables.list_names(self.spark, self.stream_bronze_path)
                   if n.startswith("epoch=")]
         through = max(epochs, default=-1)
-        version = max(self._pointers(), default=0) + 1
-        target = f"{self.root}/bronze-v{version}-{uuid.uuid4().hex[:8]}"
+        target = f"{self.root}/bronze-{uuid.uuid4().hex[:12]}"
         rows = change(self._bronze_rows(None, through)).select(*S.BRONZE_COLUMNS)
         tables.write_table(with_created_day(rows, "created_date"), target, CREATED_DAY)
-        tables.write_text(self.spark, f"{self.root}/_pointers/bronze/{version}", f"{target} {through}")
+        return {"bronze": [target, through]}
+
+    def rewrite_bronze(self, change: Callable[[DataFrame], DataFrame]) -> None:
+        """Replaces bronze with ``change`` of all its rows, in one step."""
+        commits.commit(self.spark, self.commit_log, values=self.write_bronze(change))
 
     @property
     def quarantine_path(self) -> str:
@@ -124,18 +117,17 @@ class Lake:
 
     @property
     def commit_log(self) -> str:
-        """Where replacements of days are staged and recorded."""
+        """Where the state of the silver, gold and raw tables is recorded."""
         return f"{self.root}/commits"
 
-    def finish_pending(self) -> None:
-        """Completes a replacement of days that a stop interrupted."""
-        commits.finish_pending(self.spark, self.commit_log)
+    def _read(self, path: str, schema: T.StructType, part_col: str, days=None) -> DataFrame:
+        return commits.read_days(self.spark, self.commit_log, path, schema, part_col, days)
 
     # Readers ---------------------------------------------------------------------------
-    def raw(self) -> DataFrame:
+    def raw(self, days=None) -> DataFrame:
+        """Landed records; with ``days``, only those load days."""
         data = T.StructType([f for f in S.LANDED_SCHEMA.fields if f.name != "load_day"])
-        df = tables.read_table(self.spark, self.raw_path, data, "load_day")
-        return df.select(*S.LANDED_SCHEMA.fieldNames())
+        return self._read(self.raw_path, data, "load_day", days).select(*S.LANDED_SCHEMA.fieldNames())
 
     def bronze(self, days=None) -> DataFrame:
         """Bronze rows; with ``days``, only those creation days (partition pruning on the lake's
@@ -146,7 +138,7 @@ class Lake:
         folder, contained = self._bronze_version()
         own = only_days(tables.read_table(self.spark, folder, S.BRONZE_SCHEMA, CREATED_DAY), CREATED_DAY, days)
         rows = own.drop(CREATED_DAY).unionByName(self.streamed_bronze(days, contained, through))
-        if self.bronze_base and not self._pointers():
+        if self.bronze_base and folder == f"{self.root}/bronze":
             base = self.spark.read.schema(S.BRONZE_SCHEMA).parquet(self.bronze_base).select(*S.BRONZE_COLUMNS)
             base = only_days(with_created_day(base, "created_date"), CREATED_DAY, days, "created_date")
             rows = base.drop(CREATED_DAY).unionByName(rows)
@@ -154,15 +146,15 @@ class Lake:
 
     def silver_stored(self) -> DataFrame:
         """Silver with its partition column."""
-        return tables.read_table(self.spark, self.silver_path, S.SILVER_SCHEMA, CREATED_DAY)
+        return self._read(self.silver_path, S.SILVER_SCHEMA, CREATED_DAY)
 
     def silver(self, days=None) -> DataFrame:
-        """Silver rows; with ``days``, only those creation days (read by partition pruning)."""
-        return only_days(self.silver_stored(), CREATED_DAY, days).drop(CREATED_DAY)
+        """Silver rows; with ``days``, only those creation days (no other day is read)."""
+        return self._read(self.silver_path, S.SILVER_SCHEMA, CREATED_DAY, days).drop(CREATED_DAY)
 
-    def gold(self) -> DataFrame:
+    def gold(self, days=None) -> DataFrame:
         data = T.StructType([f for f in S.GOLD_SCHEMA.fields if f.name != "dt_reference"])
-        return tables.read_table(self.spark, self.gold_path, data, "dt_reference").select(*S.GOLD_COLUMNS)
+        return self._read(self.gold_path, data, "dt_reference", days).select(*S.GOLD_COLUMNS)
 
     def quarantine(self) -> DataFrame:
         data = T.StructType([f for f in S.RAW_SCHEMA.fields if f.name != "load_day"] + QUARANTINE_EXTRA)
@@ -170,17 +162,30 @@ class Lake:
 
     # Writers ---------------------------------------------------------------------------
     def create_tables(self) -> None:
-        """Creates each missing table with its declared schema."""
+        """Creates the bronze table with its declared schema if it is missing; the other tables begin with
+        their first commit and read as empty until then."""
         tables.ensure_table(self.spark, self.bronze_path, S.BRONZE_SCHEMA, CREATED_DAY)
-        tables.ensure_table(self.spark, self.silver_path, S.SILVER_SCHEMA, CREATED_DAY)
 
     def seed_bronze(self, bronze: DataFrame) -> None:
         tables.write_table(with_created_day(bronze.select(*S.BRONZE_COLUMNS), "created_date"),
                            self.bronze_path, CREATED_DAY)
 
     def seed_silver(self, silver: DataFrame) -> None:
-        tables.write_table(with_created_day(silver.select(*S.SILVER_COLUMNS), "dt_created"),
-                           self.silver_path, CREATED_DAY)
+        """Replaces the whole silver table."""
+        commits.commit(self.spark, self.commit_log, [self.write_silver(silver)])
+
+    def seed_gold(self, gold: DataFrame) -> None:
+        """Replaces the whole gold table."""
+        commits.commit(self.spark, self.commit_log, [self.write_gold(gold)])
+
+    def write_silver(self, silver: DataFrame, days=None) -> dict:
+        """Writes the new content of creation days (None: all) for a commit to put in place."""
+        rows = with_created_day(silver.select(*S.SILVER_COLUMNS), "dt_created")
+        return commits.write_days(rows, self.silver_path, CREATED_DAY, days)
+
+    def write_gold(self, gold: DataFrame, days=None) -> dict:
+        """Writes the new content of gold days (None: all) for a commit to put in place."""
+        return commits.write_days(gold.select(*S.GOLD_COLUMNS), self.gold_path, "dt_reference", days)
 
     def append_bronze(self, bronze: DataFrame) -> None:
         tables.append(with_created_day(bronze.select(*S.BRONZE_COLUMNS), "created_date"),

@@ -1,11 +1,12 @@
-"""Replaces whole days of one or more tables so that a stop at any moment loses no row.
+"""Tables stored by day whose days are replaced together or not at all.
 
-The complete new content of the days is staged first, then an intent file names the staged copies,
-then they are copied over the days. Copying only reads the staged copies, so it can be repeated: after
-a stop, ``finish_pending`` copies again whatever an intent without its ``.done`` file names. Writers
-call it before they read the tables they are about to change.
+New content of a day is written once, to a folder of its own. Which folder holds each day of each table
+stands in one small state file; a commit adds the next state under the next number. So readers
+and restarted jobs see all tables before the commit or all tables after it, however a run ends. Folders
+that no commit names are never read. Replaced folders stay, so that running readers can finish
+(``unused`` lists them for housekeeping).
 
-A commit may carry a note, which is kept with its ``.done`` file as a record of what was committed.
+A commit may carry a note, such as the days that a run finished. One writer changes a lake at a time.
 """
 
 from __future__ import annotations
@@ -13,7 +14,6 @@ from __future__ import annotations
 import datetime as dt
 import json
 import uuid
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -23,83 +23,79 @@ from sluice.sinks import tables
 HIVE_NULL = "__HIVE_DEFAULT_PARTITION__"
 
 
+class ConcurrentCommit(RuntimeError):
+    """Another writer committed in the meantime; this one changed nothing."""
+
+
 def _text(value) -> str:
     if value is None:
         return HIVE_NULL
     return value.isoformat()[:10] if isinstance(value, dt.date) else str(value)
 
 
-def stage_days(df: DataFrame, table: str, part_col: str, days, staging: str) -> dict:
-    """Writes ``df``, the complete new content of ``days`` of the table, to the new folder
-    ``staging``. Returns what ``commit`` needs to put it in place."""
-    tables.balanced(df, part_col).write.partitionBy(part_col).parquet(staging)
-    return {"staging": staging, "table": table, "part_col": part_col, "schema": df.schema.json(),
-            "days": sorted({_text(d) for d in days})}
-
-
-def commit(spark: SparkSession, log: str, staged: list[dict], note: dict | None = None) -> None:
-    """Puts staged days of one or more tables in place, as one step that survives a stop."""
-    path = f"{log}/{uuid.uuid4().hex}"
-    intent = {"staged": staged, "note": note}
-    tables.write_text(spark, f"{path}.intent", json.dumps(intent))
-    _finish(spark, path, intent)
-    tables.remove_own(spark, f"{path}.intent")
-    if not note:
-        tables.remove_own(spark, f"{path}.done")
-    for s in staged:
-        tables.remove_own(spark, s["staging"])
+def _newest(spark: SparkSession, log: str) -> tuple[int, dict]:
+    numbers = [int(n) for n in tables.list_names(spark, log) if n.isdigit()]
+    if not numbers:
+        return 0, {"tables": {}, "values": {}, "notes": []}
+    return max(numbers), json.loads(tables.read_text(spark, f"{log}/{max(numbers):012d}"))
 
 
-def replace_days(spark: SparkSession, log: str, df: DataFrame, table: str, part_col: str, days,
-                 note: dict | None = None) -> None:
-    """Replaces exactly the partitions ``days`` of the table with the rows of ``df``, which holds rows
-    of those days only and may read the table. Days without rows end empty."""
-    staging = f"{log}/staged-{uuid.uuid4().hex}"
-    commit(spark, log, [stage_days(df, table, part_col, days, staging)], note)
+def write_days(df: DataFrame, table: str, part_col: str, days=None) -> dict:
+    """Writes ``df``, the complete new content of ``days`` of the table (None: of the whole table). It
+    may read the table. Returns what ``commit`` needs to put it in place."""
+    version = f"version=v{uuid.uuid4().hex[:12]}"
+    tables.balanced(df, part_col).write.partitionBy(part_col).parquet(f"{table}/{version}")
+    written = [n.split("=", 1)[1] for n in tables.list_names(df.sparkSession, f"{table}/{version}") if n.startswith(part_col + "=")]
+    return {"table": table, "version": version, "written": written, "days": None if days is None else [_text(d) for d in days]}
 
 
-def finish_pending(spark: SparkSession, log: str) -> None:
-    """Completes commits that a stop interrupted. Their staged copies stay where they are."""
-    names = set(tables.list_names(spark, log))
-    for name in sorted(n for n in names if n.endswith(".intent")):
-        path = name.removesuffix(".intent")
-        if f"{path}.done" not in names:
-            _finish(spark, f"{log}/{path}", _read_json(spark, [f"{log}/{name}"])[0])
+def commit(spark: SparkSession, log: str, written: list[dict] = (), note: dict | None = None, values: dict | None = None) -> None:
+    """Puts written days of one or more tables in place, as one step. Days without rows end empty.
+    ``values`` are kept by name until a later commit changes them."""
+    number, state = _newest(spark, log)
+    for w in written:
+        held = {} if w["days"] is None else state["tables"].get(w["table"], {})
+        held = {day: version for day, version in held.items() if day not in w["days"]}
+        state["tables"][w["table"]] = held | {day: w["version"] for day in w["written"]}
+    state["values"] |= values or {}
+    state["notes"] += [note] if note else []
+    if not tables.write_new(spark, f"{log}/{number + 1:012d}", json.dumps(state)):
+        raise ConcurrentCommit(f"{log} has changed")
 
 
-def notes(spark: SparkSession, log: str) -> list[dict]:
-    """The notes of all finished commits, in no particular order."""
-    done = [f"{log}/{n}" for n in tables.list_names(spark, log) if n.endswith(".done")]
-    return [n for n in _read_json(spark, done) if n]
+def replace_days(spark: SparkSession, log: str, df: DataFrame, table: str, part_col: str, days=None,
+                 note: dict | None = None) -> None:
+    """Replaces exactly the partitions ``days`` of the table (None: the whole table) with the rows of
+    ``df``, which holds rows of those days only and may read the table."""
+    commit(spark, log, [write_days(df, table, part_col, days)], note)
 
 
-def _read_json(spark: SparkSession, paths: list[str]) -> list:
-    return [json.loads(r[0]) for r in spark.read.text(paths).collect()] if paths else []
+def read_days(spark: SparkSession, log: str, table: str, schema: T.StructType, part_col: str, days=None,
+              part_type: T.DataType = T.DateType()) -> DataFrame:
+    """The committed rows of ``days`` (None: all) with the declared schema, the partition column last."""
+    full = T.StructType(list(schema.fields) + [T.StructField(part_col, part_type)])
+    held = _newest(spark, log)[1]["tables"].get(table, {})
+    wanted = held if days is None else {_text(d) for d in days} & set(held)
+    if not wanted:
+        return spark.createDataFrame([], full)
+    paths = [f"{table}/{held[day]}/{part_col}={day}" for day in sorted(wanted)]
+    return spark.read.schema(full).option("basePath", table).parquet(*paths).select(*full.fieldNames())
 
 
-def _finish(spark: SparkSession, path: str, intent: dict) -> None:
-    for s in intent["staged"]:
-        copy_days(spark, s)
-    tables.write_text(spark, f"{path}.done", json.dumps(intent["note"]))
+def notes(spark: SparkSession, log: str) -> list[dict]:
+    """The notes of all commits, oldest first."""
+    return _newest(spark, log)[1]["notes"]
 
 
-def copy_days(spark: SparkSession, staged: dict) -> None:
-    """Copies staged days over those of their table and clears the days that have no rows."""
-    table, part_col = staged["table"], staged["part_col"]
-    schema = T.StructType.fromJson(json.loads(staged["schema"]))
-    df = spark.read.schema(schema).parquet(staged["staging"])
-    present = _partition_values(df, part_col)
-    if present:
-        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(part_col).parquet(table))
-    data = T.StructType([f for f in schema.fields if f.name != part_col])
-    for day in sorted(set(staged["days"]) - present):
-        # Dynamic overwrite leaves a day without new rows alone, so it is overwritten by itself.
-        if tables.exists(spark, f"{table}/{part_col}={day}"):
-            spark.createDataFrame([], data).write.mode("overwrite").parquet(f"{table}/{part_col}={day}")
+def value(spark: SparkSession, log: str, name: str):
+    """What the last commit that set the value set it to, or None."""
+    return _newest(spark, log)[1]["values"].get(name)
 
 
-def _partition_values(df: DataFrame, part_col: str) -> set[str]:
-    """Partition values present in a staged table, from its file names (no data read)."""
-    parts = (part for file in df.inputFiles() for part in file.split("/"))
-    return {unquote(p.split("=", 1)[1]) for p in parts if p.startswith(part_col + "=")}
+def unused(spark: SparkSession, log: str, table: str) -> list[str]:
+    """Day folders of the table that the newest state does not name: replaced, or left by a stopped run.
+    They can be deleted once no reader of an earlier state runs any more."""
+    held = {(version, day) for day, version in _newest(spark, log)[1]["tables"].get(table, {}).items()}
+    return [f"{table}/{version}/{day}" for version in tables.list_names(spark, table) if version.startswith("version=")
+            for day in tables.list_names(spark, f"{table}/{version}")
+            if "=" in day and (version, day.split("=", 1)[1]) not in held]

@@ -55,6 +55,25 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
     fs.rename(tmp, p)
 
 
+def write_new(spark: SparkSession, path: str, text: str) -> bool:
+    """Writes a small file that must not exist yet, whole or not at all; False if it exists."""
+    p, fs = _fs(spark, path)
+    if fs.exists(p):
+        return False
+    write_text(spark, path, text)
+    return True
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """A small file's text."""
+    p, fs = _fs(spark, path)
+    source = fs.open(p)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(source, "UTF-8")
+    finally:
+        source.close()
+
+
 def list_names(spark: SparkSession, path: str) -> list[str]:
     p, fs = _fs(spark, path)
     if not fs.exists(p):

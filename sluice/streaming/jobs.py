@@ -18,6 +18,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sluice import schemas as S
 from sluice.functions.timeutil import within_silver_time_of_day
@@ -80,7 +81,6 @@ def upsert_latest(lake: Lake, batch: DataFrame) -> None:
     renamed = rows.select(*[F.col(b).alias(s) for b, s in S.SILVER_RENAMES.items()])
     renamed = renamed.withColumn("nm_facility_type", F.nullif("nm_facility_type", F.lit(S.FACILITY_NULL_SENTINEL)))
     incoming = renamed.withColumn("dt_process", F.current_timestamp())
-    lake.finish_pending()
     held = days_of_ids(lake, incoming)
     stored = lake.silver(days=held).join(incoming.select(S.SILVER_KEY), S.SILVER_KEY, "left_semi")
     # A stored row that is still the best keeps its own write time; the 'N/A' rule is idempotent.
@@ -127,7 +127,6 @@ def daily_counts(spark: SparkSession, raw: DataFrame, root: str, checkpoint: str
     keys_path, counts_path, log = f"{root}/keys", f"{root}/counts", f"{root}/commits"
 
     def apply(batch: DataFrame, epoch: int) -> None:
-        commits.finish_pending(spark, log)
         _advance_progress(spark, root, batch, epoch)
         k = usable_keys(batch).distinct().withColumn("epoch", F.lit(epoch))
         k.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day", "epoch").parquet(keys_path)
@@ -167,11 +166,9 @@ def final_through(spark: SparkSession, root: str):
 
 
 def read_counts(spark: SparkSession, root: str) -> DataFrame:
-    path = f"{root}/counts"
-    schema = "agency string, n_requests bigint, n_too_late bigint, day date"
-    if not tables.exists(spark, path):
-        return spark.createDataFrame([], schema).select("day", "agency", "n_requests", "n_too_late")
-    return spark.read.schema(schema).parquet(path).select("day", "agency", "n_requests", "n_too_late")
+    schema = T.StructType.fromDDL("agency string, n_requests bigint, n_too_late bigint")
+    counts = commits.read_days(spark, f"{root}/commits", f"{root}/counts", schema, "day")
+    return counts.select("day", "agency", "n_requests", "n_too_late")
 
 
 def feed_error_rates(raw: DataFrame) -> DataFrame:

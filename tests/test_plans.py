@@ -133,40 +133,63 @@ def test_bronze_load_quarantines_or_fails_in_strict_mode(spark, odd):
         assert strict.bronze().count() == 0
 
 
-@pytest.mark.parametrize("stop_at", ["first day gone", "silver written", "recorded"])
+@pytest.mark.parametrize("stop_at", ["days written", "silver written", "all written"])
 def test_stop_during_a_commit_loses_and_repeats_nothing(spark, odd, monkeypatch, stop_at):
-    """A run that stops while it replaces days is completed by the next one, NULL ids included."""
+    """Whenever a run stops while it replaces days, readers see no change, and the next run does them all,
+    NULL ids included."""
     first, last = dt.date(2025, 4, 10), dt.date(2025, 4, 13)
     want_gold, want_silver = _sequential(spark, odd, first, last)
     lake = Lake(spark, tables.new_workspace(spark, "stop"))
     lake.seed_bronze(bronze_requests(spark, odd))
     lake.seed_silver(silver_requests(spark, odd))
-    copy, remove = commits.copy_days, tables.remove_own
-
-    def stop_copying(session, staged):
-        if stop_at == "first day gone" and staged["table"] == lake.silver_path:
-            day = f"{lake.silver_path}/created_day={staged['days'][0]}"
-            session.read.parquet(day).limit(0).write.mode("overwrite").parquet(day + "-empty")
-            session.read.parquet(day + "-empty").write.mode("overwrite").parquet(day)
-            remove(session, day + "-empty")
+    before = rows(lake.silver().collect())
+    write_days, written = commits.write_days, []
+
+    def stop_writing(df, table, *args):
+        if stop_at == "silver written" and table == lake.gold_path:
             raise InterruptedError
-        if stop_at == "silver written" and staged["table"] == lake.gold_path:
+        written.append(write_days(df, table, *args))
+        if stop_at == "days written":
             raise InterruptedError
-        copy(session, staged)
+        return written[-1]
 
-    def stop_removing(session, path):
-        if stop_at == "recorded" and path.endswith(".intent"):
-            raise InterruptedError
-        remove(session, path)
+    def stop_recording(*args):
+        raise InterruptedError
 
     with monkeypatch.context() as m:
-        m.setattr(commits, "copy_days", stop_copying)
-        m.setattr(tables, "remove_own", stop_removing)
+        m.setattr(commits, "write_days", stop_writing)
+        m.setattr(tables, "write_new", stop_recording)
         with pytest.raises(InterruptedError):
             BF.backfill(lake, first, last, DEFAULT_RUN_TIME)
-    got = BF.backfill(lake, first, last, "2025-07-01T00:00:00Z")
+    assert written and rows(lake.silver().collect()) == before and lake.gold().isEmpty() and not finished_days(lake)
+    got = BF.backfill(lake, first, last, DEFAULT_RUN_TIME)
     assert rows(got.collect()) == rows(want_gold)
     assert rows(lake.silver().collect()) == rows(want_silver)
+    left_over = {f for w in written for f in commits.unused(spark, lake.commit_log, w["table"]) if w["version"] in f}
+    assert len(left_over) == sum(len(w["written"]) for w in written)
+
+
+def test_a_merge_writes_each_touched_day_once(spark, odd, monkeypatch):
+    lake = Lake(spark, tables.new_workspace(spark, "once"))
+    lake.seed_silver(silver_requests(spark, odd))
+    batch = build_silver_day(bronze_requests(spark, odd), dt.date(2025, 4, 15), DEFAULT_RUN_TIME)
+    held = set(commits.unused(spark, lake.commit_log, lake.silver_path))
+    touched = upsert_silver(lake, batch).touched_days
+    folders = [n for n in tables.list_names(spark, lake.silver_path) if n.startswith("version=")]
+    assert not held and len(folders) == 2
+    assert len(commits.unused(spark, lake.commit_log, lake.silver_path)) == len(touched)
+
+
+def test_a_second_writer_cannot_undo_a_commit(spark, monkeypatch):
+    log = f"{tables.new_workspace(spark, 'two-writers')}/commits"
+    commits.commit(spark, log, note={"n": 1})
+    newest = commits._newest(spark, log)
+    commits.commit(spark, log, note={"n": 2})
+    monkeypatch.setattr(commits, "_newest", lambda *_: newest)
+    with pytest.raises(commits.ConcurrentCommit):
+        commits.commit(spark, log, note={"n": 3})
+    monkeypatch.undo()
+    assert commits.notes(spark, log) == [{"n": 1}, {"n": 2}]
 
 
 def _bronze(spark, *requests):
@@ -186,6 +209,7 @@ def test_rerun_at_a_later_time_changes_only_the_run_time(spark):
     for run_time in ["2025-04-16T06:00:00Z", "2025-04-17T06:00:00Z"]:
         daily.run_silver_day(lake, day, run_time)
         daily.run_gold_days(lake, [day])
+        daily.record_finished(lake, day, run_time)
         results.append((rows(lake.silver().drop("dt_process").collect()), rows(lake.gold().collect())))
     assert results[0] == results[1]
     assert len(results[0][0]) == 2
