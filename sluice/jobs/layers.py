@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,13 +12,13 @@ from sluice.functions.timeutil import as_date
 from sluice.jobs.common import (DEFAULT_DAY, DEFAULT_RUN_TIME, bronze_requests, raw_requests,
                                 silver_requests)
 from sluice.operators import checks
-from sluice.operators import bronze as B
 from sluice.operators.gold import build_gold_all, build_gold_day
+from sluice.operators.labels import build_clean_gold
 from sluice.operators.merge import replace_gold_days, upsert_silver
 from sluice.operators.silver import build_silver_day, rebuild_silver
 from sluice.jobs.common import SPAN_FIRST, SPAN_LAST, table
 from sluice.plans import backfill as BF
-from sluice.plans import daily
+from sluice.plans import daily, repair
 from sluice.plans.lake import Lake
 from sluice.sinks import tables
 
@@ -73,17 +75,7 @@ def parse_json_records(spark: SparkSession, folder: str) -> DataFrame:
     """Types raw JSON record bodies as bronze rows; rejected bodies go to a quarantine with their
     reason. Returns the valid rows with their landing columns."""
     lake = Lake(spark, tables.new_workspace(spark, "parse_json_records"))
-    bodies = table(spark, folder, "raw_json_records")
-    typed = B.typed_json_records(bodies)
-    path = f"{lake.root}/json_records"
-    typed.write.mode("overwrite").parquet(path)
-    staged = spark.read.parquet(path)
-    rejected = staged.where(F.col("reason").isNotNull()).select(
-        *B.LANDING_COLUMNS, "body", "reason",
-        F.when(F.col("reason") == "invalid_values",
-               F.transform(F.col(B.FAILURES), lambda f: f["column"])).alias("failed_columns"))
-    tables.write_table(rejected, f"{lake.root}/json_quarantine")
-    return staged.where(F.col("reason").isNull()).select(*B.LANDING_COLUMNS, *S.BRONZE_COLUMNS)
+    return repair.type_export(lake, table(spark, folder, "raw_json_records"))
 
 
 def gold_refresh_touched_days(spark: SparkSession, folder: str, day=DEFAULT_DAY,
@@ -145,3 +137,32 @@ def gold_silver_consistency(spark: SparkSession, folder: str, day=DEFAULT_DAY,
     touched = [d for d in upsert_silver(lake, batch).touched_days if d is not None]
     replace_gold_days(lake, lake.silver(days=touched), touched)
     return checks.gold_matches_silver(lake.gold(), lake.silver())
+
+
+REFRESH_TIME = dt.datetime(2025, 7, 15, tzinfo=dt.timezone.utc)
+
+
+def rebuild_from_raw(spark: SparkSession, folder: str, run_time=DEFAULT_RUN_TIME) -> DataFrame:
+    """Rebuilds bronze, silver and gold from all landed records; returns the new gold table."""
+    lake = Lake(spark, tables.new_workspace(spark, "rebuild_from_raw"))
+    repair.rebuild(lake, raw_requests(spark, folder), run_time)
+    return lake.gold()
+
+
+def refresh_silver_from_refetch(spark: SparkSession, folder: str, run_time=REFRESH_TIME) -> DataFrame:
+    """Brings a copy of silver_requests up to date with the landed records; returns the silver table."""
+    lake = Lake(spark, tables.new_workspace(spark, "refresh_silver"))
+    lake.seed_silver(silver_requests(spark, folder))
+    repair.refresh_silver(lake, raw_requests(spark, folder), run_time)
+    return lake.silver()
+
+
+def recover_missed_from_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Appends the requests of the JSON export that bronze lacks; returns the new rows."""
+    lake = Lake(spark, tables.new_workspace(spark, "recover_missed"), bronze_base=f"{folder}/bronze_requests.parquet")
+    return repair.recover_missed(lake, table(spark, folder, "raw_json_records"))
+
+
+def gold_clean_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Gold of all days of silver_requests, with one spelling for each label."""
+    return build_clean_gold(silver_requests(spark, folder))

@@ -11,6 +11,7 @@ from sluice.operators.merge import merge_rows
 from sluice.operators.silver import build_silver_day
 from sluice.reports import history as H
 from sluice.reports import operations as O
+from sluice.reports import places, waiting
 from sluice.reports import quality as Q
 
 
@@ -216,3 +217,11 @@ def predict_overdue(spark: SparkSession, folder: str) -> DataFrame:
 def forecast_daily_volume(spark: SparkSession, folder: str) -> DataFrame:
     from sluice.reports.predictions import forecast_daily_volume as f
     return f(silver_requests(spark, folder))
+
+
+def time_to_close_curve(spark: SparkSession, folder: str, moment=O.DEFAULT_MOMENT) -> DataFrame:
+    return waiting.time_to_close_curve(silver_requests(spark, folder), moment)
+
+
+def fill_missing_coordinates(spark: SparkSession, folder: str) -> DataFrame:
+    return places.fill_missing_coordinates(silver_requests(spark, folder))

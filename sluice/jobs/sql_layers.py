@@ -263,3 +263,51 @@ gd AS (SELECT day, sum(q) AS n FROM g GROUP BY day)
 SELECT coalesce(s.day, gd.day) AS day, coalesce(s.n, 0) AS n_silver_ids, coalesce(gd.n, 0) AS n_gold_requests
 FROM s FULL JOIN gd ON s.day = gd.day WHERE coalesce(s.n, 0) <> coalesce(gd.n, 0)
 """
+
+
+GOLD_REBUILT_FROM_RAW_SQL = f"""
+WITH bronze AS ({VALID_RAW_ROWS_SQL}),
+ranked AS (
+  SELECT *, row_number() OVER (
+    PARTITION BY unique_key, CASE WHEN unique_key IS NULL THEN CAST(created_date AS DATE) END
+    ORDER BY {_LATEST_FIRST}) AS rn
+  FROM bronze WHERE created_date IS NOT NULL
+), silver AS (SELECT {_silver_select('ranked')} FROM ranked WHERE rn = 1)
+SELECT {_GOLD_SELECT} FROM silver {_GOLD_GROUP}
+"""
+
+SILVER_AFTER_REFETCH_SQL = f"""
+WITH fetched AS (
+  SELECT fetched_at, {", ".join(f"{expr} AS {c}" for c, expr, _ in _RAW_TYPED)} FROM raw_requests WHERE {_RAW_VALID}
+), newest AS (
+  SELECT *, row_number() OVER (PARTITION BY unique_key ORDER BY fetched_at DESC, {_LATEST_FIRST}) AS rn
+  FROM fetched WHERE unique_key IS NOT NULL AND created_date IS NOT NULL
+), stored AS (
+  SELECT id_service_request, max(dt_process) AS written FROM silver_requests GROUP BY ALL
+), due AS (
+  SELECT newest.* FROM newest LEFT JOIN stored ON unique_key = id_service_request
+  WHERE rn = 1 AND (written IS NULL OR fetched_at > written)
+)
+SELECT * FROM silver_requests
+WHERE id_service_request IS NULL OR id_service_request NOT IN (SELECT unique_key FROM due)
+UNION ALL
+SELECT {_silver_select('due').replace(_P, "TIMESTAMPTZ '2025-07-15 00:00:00+00'")} FROM due
+"""
+
+MISSED_IN_BRONZE_SQL = f"""
+SELECT DISTINCT {', '.join(S.BRONZE_COLUMNS)} FROM ({VALID_JSON_RECORDS_SQL})
+WHERE unique_key IS NOT NULL AND unique_key NOT IN (SELECT unique_key FROM bronze_requests WHERE unique_key IS NOT NULL)
+"""
+
+_SPELLINGS = ", ".join(f"""
+{c}_usual AS (
+  SELECT label, lower(label) AS key, row_number() OVER (PARTITION BY lower(label) ORDER BY count(*) DESC, label) AS rn
+  FROM (SELECT trim({c}, ' ') AS label FROM silver_requests WHERE {c} IS NOT NULL) GROUP BY label)""" for c in S.GOLD_DIMS)
+GOLD_CLEAN_LABELS_SQL = f"""
+WITH {_SPELLINGS}, cleaned AS (
+  SELECT id_service_request, dt_created, dt_closed, {", ".join(f"{c}_usual.label AS {c}" for c in S.GOLD_DIMS)}
+  FROM silver_requests s
+  {" ".join(f"LEFT JOIN {c}_usual ON {c}_usual.rn = 1 AND {c}_usual.key = lower(trim(s.{c}, ' '))" for c in S.GOLD_DIMS)}
+)
+SELECT {_GOLD_SELECT} FROM cleaned WHERE dt_created IS NOT NULL {_GOLD_GROUP}
+"""

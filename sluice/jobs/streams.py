@@ -9,6 +9,7 @@ from sluice import schemas as S
 from sluice.plans.lake import Lake
 from sluice.sinks import tables
 from sluice.streaming import jobs as SJ
+from sluice.streaming.gold import raw_to_gold
 
 
 def _table_stream(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -43,3 +44,9 @@ def stream_feed_error_rates(spark: SparkSession, folder: str) -> DataFrame:
                             f"{root}/_checkpoints")
     return spark.read.parquet(f"{root}/rates").select(
         "source_feed", "hour", "n_rows", "n_invalid", F.col("invalid_share").cast("double"))
+
+
+def stream_raw_to_gold(spark: SparkSession, folder: str) -> DataFrame:
+    lake = Lake(spark, tables.new_workspace(spark, "stream_raw_to_gold"))
+    raw_to_gold(lake, _table_stream(spark, folder, "raw_requests"), f"{lake.root}/_checkpoints")
+    return lake.gold()

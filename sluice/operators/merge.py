@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from sluice import schemas as S
 from sluice.functions.timeutil import as_date, as_instant
 from sluice.operators import checks
-from sluice.operators.gold import build_gold_days
+from sluice.operators.gold import build_gold_all, build_gold_days
 from sluice.plans.lake import CREATED_DAY, Lake
 from sluice.sinks import commits, tables
 
@@ -66,7 +66,7 @@ def without_earlier_runs(silver: DataFrame, earlier: dict) -> DataFrame:
 
 
 def upsert_silver(lake: Lake, batch: DataFrame, key: str = S.SILVER_KEY, known_days=None,
-                  run: dict | None = None) -> MergeResult:
+                  run: dict | None = None, with_gold: bool = False) -> MergeResult:
     """Merges a batch into the stored silver table, rewriting only the days that change.
 
     Touched days are the batch's creation days and the days of the stored rows the batch
@@ -74,7 +74,8 @@ def upsert_silver(lake: Lake, batch: DataFrame, key: str = S.SILVER_KEY, known_d
     The batch is staged once, so its upstream (a bronze scan and a ranking) runs once.
     ``known_days``, when the caller already knows every day holding the batch's ids and rows,
     replaces that search. ``run`` maps the day that the batch is the run of to its run time; it is
-    recorded, and the NULL-id rows of the day's earlier runs are replaced too.
+    recorded, and the NULL-id rows of the day's earlier runs are replaced too. ``with_gold`` replaces gold on
+    the touched days in the same step.
     """
     spark = lake.spark
     staging = f"{lake.root}/_staging/batch-{uuid.uuid4().hex[:12]}"
@@ -91,7 +92,11 @@ def upsert_silver(lake: Lake, batch: DataFrame, key: str = S.SILVER_KEY, known_d
     if touched:
         current = without_earlier_runs(lake.silver(days=touched), earlier)
         note = {"merged": {d.isoformat(): as_instant(t).isoformat() for d, t in run.items()}} if run else None
-        commits.commit(spark, lake.commit_log, [lake.write_silver(merge_rows(current, staged, key), touched)], note)
+        written = [lake.write_silver(merge_rows(current, staged, key), touched)]
+        if with_gold:
+            gold = build_gold_all(commits.read_written(spark, written[0], S.SILVER_SCHEMA))
+            written.append(lake.write_gold(gold, [d for d in touched if d is not None]))
+        commits.commit(spark, lake.commit_log, written, note)
     tables.remove_own(spark, staging)
     return MergeResult(touched)
 

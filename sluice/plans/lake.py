@@ -61,27 +61,25 @@ class Lake:
         folder, streamed = commits.value(self.spark, self.commit_log, "bronze") or (f"{self.root}/bronze", -1)
         return folder, streamed
 
-    def write_bronze(self, change: Callable[[DataFrame], DataFrame]) -> dict:
-        """Writes ``change`` of all bronze rows to a new folder. Returns the value that makes a commit switch
-        the table to it.
+    def last_streamed(self) -> int:
+        """The number of the last batch streamed into bronze (-1: none)."""
+        return max((int(n.split("=")[1]) for n in tables.list_names(self.spark, self.stream_bronze_path)
+                    if n.startswith("epoch=")), default=-1)
+
+    def rewrite_bronze(self, change: Callable[[DataFrame], DataFrame]) -> None:
+        """Writes ``change`` of all bronze rows to a new folder, then switches the table to it in one step.
 
         The base and the batches streamed so far are folded into the new folder and no longer read;
         batches that arrive meanwhile are still added to it."""
-        epochs = [int(n.split("=")[1]) for n in tables.list_names(self.spark, self.stream_bronze_path)
-                  if n.startswith("epoch=")]
-        through = max(epochs, default=-1)
+        through = self.last_streamed()
         target = f"{self.root}/bronze-{uuid.uuid4().hex[:12]}"
         rows = change(self._bronze_rows(None, through)).select(*S.BRONZE_COLUMNS)
         tables.write_table(with_created_day(rows, "created_date"), target, CREATED_DAY)
-        return {"bronze": [target, through]}
-
-    def rewrite_bronze(self, change: Callable[[DataFrame], DataFrame]) -> None:
-        """Replaces bronze with ``change`` of all its rows, in one step."""
-        commits.commit(self.spark, self.commit_log, values=self.write_bronze(change))
+        commits.commit(self.spark, self.commit_log, values={"bronze": [target, through]})
 
     @property
     def quarantine_path(self) -> str:
-        return f"{self.root}/quarantine"
+        return commits.value(self.spark, self.commit_log, "quarantine") or f"{self.root}/quarantine"
 
     @property
     def stream_bronze_path(self) -> str:

@@ -417,3 +417,35 @@ SELECT nm_complaint_type, day, n_day, baseline_mean, baseline_sd,
        coalesce(CASE WHEN baseline_sd <> 0 THEN (n_day - baseline_mean) / baseline_sd END >= 3, false) AS spike
 FROM b WHERE day >= DATE '2025-04-23'
 """
+
+
+TIME_TO_CLOSE_CURVE_SQL = """
+WITH requests AS (
+  SELECT cd_agency, coalesce(dt_closed <= TIMESTAMP '2025-06-25', false) AS closed,
+         date_diff('microsecond', dt_created, least(coalesce(dt_closed, TIMESTAMP '2025-06-25'), TIMESTAMP '2025-06-25'))
+           // 86400000000 AS age
+  FROM silver_requests WHERE dt_created < TIMESTAMP '2025-06-25' AND (dt_closed IS NULL OR dt_closed >= dt_created)
+), ages AS (
+  SELECT cd_agency, age, count(*) AS n, count(*) FILTER (WHERE closed) AS n_closed FROM requests GROUP BY ALL
+), at_risk AS (
+  SELECT *, sum(n) OVER (PARTITION BY cd_agency ORDER BY age DESC) AS n_at_risk FROM ages
+)
+SELECT cd_agency, age AS age_days, n_at_risk, n_closed,
+       product(1 - n_closed / n_at_risk) OVER (PARTITION BY cd_agency ORDER BY age) AS share_open
+FROM at_risk QUALIFY n_closed > 0
+"""
+
+FILLED_COORDINATES_SQL = """
+WITH pairs AS (
+  SELECT nm_incident_address AS a, cd_borough AS b, vl_latitude AS y, vl_longitude AS x,
+         row_number() OVER (PARTITION BY nm_incident_address, cd_borough ORDER BY count(*) DESC, vl_latitude, vl_longitude) AS rn
+  FROM silver_requests
+  WHERE vl_latitude IS NOT NULL AND vl_longitude IS NOT NULL AND nm_incident_address IS NOT NULL GROUP BY ALL
+)
+SELECT id_service_request,
+       CASE WHEN vl_latitude IS NULL OR vl_longitude IS NULL THEN y ELSE vl_latitude END AS vl_latitude,
+       CASE WHEN vl_latitude IS NULL OR vl_longitude IS NULL THEN x ELSE vl_longitude END AS vl_longitude,
+       CASE WHEN vl_latitude IS NOT NULL AND vl_longitude IS NOT NULL THEN 'recorded'
+            WHEN y IS NULL THEN 'none' ELSE 'address' END AS source
+FROM silver_requests LEFT JOIN pairs ON rn = 1 AND nm_incident_address = a AND cd_borough IS NOT DISTINCT FROM b
+"""

@@ -46,7 +46,7 @@ def write_days(df: DataFrame, table: str, part_col: str, days=None) -> dict:
     version = f"version=v{uuid.uuid4().hex[:12]}"
     tables.balanced(df, part_col).write.partitionBy(part_col).parquet(f"{table}/{version}")
     written = [n.split("=", 1)[1] for n in tables.list_names(df.sparkSession, f"{table}/{version}") if n.startswith(part_col + "=")]
-    return {"table": table, "version": version, "written": written, "days": None if days is None else [_text(d) for d in days]}
+    return {"table": table, "version": version, "part_col": part_col, "written": written, "days": None if days is None else [_text(d) for d in days]}
 
 
 def commit(spark: SparkSession, log: str, written: list[dict] = (), note: dict | None = None, values: dict | None = None) -> None:
@@ -82,6 +82,11 @@ def read_days(spark: SparkSession, log: str, table: str, schema: T.StructType, p
     return spark.read.schema(full).option("basePath", table).parquet(*paths).select(*full.fieldNames())
 
 
+def read_written(spark: SparkSession, written: dict, schema: T.StructType) -> DataFrame:
+    """The rows that ``write_days`` wrote, before they are committed."""
+    return tables.read_table(spark, f"{written['table']}/{written['version']}", schema, written["part_col"]).drop(written["part_col"])
+
+
 def notes(spark: SparkSession, log: str) -> list[dict]:
     """The notes of all commits, oldest first."""
     return _newest(spark, log)[1]["notes"]

@@ -38,31 +38,32 @@ def file_stream(spark: SparkSession, folder: str, pattern: str = "*.parquet", ma
             .option("maxFilesPerTrigger", max_files).parquet(folder))
 
 
-def raw_to_bronze(lake: Lake, raw: DataFrame, checkpoint: str) -> None:
-    """Types arriving raw rows once per batch; valid rows go to the lake's streamed bronze, invalid
-    ones (with their failing columns) to the streamed quarantine. Runs until the available input
-    is processed.
-
-    Each batch writes under its batch id (``epoch=N``), replacing whatever an earlier attempt of
-    the same batch wrote, and the source replays a batch with the same rows, so every input row
-    ends up exactly once however often the job is stopped and restarted."""
+def load_batch(lake: Lake, batch: DataFrame, epoch: int) -> None:
+    """Types a batch of raw rows once; valid rows go to the lake's streamed bronze, invalid ones (with their
+    failing columns) to the streamed quarantine, each replacing what an earlier attempt of the batch wrote."""
     from pyspark import StorageLevel
 
-    def apply(batch: DataFrame, epoch: int) -> None:
-        typed = B.type_records(batch.withColumn("_raw", F.struct(*[F.col(c) for c in batch.columns])), ["_raw"])
-        typed = typed.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            valid = (typed.where(F.size(B.FAILURES) == 0).select(*S.BRONZE_COLUMNS)
-                     .withColumn(CREATED_DAY, F.to_date("created_date")))
-            tables.balanced(valid, CREATED_DAY).write.mode("overwrite").partitionBy(CREATED_DAY).parquet(
-                f"{lake.stream_bronze_path}/epoch={epoch}")
-            bad = typed.where(F.size(B.FAILURES) > 0).select(
-                "_raw.*", F.transform(F.col(B.FAILURES), lambda f: f["column"]).alias("failed_columns"), B.FAILURES)
-            bad.write.mode("overwrite").parquet(f"{lake.stream_quarantine_path}/epoch={epoch}")
-        finally:
-            typed.unpersist()
+    typed = B.type_records(batch.withColumn("_raw", F.struct(*[F.col(c) for c in batch.columns])), ["_raw"])
+    typed = typed.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        valid = (typed.where(F.size(B.FAILURES) == 0).select(*S.BRONZE_COLUMNS)
+                 .withColumn(CREATED_DAY, F.to_date("created_date")))
+        tables.balanced(valid, CREATED_DAY).write.mode("overwrite").partitionBy(CREATED_DAY).parquet(
+            f"{lake.stream_bronze_path}/epoch={epoch}")
+        bad = typed.where(F.size(B.FAILURES) > 0).select(
+            "_raw.*", F.transform(F.col(B.FAILURES), lambda f: f["column"]).alias("failed_columns"), B.FAILURES)
+        bad.write.mode("overwrite").parquet(f"{lake.stream_quarantine_path}/epoch={epoch}")
+    finally:
+        typed.unpersist()
 
-    q = (raw.writeStream.option("checkpointLocation", checkpoint).foreachBatch(apply)
+
+def raw_to_bronze(lake: Lake, raw: DataFrame, checkpoint: str) -> None:
+    """Loads arriving raw rows into the streamed bronze, batch by batch, until the available input is processed.
+
+    Each batch writes under its batch id (``epoch=N``), and the source replays a batch with the same
+    rows, so every input row ends up exactly once however often the job is stopped and restarted."""
+    q = (raw.writeStream.option("checkpointLocation", checkpoint)
+         .foreachBatch(lambda batch, epoch: load_batch(lake, batch, epoch))
          .trigger(availableNow=True).start())
     q.awaitTermination()
 

@@ -44,6 +44,8 @@ CASES = {
     "volume_spike_flags": (R.volume_spike_flags, Q.VOLUME_SPIKE_FLAGS_SQL),
     "silver_merge_audit": (R.silver_merge_audit, L.SILVER_MERGE_AUDIT_SQL),
     "silver_change_log": (R.silver_change_log, L.SILVER_CHANGE_LOG_SQL),
+    "time_to_close_curve": (R.time_to_close_curve, Q.TIME_TO_CLOSE_CURVE_SQL),
+    "fill_missing_coordinates": (R.fill_missing_coordinates, Q.FILLED_COORDINATES_SQL),
     "gold_diff_after_refresh": (R.gold_diff_after_refresh, L.GOLD_DIFF_AFTER_REFRESH_SQL),
 }
 
