@@ -26,9 +26,13 @@ WINDOW, DENSE = 3, 80
 
 _TAG = re.compile(r"""<(/?)([a-zA-Z][^\s/>]*)((?:[^<>"']|"[^"]*"|'[^']*')*)>|<[!?/][^>]*>|<(/?)([a-zA-Z][^\s/>]*)([^>]*)>""")
 _COMMENT = re.compile(r"<!--.*?(?:-->|\Z)", re.S)
-_UNSEEN = re.compile(
-    r"<(script|style|noscript|template|head|iframe|object|svg|canvas|textarea|select|button)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*"
-    r"(?<!/)>.*?(?:</\1\s*>|\Z)", re.S | re.I)
+#: Elements whose text is not shown or not read as text. The first two reach to their closing tag or, without one,
+#: to the end of the page, as browsers read them; the others are left out only if they are closed.
+_CODE, _UNSEEN = ("script", "style"), (
+    "title", "noscript", "template", "iframe", "object", "svg", "canvas", "textarea", "select", "button")
+_PAIRS = {name: re.compile(rf"<{name}\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*(?<!/)>.*?(?:</{name}\s*>{end})", re.S | re.I)
+          for names, end in ((_CODE, r"|\Z"), (_UNSEEN, "")) for name in names}
+_CLOSING = {name: re.compile(rf"</{name}\s*>", re.I) for name in _UNSEEN}
 _BLOCKS = frozenset(
     "address article aside blockquote body br caption center dd details dialog div dl dt fieldset figcaption figure footer "
     "form h1 h2 h3 h4 h5 h6 header hr html legend li main menu nav ol option p pre section summary table tbody td tfoot th "
@@ -47,6 +51,45 @@ _ASIDE_NAMES = re.compile(
 _BODY_NAMES = re.compile(r"(?<![a-z])(?:article|content|entry|main|post|story)(?![a-z])", re.I)
 
 
+#: Words that stand beside those above in the name of such a part. In an article only names made of both count, so
+#: that "share-buttons" goes and "share-price" stays.
+_PART_WORDS = re.compile(
+    r"(?:area|articles?|bar|block|bottom|box|btn|buttons?|cell|container|group|inner|inline|items?|js|left|link|links|list|mid|posts?|"
+    r"right|section|slot|stories|thread|top|unit|wrap|wrapper|\d+)\Z", re.I)
+#: What an id must name to count in an article, where ids are mostly made from headings.
+_ASIDE_IDS = re.compile(r"(?:ads?|comments?|disqus|newsletter|repl(?:y|ies)|side-?bar)\Z", re.I)
+_ATTRIBUTE = re.compile(r"""\b(class|id|role|aria-label)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
+
+
+def _without_unseen(page: str) -> str:
+    page = _COMMENT.sub("", page)
+    for name in _CODE:
+        page = _PAIRS[name].sub("\n", page)
+    for name in _UNSEEN:
+        end = max((m.end() for m in _CLOSING[name].finditer(page)), default=0)  # nothing behind it is closed
+        page = _PAIRS[name].sub("\n", page[:end]) + page[end:] if end else page
+    return page
+
+
+def _beside(name: str, attributes: str, in_article: bool) -> bool:
+    """Whether an element lies beside the article's text: by its kind, or by how it is named."""
+    if name in _ASIDE or name == "header" and not in_article:
+        return True
+    if not attributes or name in _HEADINGS or name in ("html", "body", "article", "main"):
+        return False
+    if not in_article:
+        names = " ".join(x.strip("\"'") for x in _NAMED.findall(attributes))
+        return bool(_ASIDE_NAMES.search(names) and not _BODY_NAMES.search(names))
+    for kind, value in _ATTRIBUTE.findall(attributes):
+        for token in value.strip("\"'").split():
+            words = [w for w in re.split(r"[-_]+", token) if w]
+            aside = [bool(_ASIDE_NAMES.fullmatch(w)) for w in words]
+            if any(aside) and all(a or _PART_WORDS.match(w) for a, w in zip(aside, words)) and (
+                    kind.lower() != "id" or _ASIDE_IDS.match(token)):
+                return True
+    return False
+
+
 @dataclass
 class Line:
     text: str
@@ -62,7 +105,7 @@ class Line:
 
 def lines(page: str) -> list[Line]:
     """The lines and blocks of a page; parts beside the article become ``WINDOW`` empty lines."""
-    page = _UNSEEN.sub("\n", _COMMENT.sub("", page))
+    page = _without_unseen(page)
     out: list[Line] = []
     text, linked, link, article, articles = [], 0, 0, [0], 0
     skip, depth, at = "", 0, 0  # the element being left out, and how many of its name are open
@@ -115,10 +158,7 @@ def lines(page: str) -> list[Line]:
                 article.append(article[-1] or articles)
         if closing or name in _VOID or attributes.endswith("/"):
             continue
-        names = " ".join(x.strip("\"'") for x in _NAMED.findall(attributes)) if attributes else ""
-        beside = name in _ASIDE or name == "header" and not article[-1] or (
-            names and name not in ("html", "body", "article", "main") and _ASIDE_NAMES.search(names) and not _BODY_NAMES.search(names))
-        if beside:
+        if _beside(name, attributes, bool(article[-1])):
             end_line()
             out += [Line("", 0, 0)] * WINDOW
             skip, depth = name, 1

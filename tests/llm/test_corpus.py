@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import re
+import timeit
 
 import numpy as np
 import pytest
@@ -257,6 +258,23 @@ def test_main_text_goes_on_after_an_advert():
             assert pages.main_text(x) == f"Title {one} {two} A short end. The last word."
 
 
+def test_main_text_of_an_open_head_and_of_ordinary_names():
+    text = prose(1, 80)
+    parts = ["<h2 id=navigation>Navigation</h2>", '<p class="share-price">The share price</p>', "<button>Go <p>After</p>",
+             '<section id="related-work"><p>Earlier work</p></section>', '<section id="search"><p>Search trees</p></section>']
+    for part in parts:
+        page = f"<html><head><title>Name</title><meta charset=utf-8><body><article><p>{text}</p>{part}</article>"
+        assert pages.main_text(page) == f"{text} {re.sub('<[^>]*>', '', part)}"
+    for part in ['<div class="share-buttons">Tell all</div>', '<div id="comments"><p>I agree</p></div>', "<div class='ad-slot-3'>Buy</div>",
+                 '<ul class="post related-posts"><li>More</li></ul>', '<p class="comments">9</p>']:
+        assert pages.main_text(f"<body><article><p>{text}</p>{part}</article>") == text
+
+
+def test_a_long_page_takes_time_in_proportion():
+    took = lambda n: min(timeit.repeat(lambda: pages.main_text("<article>" + "<button>x <p>some text here</p>" * n), number=1, repeat=3))
+    assert took(40_000) < 4 * took(20_000)
+
+
 def test_main_text_leaves_out_menus_and_notices_by_their_text():
     one, two, three = prose(1, 80), prose(2, 60), prose(3, 70)
     links = "".join(f'<li><a href="/{i}">{prose(i, 4)}</a></li>' for i in range(9))
