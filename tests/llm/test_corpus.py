@@ -227,15 +227,26 @@ def test_top_k_equals_brute_force(spark):
     r = np.random.default_rng(1)
     rows = [(i, [float(x) for x in r.normal(0, 0.3, 6)]) for i in range(150)]
     rows += [(150, rows[0][1]), (0, rows[0][1]), (151, None), (152, [None] * 6), (153, [float("nan")] * 6), (154, [0.0] * 6)]
-    v = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
-    got = vectors.top_k(vectors.build_index(v, block_rows=40), every=50, k=5).collect()
-    good = [(i, np.floor(np.array(x, np.float32).astype(float) * 256).astype(int)) for i, x in rows if x and x[0] is not None and x[0] == x[0]]
+    rows += [(155, [1e7, 0, 0, 0, 0, 0]), (200, [0, -1e7, 0.5, 0, 0, 0]), (156, [0, 0, 0, 3e6, 0, 9e5]), (157, [float("inf")] * 6)]
+    rows += [(None, [0, 0, 0, 0, 1e6, 0]), (None, [0, 0, 0, 0, 1e6, 0]), (158, [0, 0, 0, 0, 1e6, 0]), (250, []), (159, [0.5, 0.5])]
+    rows = [(i, x and [v if v is None else float(v) for v in x]) for i, x in rows]
+    v = spark.createDataFrame(rows, "vec_id long, embedding array<float>").repartition(3)
+    usable = [(i, x) for i, x in rows if x is not None and all(v is not None and np.isfinite(v) for v in x)]
+    good = [(i, [int(np.floor(float(np.float32(v)) * 256)) for v in x]) for i, x in usable]
     want = []
     for a, (i, x) in enumerate(good):
-        if i % 50 == 0:
-            best = sorted((-int(x @ y), j) for b, (j, y) in enumerate(good) if b != a)[:5]
-            want += [(i, n + 1, j, -s) for n, (s, j) in enumerate(best)]
-    assert sorted(map(tuple, got)) == sorted(want)
+        if i is not None and i % 50 == 0:
+            best = sorted((-sum(p * q for p, q in zip(x, y)), j is None, j or 0) for b, (j, y) in enumerate(good) if b != a)[:5]
+            want += [(i, n + 1, None if none else j, -s) for n, (s, none, j) in enumerate(best)]
+    for block_rows in (40, 1000):
+        got = vectors.top_k(vectors.build_index(v, block_rows=block_rows), every=50, k=5).collect()
+        assert sorted(map(str, map(tuple, got))) == sorted(map(str, want))
+
+
+def test_scores_beyond_64_bits_keep_their_order(spark):
+    rows = [(0, [3e38, 1.0]), (1, [3e38, 0.0]), (2, [-3e38, 0.0]), (3, [1.0, 0.0])]
+    got = vectors.top_k(vectors.build_index(spark.createDataFrame(rows, "vec_id long, embedding array<float>")), every=50).collect()
+    assert [(r["vec_id"], r["score"]) for r in got] == [(1, 2**63 - 1), (3, 2**63 - 1), (2, -2**63)]
 
 
 def test_main_text():
