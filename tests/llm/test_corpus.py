@@ -3,6 +3,7 @@ that include NULL and empty texts, repeated rows, ties and clashing column names
 
 import collections
 import hashlib
+import math
 import os
 import random
 import re
@@ -195,6 +196,40 @@ def test_a_third_of_bad_texts_does_not_raise_their_limit(spark):
     assert {r.doc_id for r in got if r.kept} == set(range(140))
 
 
+def test_verdicts_equal_limits_worked_out_in_python(spark):
+    """Sources where symbols are rare, common in all texts, or common in bad ones only get different limits."""
+    r = random.Random(8)
+
+    def text(i, symbols):
+        words = [w + "$" * (r.random() < symbols) for w in prose(i, r.randint(60, 200)).split()]
+        return "".join(w + r.choice([" "] * 9 + ["\n", "\nsame\n"]) for w in words)
+
+    rows = [(i, text(i, r.choice(chances)), lang, source) for i, (lang, source, chances) in enumerate(
+        [("en", "prose", [0, 0, 0.01])] * 80 + [("en", "prices", [0.2, 0.3, 0.4])] * 80 + [("en", "mixed", [0, 0, 0.5])] * 60 +
+        [("de", "prose", [0.02])] * 40 + [("de", None, [0, 0.3])] * 9)]
+    got = {x.doc_id: x for x in quality.judge(documents(spark, rows)).collect()}
+    groups, at = collections.defaultdict(list), lambda values, rank: sorted(values)[max(math.ceil(rank * len(values)) - 1, 0)]
+    for i, _, lang, source in rows:
+        if not got[i].base_failed:
+            groups[lang, source].append(got[i])
+            groups[lang,].append(got[i])
+    limits = collections.defaultdict(dict)
+    for m in quality.MEASURES:
+        q = {k: [at([x[m] for x in v], rank) for rank in (0.1, 0.5, 0.9)] for k, v in groups.items()}
+        usual = at([high - mid for k, (_, mid, high) in q.items() if len(k) == 2], quality.USUAL)
+        own = {k: mid + quality.SPREADS * max(mid - low, usual) for k, (low, mid, _) in q.items()}
+        for k in q:
+            n = len(groups[k])
+            limits[k][m] = (n * own[k] + quality.BORROWED * own[k[:1]]) / (n + quality.BORROWED)
+    for i, _, lang, source in rows:
+        x = got[i]
+        allowed = dict(zip(quality.MEASURES, (5 / x.word_chars, 15 / x.n_words, 5 / x.n_lines, 1)))
+        beyond = [x[m] - allowed[m] - limits[lang, source][m] for m in quality.MEASURES]
+        assert min(map(abs, beyond)) < 1e-9 or x.kept == (not x.base_failed and max(beyond) <= 0)
+    assert len({round(limits[k]["symbol_share"], 3) for k in limits if len(k) == 2}) >= 3
+    assert any(not x.kept for x in groups["en", "mixed"]) and all(x.kept for x in groups["en", "prices"])
+
+
 def test_repeated_passages_show_and_clean_documents_do_not(spark):
     shared = prose(99, 55)
     rows = [(i, f"{prose(i, 40 + i)} {shared} {prose(50 + i, 60)}", "en", "a") for i in range(8)]
