@@ -64,6 +64,7 @@ class Model:
         get, word = self.known.get, self.word
         scores = np.array([s if (s := get(w)) is not None else word(w) for w in words])
         found: list[tuple[int, int, float, float]] = []  # first, end, sum before it, sum after it
+        lower: list[int] = []  # for each, the last earlier one with a smaller sum before it; those between are never asked again
         at = np.flatnonzero(scores > 0)
         if not len(at):
             return []
@@ -71,16 +72,17 @@ class Model:
         for i in at.tolist():
             first, end, low, high = i, i + 1, float(sums[i]), float(sums[i + 1])
             j = len(found) - 1
-            while j >= 0:
-                if found[j][2] >= low:
-                    j -= 1
-                elif found[j][3] >= high:
+            while True:
+                while j >= 0 and found[j][2] >= low:
+                    j = lower[j]
+                if j < 0 or found[j][3] >= high:
                     break
-                else:  # the segments from j on are one with this
-                    first, low = found[j][0], found[j][2]
-                    del found[j:]
-                    j -= 1
+                first, low = found[j][0], found[j][2]  # the segments from j on are one with this
+                del found[j:]
+                j = lower[j]
+                del lower[len(found):]
             found.append((first, end, low, high))
+            lower.append(j)
         return [(a, b, high - low) for a, b, low, high in found]
 
     def judge(self, text: str | None) -> tuple[float, list[tuple[int, int, float]]]:

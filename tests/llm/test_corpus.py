@@ -347,6 +347,25 @@ def test_toxicity_learns_stems(spark):
     assert toxicity.fit(train.limit(0)).judge("x")[1] == []
 
 
+def test_segments_equal_their_definition_and_take_time_in_proportion():
+    """Maximal segments: the best stretch of words, and again what is best on each side of it."""
+    model = toxicity.Model({"aaaa": 1.0, "bbbb": 2.5}, other=-0.75)
+
+    def best(scores, first):
+        ends = [(sum(scores[i:j]), -i, -j) for i in range(len(scores)) for j in range(i + 1, len(scores) + 1)]
+        if not ends or max(ends)[0] <= 0:
+            return []
+        top = max(ends)[0]
+        i, j = min(((-i, -j) for s, i, j in ends if s == top), key=lambda x: (x[1] - x[0], x))
+        return best(scores[:i], first) + [(first + i, first + j, top)] + best(scores[j:], first + j)
+
+    for seed in range(60):
+        words = random.Random(seed).choices(["aaaa", "bbbb", "cc", "dd"], k=24)
+        assert sum(s for *_, s in model.segments(words)) == sum(s for *_, s in best([model.word(w) for w in words], 0))
+    took = lambda n: min(timeit.repeat(lambda: model.segments(["aaaa", "cc", "cc"] * n), number=1, repeat=3))
+    assert took(400_000) < 4 * took(200_000)
+
+
 def test_languages_on_held_out_rows(spark):
     letters = {"en": "thaeroni", "de": "schugeni", "fr": "éauxtrel", "es": "ciónalsd"}
     rows = [(i, prose(i, 40, letters[k]), k, "a", 0) for k in letters for i in range(30)]
