@@ -247,15 +247,16 @@ def predict_overdue(silver: DataFrame, before=CUTOFF) -> DataFrame:
 # Volume forecast ---------------------------------------------------------------------------
 HORIZON = 14
 HISTORY_DAYS = 28
+CUTOFF_DAY = dt.date(2025, 6, 25)
 
 
-def daily_series(silver: DataFrame, days: int = HISTORY_DAYS) -> tuple[DataFrame, dt.date, dt.date]:
-    """Daily request counts per (agency, complaint type) over the last ``days`` days, zero days
-    included, and the span. Every series of the table is there, also one without recent requests."""
+def daily_series(silver: DataFrame, days: int = HISTORY_DAYS, today=CUTOFF_DAY) -> tuple[DataFrame, dt.date, dt.date]:
+    """Daily request counts per (agency, complaint type) over the last ``days`` days before ``today``, zero days
+    included, and the span. Every series of the table is there, also one without recent requests; wrong dates
+    from ``today`` on or long ago do not move the span."""
+    hi = as_date(today) - dt.timedelta(days=1)
+    lo = hi - dt.timedelta(days=days - 1)
     s = silver.where(F.col(S.SILVER_KEY).isNotNull() & F.col("dt_created").isNotNull())
-    lo, hi = s.agg(F.min(F.to_date("dt_created")), F.max(F.to_date("dt_created"))).first()
-    if hi is not None:
-        lo = max(lo, hi - dt.timedelta(days=days - 1))
     counts = s.groupBy(F.col("cd_agency").alias("_a"), F.col("nm_complaint_type").alias("_t"),
                        F.to_date("dt_created").alias("_d")).agg(F.count(F.lit(1)).alias("_n"))
     series = counts.select(F.col("_a").alias("cd_agency"), F.col("_t").alias("nm_complaint_type")).distinct()
@@ -267,10 +268,10 @@ def daily_series(silver: DataFrame, days: int = HISTORY_DAYS) -> tuple[DataFrame
 
 
 def forecast_from(series: DataFrame, last: dt.date, horizon: int = HORIZON,
-                  weekday_weight: float = 0.0, history_days: int = HISTORY_DAYS, stat: str = "median") -> DataFrame:
+                  weekday_weight: float = 0.0, history_days: int = HISTORY_DAYS, stat: str = "mean") -> DataFrame:
     """Next ``horizon`` days after ``last``: a blend of the same weekday's and all days' typical
-    count over the last ``history_days`` days. The median is the point forecast that minimises
-    absolute error, and most series are sparse (mostly zero days)."""
+    count over the last ``history_days`` days. Most series are sparse, so their medians would be zero; means
+    add up to the volume to expect."""
     keys = ["cd_agency", "nm_complaint_type"]
     recent = series.where((F.col("day") > F.lit(last - dt.timedelta(days=history_days))) & (F.col("day") <= F.lit(last)))
     typical = F.avg("n") if stat == "mean" else F.percentile("n", 0.5)
@@ -285,14 +286,16 @@ def forecast_from(series: DataFrame, last: dt.date, horizon: int = HORIZON,
     return j.select(*[future[k] for k in keys], future["day"], f.alias("forecast_requests"))
 
 
-def forecast_daily_volume(silver: DataFrame, horizon: int = HORIZON) -> DataFrame:
-    series, _, last = daily_series(silver)
+def forecast_daily_volume(silver: DataFrame, horizon: int = HORIZON, today=CUTOFF_DAY) -> DataFrame:
+    """Requests to expect per agency and complaint type on each of the ``horizon`` days from ``today`` on."""
+    series, _, last = daily_series(silver, today=today)
     return forecast_from(series, last, horizon)
 
 
-def backtest_mae(silver: DataFrame, horizon: int = HORIZON, **method) -> tuple[float, float]:
-    """(forecast MAE, MAE of repeating the last week) over the final ``horizon`` days, forecasting
-    from the days before them."""
+def backtest_rmse(silver: DataFrame, horizon: int = HORIZON, **method) -> tuple[float, float]:
+    """(root mean squared error of the forecast, that of repeating the last week's mean) over the final ``horizon``
+    days, forecasting from the days before them. Absolute errors would favour forecasts of zero, since
+    most series are empty on most days."""
     series, _, last = daily_series(silver, horizon + max(HISTORY_DAYS, method.get("history_days", 0)))
     cut = last - dt.timedelta(days=horizon)
     fc = forecast_from(series.where(F.col("day") <= F.lit(cut)), cut, horizon, **method)
@@ -303,6 +306,6 @@ def backtest_mae(silver: DataFrame, horizon: int = HORIZON, **method) -> tuple[f
     a = actual.alias("a")
     j = (a.join(fc.alias("f"), [F.col(f"a.{k}").eqNullSafe(F.col(f"f.{k}")) for k in keys + ["day"]], "left")
          .join(naive.alias("b"), [F.col(f"a.{k}").eqNullSafe(F.col(f"b.{k}")) for k in keys], "left"))
-    r = j.agg(F.avg(F.abs(F.coalesce(F.col("f.forecast_requests"), F.lit(0.0)) - F.col("a.n"))),
-              F.avg(F.abs(F.coalesce(F.col("b._naive"), F.lit(0.0)) - F.col("a.n")))).first()
+    error = lambda c: F.sqrt(F.avg((F.coalesce(F.col(c), F.lit(0.0)) - F.col("a.n")) ** 2))
+    r = j.agg(error("f.forecast_requests"), error("b._naive")).first()
     return r[0], r[1]

@@ -54,7 +54,7 @@ def test_forecast_covers_fourteen_days_and_beats_last_week(spark, sf):
     out = R.forecast_daily_volume(spark, sf)
     days = sorted(r[0] for r in out.select("day").distinct().collect())
     assert len(days) == 14 and days[0] == dt.date(2025, 6, 25)
-    fc, naive = P.backtest_mae(silver)
+    fc, naive = P.backtest_rmse(silver)
     assert fc <= naive
 
 
@@ -72,3 +72,13 @@ def test_one_wrong_year_does_not_widen_the_forecast(spark, sf):
     series, first, last = P.daily_series(silver.unionByName(typo))
     assert (last - first).days == P.HISTORY_DAYS - 1
     assert series.select("day").distinct().count() == P.HISTORY_DAYS
+
+
+def test_forecast_totals_are_realistic_whatever_dates_are_wrong(spark, sf):
+    silver = silver_requests(spark, sf)
+    day = F.to_date("dt_created")
+    recent = silver.where(F.col("id_service_request").isNotNull() & day.between("2025-05-28", "2025-06-24")).count()
+    typo = silver.where(F.col("id_service_request").isNotNull()).limit(1).withColumn("dt_created", F.lit("2099-06-01").cast("timestamp_ntz"))
+    out = P.forecast_daily_volume(silver.unionByName(typo))
+    first, last, total = out.agg(F.min("day"), F.max("day"), F.sum("forecast_requests")).first()
+    assert (first, last) == (dt.date(2025, 6, 25), dt.date(2025, 7, 8)) and abs(total - recent / 2) < 1e-6 * recent
