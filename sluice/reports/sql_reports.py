@@ -436,12 +436,11 @@ FROM at_risk QUALIFY n_closed > 0
 """
 
 FILLED_COORDINATES_SQL = """
-WITH pairs AS (
-  SELECT nm_incident_address AS a, cd_borough AS b, vl_latitude AS y, vl_longitude AS x,
-         row_number() OVER (PARTITION BY nm_incident_address, cd_borough ORDER BY count(*) DESC, vl_latitude, vl_longitude) AS rn
+WITH counted AS (
+  SELECT nm_incident_address AS a, cd_borough AS b, vl_latitude AS y, vl_longitude AS x, count(*) AS n
   FROM silver_requests
   WHERE vl_latitude IS NOT NULL AND vl_longitude IS NOT NULL AND nm_incident_address IS NOT NULL GROUP BY ALL
-)
+), pairs AS (SELECT *, row_number() OVER (PARTITION BY a, b ORDER BY n DESC, y, x) AS rn FROM counted)
 SELECT id_service_request,
        CASE WHEN vl_latitude IS NULL OR vl_longitude IS NULL THEN y ELSE vl_latitude END AS vl_latitude,
        CASE WHEN vl_latitude IS NULL OR vl_longitude IS NULL THEN x ELSE vl_longitude END AS vl_longitude,
