@@ -2,8 +2,10 @@
 
 Texts are cut by the vocabulary's split pattern. The distinct words of a batch that are not known
 yet lie in one flat array of symbols; each round looks up every neighbouring pair by binary search
-in the sorted merge table, takes each word's pair of lowest rank and merges it everywhere in that
-word, until no pair of any word can be merged.
+in the sorted merge table and merges those whose turn cannot be changed by any other merge, until no
+pair of any word can be merged. These are each word's pairs of lowest rank, and all pairs that rank
+below both neighbours and below whatever a merge in that word could make possible. So the number of
+rounds depends on the merge table and hardly on the length of a word.
 """
 
 from __future__ import annotations
@@ -55,6 +57,11 @@ class Vocabulary:
         order = np.argsort(pairs)
         self.pairs, self.ranks = pairs[order], order
         self.merged = np.array([vocab[a + b] for a, b in merges], np.int64)
+        # The lowest rank that a merge can make possible: that of any pair with its new symbol.
+        ranks, lowest = np.arange(len(merges)), np.full(self.size, len(merges))
+        for side in (0, 1):
+            np.minimum.at(lowest, np.array([vocab[m[side]] for m in merges], np.int64), ranks)
+        self.follows = np.append(np.maximum(lowest[self.merged], ranks + 1), len(merges))
         self.words = regex.compile(SPLIT)
         self.cut = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
         self.known = {token: np.int32(i).tobytes() for token, i in self.special.items()}
@@ -72,15 +79,17 @@ class Vocabulary:
             rank = np.append(rank, none)
             starts = np.flatnonzero(np.append(True, owner[1:] != owner[:-1]))
             lengths = np.diff(np.append(starts, len(symbols)))
-            lowest = np.repeat(np.minimum.reduceat(rank, starts), lengths)
-            ended = lowest == none
+            ended = np.repeat(np.minimum.reduceat(rank, starts) == none, lengths)
             done_symbols.append(symbols[ended])
             done_owner.append(owner[ended])
-            left = np.flatnonzero((rank == lowest) & ~ended)
+            # Pairs below this rank keep their ranks: no merge in the word makes a new pair below it.
+            settled = rank < np.repeat(np.minimum.reduceat(self.follows[rank], starts), lengths)
             # Of overlapping occurrences ("aaa"), every second one counts, from the left.
-            runs = np.flatnonzero(np.append(True, np.diff(left) != 1)) if len(left) else left
-            place = np.arange(len(left)) - np.repeat(runs, np.diff(np.append(runs, len(left))))
-            left = left[place % 2 == 0]
+            runs = np.flatnonzero(np.append(True, rank[1:] != rank[:-1]))
+            sizes = np.diff(np.append(runs, len(rank)))
+            place = np.arange(len(rank)) - np.repeat(runs, sizes)
+            first = np.repeat(np.append(True, rank[runs[1:]] < rank[runs[1:] - 1]), sizes)
+            left = np.flatnonzero(settled & first & (place % 2 == 0) & np.append(rank[:-1] <= rank[1:], True))
             symbols[left] = self.merged[rank[left]]
             keep = ~ended
             keep[left + 1] = False
