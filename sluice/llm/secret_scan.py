@@ -8,6 +8,7 @@ Rules that no trigram can stand for, such as runs of hexadecimal digits, are sea
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from re import _constants as op
 from re import _parser as parser
@@ -47,6 +48,8 @@ RULES = (
     Rule("login_url", r"[A-Za-z][A-Za-z0-9+.-]{1,20}://[^\s/:@]++:[^\s/:@]++@"),
 )
 BASE = ("assign", "access", "hex")
+#: Characters of the stretches in which secrets are replaced.
+STRETCH = 4096
 
 
 def trigram_query(pattern: str) -> list[frozenset[str]]:
@@ -97,23 +100,37 @@ def candidates(docs: DataFrame, rules: tuple[Rule, ...] = RULES, text: str = "te
     return met.select("text_key", kinds.alias("kinds")).where(F.size("kinds") > 0)
 
 
+def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """The running sum, maximum or the like of an array of whole numbers. Each step combines every
+    value with the one twice as far before it as in the last step, so thousands of values take few steps."""
+    steps = F.filter(F.array(*[F.lit(1 << i) for i in range(31)]), lambda s: s < F.size(values))
+    return F.aggregate(steps, values, lambda done, s: F.transform(
+        done, lambda x, i: F.when(i >= s, combine(x, F.get(done, i - s))).otherwise(x)))
+
+
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is worked out once, however often ``use`` names it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def _matches(text: Column, rule: Rule, number: int) -> Column:
     """Spans of the rule's matches. What lies between them comes from splitting at the matches, so
     the lengths of both give the positions."""
-    between = F.split(text, rule.pattern, -1)
-    whole = F.regexp_extract_all(text, F.lit(rule.pattern), F.lit(0))
-    value = F.regexp_extract_all(text, F.lit(rule.pattern), F.lit(rule.group))
-    parts = F.arrays_zip(F.slice(between, F.lit(1), F.size(whole)).alias("gap"), whole.alias("all"), value.alias("value"))
-    none = F.array().cast("array<struct<start:int,number:int,end:int,kind:string>>")
+    lengths = lambda parts: F.transform(parts, F.length)
+    parts = F.arrays_zip(
+        lengths(F.regexp_extract_all(text, F.lit(rule.pattern), F.lit(0))).alias("all"),
+        lengths(F.regexp_extract_all(text, F.lit(rule.pattern), F.lit(rule.group))).alias("value"),
+        lengths(F.split(text, rule.pattern, -1)).alias("gap"))  # one more than matches: what follows the last
+
+    def span(p: Column, end: Column) -> Column:
+        return F.when(p["value"] >= rule.least, F.struct(
+            (end - p["all"]).alias("start"), F.lit(number).alias("number"), end.alias("end"), F.lit(rule.kind).alias("kind")))
 
-    def step(a: Column, p: Column) -> Column:
-        start = a["at"] + F.length(p["gap"])
-        end = start + F.length(p["all"])
-        span = F.struct(start.alias("start"), F.lit(number).alias("number"), end.alias("end"), F.lit(rule.kind).alias("kind"))
-        return F.struct(end.alias("at"), F.when(F.length(p["value"]) >= rule.least, F.array_append(a["out"], span)).otherwise(
-            a["out"]).alias("out"))
+    def spans(parts: Column) -> Column:
+        steps = F.transform(parts, lambda p: p["gap"] + F.coalesce(p["all"], F.lit(0)))
+        return F.array_compact(F.zip_with(parts, _with(steps, lambda s: _running(s, lambda a, b: a + b)), span))
 
-    return F.aggregate(parts, F.struct(F.lit(0).alias("at"), none.alias("out")), step, lambda a: a["out"])
+    return _with(parts, spans)
 
 
 def find(docs: DataFrame, rules: tuple[Rule, ...] = RULES, text: str = "text") -> DataFrame:
@@ -136,13 +153,22 @@ def redact(found: DataFrame, text: str = "text") -> DataFrame:
     """``found`` with every secret in ``text`` replaced by its kind in brackets; of secrets that
     overlap the first gives the name."""
     t = F.col(text)
+    # Stretches of the text, so that no piece is looked for from the start of a very long one.
+    stretches = F.regexp_extract_all(t, F.lit(f"(?s).{{1,{STRETCH}}}"), F.lit(0))
+
+    def between(cut: Column, start: Column, end: Column) -> Column:
+        first = F.floor(start / STRETCH).cast("int")
+        near = F.array_join(F.slice(cut, first + 1, F.floor(end / STRETCH).cast("int") - first + 1), "")
+        return F.substring(near, start - first * STRETCH + 1, end - start)
+
+    def clean(cut: Column, ends: Column) -> Column:
+        def piece(s: Column, i: Column) -> Column:
+            before = F.when(i > 0, F.get(ends, i - 1)).otherwise(0)
+            return F.when(s["start"] >= before, F.concat(between(cut, before, s["start"]), F.lit("["), s["kind"], F.lit("]")))
 
-    def step(a: Column, s: Column) -> Column:
-        new = F.concat(F.substring(t, a["at"] + 1, s["start"] - a["at"]), F.lit("["), s["kind"], F.lit("]"))
-        return F.struct(F.greatest(a["at"], s["end"]).alias("at"), F.when(s["start"] >= a["at"], F.array_append(
-            a["out"], new)).otherwise(a["out"]).alias("out"))
+        rest = between(cut, F.element_at(ends, -1), F.length(t))
+        return F.concat(F.array_join(F.transform("secrets", piece), ""), rest)
 
-    clean = F.aggregate(
-        "secrets", F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("out")), step,
-        lambda a: F.concat(F.array_join(a["out"], ""), F.substring(t, a["at"] + 1, F.length(t))))
-    return found.withColumn(text, F.when(F.size("secrets") > 0, clean).otherwise(t))
+    ends = _with(F.transform("secrets", lambda s: s["end"]), lambda e: _running(e, F.greatest))
+    redacted = _with(stretches, lambda cut: _with(ends, lambda e: clean(cut, e)))
+    return found.withColumn(text, F.when(F.size("secrets") > 0, redacted).otherwise(t))
