@@ -32,7 +32,8 @@ def alternating_weight() -> Column:
 
 def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document a mix of one and a half times the corpus takes."""
-    parts = mixing.mix(_table(spark, folder, "documents").select("doc_id", "text", "source"), alternating_weight(), 1.5, 2.0)
+    docs = _table(spark, folder, "documents").select("doc_id", "text", "source")
+    parts = mixing.mix(docs, alternating_weight(), 1.5, 2.0, texts=False)
     return parts.groupBy("document").agg(
         F.first("doc_id").alias("doc_id"), F.first("size").alias("size"), F.first("source_size").alias("source_size"),
         F.first("target").alias("target"), F.sum("taken").alias("taken")).drop("document")

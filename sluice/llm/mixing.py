@@ -69,7 +69,7 @@ def slots(targets: DataFrame, block_words: int = BLOCK_WORDS, shards: int = SHAR
 
 
 def mix(docs: DataFrame, weight: Column, total: float = 1.0, most: float = 2.0, block_words: int = BLOCK_WORDS,
-        shards: int = SHARDS) -> DataFrame:
+        shards: int = SHARDS, texts: bool = True) -> DataFrame:
     """The parts of documents that make up a mix of the sources by weight.
 
     ``weight`` is a positive column of the number ``source_number`` (the place of a source in code
@@ -79,7 +79,7 @@ def mix(docs: DataFrame, weight: Column, total: float = 1.0, most: float = 2.0,
     * ``document``: a number of the document's own (ids may repeat);
     * ``shard``, ``round``, ``first_word``, ``taken``: a part's shard, how often the source came before,
       its first word in the document, and its words;
-    * ``part``: the text of the part.
+    * ``part``: the text of the part (NULL unless ``texts``, which saves cutting them where only counts matter).
 
     Documents (and parts of them) that the mix leaves out have one row with ``taken`` 0, as have documents
     without words. Columns of these names in ``docs`` are replaced.
@@ -111,12 +111,20 @@ def mix(docs: DataFrame, weight: Column, total: float = 1.0, most: float = 2.0,
     last = F.floor((F.col("_at") + F.col("size") - 1) / b)
     blocks = F.when(F.col("size") > 0, F.sequence(F.floor(F.col("_at") / b), last)).otherwise(
         F.array(-1 - F.pmod("document", F.lit(1 << 20))))
-    cut = packed.withColumn("block", F.explode(blocks)).withColumns({
-        "first_word": F.greatest(F.col("block") * b - F.col("_at"), F.lit(0)),
-        "_end": F.greatest(F.least((F.col("block") + 1) * b - F.col("_at"), F.col("size")), F.lit(0))})
-    whole = F.col("_end") - F.col("first_word") >= F.col("size")
-    cut = cut.withColumn("part", F.when(whole, F.col("text")).otherwise(F.array_join(F.slice(
-        pieces("text"), (F.col("first_word") + 1).cast("int"), (F.col("_end") - F.col("first_word")).cast("int")), "")))
+    first = lambda block: F.greatest(block * b - F.col("_at"), F.lit(0))
+    end = lambda block: F.greatest(F.least((block + 1) * b - F.col("_at"), F.col("size")), F.lit(0))
+
+    def cut_up(found: Column) -> Column:
+        return F.transform(blocks, lambda block: F.struct(block.alias("block"), F.array_join(F.slice(
+            found, (first(block) + 1).cast("int"), (end(block) - first(block)).cast("int")), "").alias("part")))
+
+    # A document of many blocks is split into words once, and each block takes its slice.
+    several = F.get(F.transform(F.array(pieces("text")), cut_up), F.lit(0))
+    one = F.transform(blocks, lambda block: F.struct(block.alias("block"), F.col("text").alias("part")))
+    none = F.transform(blocks, lambda block: F.struct(block.alias("block"), F.lit(None).cast("string").alias("part")))
+    cut = packed.withColumn("_cut", F.explode(F.when(F.size(blocks) > 1, several).otherwise(one) if texts else none))
+    cut = cut.withColumns({"block": F.col("_cut.block"), "part": F.col("_cut.part")}).drop("_cut")
+    cut = cut.withColumns({"first_word": first(F.col("block")), "_end": end(F.col("block"))})
     # Slots grow with the documents too, though the rows they are made from look small enough to broadcast.
     mixed = cut.join(slots(targets, block_words, shards).hint("merge"), ["source_key", "block"], "left")
     taken = F.least("_end", F.col("block") * b + F.col("take") - F.col("_at")) - F.col("first_word")
