@@ -14,13 +14,16 @@ covering radius plus the threshold. Two fingerprints within the threshold theref
 home of either, and only fingerprints at the same anchor are compared.
 
 Fingerprints at one anchor that are already connected are not linked again, so the links written
-stay close to the number of fingerprints even where thousands of near copies meet.
+stay close to the number of fingerprints even where thousands of near copies meet. Where more than
+``CROWD`` fingerprints meet at an anchor, they are dealt out once more: of the eight bytes of two
+fingerprints within the threshold at least four agree, so the two meet at one of the 70 choices of
+four bytes, together with far fewer others.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import accumulate
+from itertools import accumulate, combinations
 
 import numpy as np
 import pandas as pd
@@ -38,6 +41,7 @@ SHINGLE_WORDS, SEED, MAX_BITS = 4, 42, 4
 # Six blocks as (first bit, width), and the choices of three of them.
 BLOCKS = ((0, 11), (11, 10), (21, 11), (32, 10), (42, 11), (53, 11))
 CHOICES = ((3, 4, 5), (2, 4, 5), (5, 0, 1), (4, 0, 1), (1, 2, 3), (0, 2, 3))
+CROWD = 20_000  # fingerprints that are compared with one another at one anchor
 CODE_BITS = 31  # length of the Hamming code; its parity checks are the binary digits of 1..31
 
 
@@ -147,39 +151,72 @@ def links_at_anchors(keys: np.ndarray, prints: np.ndarray, home: np.ndarray,
     return prints[a].view(np.int64), prints[b].view(np.int64)
 
 
-def _compare(max_bits: int):
+def _compare(max_bits: int, crowd: int | None):
+    """Compares the fingerprints of each anchor. With ``crowd``, those of an anchor with more than that many
+    are passed on, as rows without a ``dst``, and never lie in memory together."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple] = []  # rows of the last anchor seen, which the next batch may continue
+        crowded = None  # the last anchor seen, if its rows are passed on
 
-        def links(rows):
-            a, b = links_at_anchors(*rows, max_bits)
-            return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["src", "dst"])
+        def out(src, dst=None):
+            return pa.RecordBatch.from_arrays(
+                [pa.array(src), pa.nulls(len(src), pa.int64()) if dst is None else pa.array(dst)], ["src", "dst"])
 
         for batch in batches:
             rows = tuple(batch.column(i).to_numpy(zero_copy_only=False) for i in range(3))
+            if len(rows[0]) and rows[0][0] == crowded:
+                more = np.searchsorted(rows[0], crowded, side="right")
+                yield out(rows[1][:more])
+                rows = tuple(x[more:] for x in rows)
             if not len(rows[0]):
                 continue
-            if held and rows[0][-1] == held[0][0][0]:
-                held.append(rows)
-                continue
+            crowded = None
             rows = tuple(np.concatenate(x) for x in zip(*held, rows))
-            last = np.searchsorted(rows[0], rows[0][-1])
+            if crowd is not None:
+                starts = np.flatnonzero(np.append(True, rows[0][1:] != rows[0][:-1]))
+                sizes = np.diff(np.append(starts, len(rows[0])))
+                if sizes[-1] > crowd:
+                    crowded = rows[0][-1]
+                large = np.repeat(sizes > crowd, sizes)
+                if large.any():
+                    yield out(rows[1][large])
+                    rows = tuple(x[~large] for x in rows)
+            last = len(rows[0]) if crowded is not None else np.searchsorted(rows[0], rows[0][-1])
             if last:
-                yield links(tuple(x[:last] for x in rows))
-            held = [tuple(x[last:].copy() for x in rows)]
+                yield out(*links_at_anchors(*(x[:last] for x in rows), max_bits))
+            held = [tuple(x[last:].copy() for x in rows)] if last < len(rows[0]) else []
         if held:
-            yield links(tuple(np.concatenate(x) for x in zip(*held)))
+            yield out(*links_at_anchors(*held[0], max_bits))
     return run
 
 
-def near_links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
+def _deal_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sends every fingerprint to each choice of four of its bytes."""
+    for batch in batches:
+        prints = batch.column(0).to_numpy()
+        for c, choice in enumerate(combinations(range(8), 4)):
+            value = sum((prints.view(np.uint64) >> np.uint64(8 * b) & np.uint64(255)) << np.uint64(8 * i) for i, b in enumerate(choice))
+            keys = (value | np.uint64(c << 40)).view(np.int64)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(keys), pa.array(prints), pa.array(np.full(len(prints), True))], ["anchor", "fingerprint", "home"])
+
+
+def near_links(prints: DataFrame, max_bits: int = MAX_BITS, crowd: int = CROWD) -> DataFrame:
     """(src, dst): links that connect all distinct fingerprints within ``max_bits`` (at most 4)."""
     if not 0 <= max_bits <= MAX_BITS:
         raise ValueError(f"the anchors cover up to {MAX_BITS} differing bits")
     prepare(prints)
-    sent = prints.select("fingerprint").distinct().mapInArrow(_send, "anchor long, fingerprint long, home boolean")
-    met = sent.repartition("anchor").sortWithinPartitions("anchor")
-    return met.mapInArrow(_compare(max_bits), "src long, dst long").distinct()
+
+    def compared(sent: DataFrame, crowd: int | None) -> DataFrame:
+        met = sent.repartition("anchor").sortWithinPartitions("anchor")
+        return met.mapInArrow(_compare(max_bits, crowd), "src long, dst long").distinct()
+
+    schema = "anchor long, fingerprint long, home boolean"
+    links = compared(prints.select("fingerprint").distinct().mapInArrow(_send, schema), crowd).checkpoint()
+    crowded = links.where("dst is null").select("src")
+    if crowded.isEmpty():
+        return links
+    return links.where("dst is not null").unionByName(compared(crowded.mapInArrow(_deal_out, schema), None))
 
 
 def near_duplicate_classes(prints: DataFrame, max_bits: int = MAX_BITS, id_col: str = "doc_id") -> DataFrame:
@@ -200,10 +237,15 @@ def near_duplicate_classes(prints: DataFrame, max_bits: int = MAX_BITS, id_col:
 def keep_one_of_each(docs: DataFrame, max_bits: int = MAX_BITS, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """``docs`` without near duplicates: of each class the row with the smallest ``doc_id`` stays
     (ids that are NULL come last; rows that share the smallest id leave one)."""
-    plain = docs.select("doc_id", "text")
-    prints = with_fingerprints(plain, shingle_words=shingle_words).select("doc_id", "fingerprint").checkpoint()
+    # The documents to keep are found by ids and hashes alone; the texts then travel once, to be matched with them.
+    key = F.xxhash64("doc_id", "text")
+    prints = with_fingerprints(docs.select("doc_id", "text"), shingle_words=shingle_words).select(
+        "doc_id", "fingerprint", key.alias("_document")).checkpoint()
     classes = near_duplicate_classes(prints, max_bits)
-    firsts = with_fingerprints(docs, shingle_words=shingle_words).join(classes, "fingerprint").where(
-        F.col("doc_id").eqNullSafe(F.col("component_id")))
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_document"))
+    least = prints.groupBy("fingerprint").agg(first.alias("_first"))
+    kept = least.join(classes, "fingerprint").groupBy("root").agg(F.min("_first").alias("_first")).select(
+        F.col("_first._document").alias("_document"))
     row = F.struct(*[F.col(c) for c in docs.columns])
-    return firsts.groupBy("root").agg(F.min_by(row, F.xxhash64("text")).alias("row")).select("row.*")
+    return docs.select(key.alias("_document"), row.alias("_row")).join(kept, "_document").groupBy("_document").agg(
+        F.first("_row").alias("_row")).select("_row.*")
