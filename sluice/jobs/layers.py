@@ -166,3 +166,22 @@ def recover_missed_from_export(spark: SparkSession, folder: str) -> DataFrame:
 def gold_clean_labels(spark: SparkSession, folder: str) -> DataFrame:
     """Gold of all days of silver_requests, with one spelling for each label."""
     return build_clean_gold(silver_requests(spark, folder))
+
+
+def repair_quarantined_rows(spark: SparkSession, folder: str, run_time=DEFAULT_RUN_TIME) -> DataFrame:
+    """Quarantines the landed records that fail typing, then brings back those with minor faults; returns the rows
+    added to bronze."""
+    lake = Lake(spark, tables.new_workspace(spark, "repair_quarantined"), bronze_base=f"{folder}/bronze_requests.parquet")
+    lake.seed_silver(silver_requests(spark, folder))
+    staging = f"{lake.root}/typed"
+    repair.type_once(raw_requests(spark, folder), staging)
+    tables.append(repair.rejected_records(lake, staging), lake.quarantine_path, "load_day")
+    return repair.repair_quarantined(lake, run_time)
+
+
+def undo_bad_fetch(spark: SparkSession, folder: str, start="2025-05-05", end="2025-05-08", run_time=DEFAULT_RUN_TIME) -> DataFrame:
+    """Builds all tables from the landed records, then takes back those of a period of fetches; returns the gold table."""
+    lake, raw = Lake(spark, tables.new_workspace(spark, "undo_bad_fetch")), raw_requests(spark, folder)
+    repair.rebuild(lake, raw, run_time)
+    repair.take_back_fetches(lake, raw, start, end, run_time)
+    return lake.gold()

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sluice import schemas as S
 from sluice.jobs.common import (DEFAULT_DAY, DEFAULT_RUN_TIME, bronze_requests, raw_requests,
                                 silver_requests, table)
+from sluice.operators import checks
 from sluice.operators import merge_audit as MA
 from sluice.operators.merge import merge_rows
 from sluice.operators.silver import build_silver_day
@@ -225,3 +227,15 @@ def time_to_close_curve(spark: SparkSession, folder: str, moment=O.DEFAULT_MOMEN
 
 def fill_missing_coordinates(spark: SparkSession, folder: str) -> DataFrame:
     return places.fill_missing_coordinates(silver_requests(spark, folder))
+
+
+def complaint_hotspots(spark: SparkSession, folder: str) -> DataFrame:
+    return places.complaint_hotspots(silver_requests(spark, folder))
+
+
+def borough_wait_adjusted(spark: SparkSession, folder: str) -> DataFrame:
+    return waiting.borough_wait_adjusted(silver_requests(spark, folder))
+
+
+def gold_quality_over_time(spark: SparkSession, folder: str) -> DataFrame:
+    return checks.failing_shares(silver_requests(spark, folder), S.SILVER_KEY, "dt_created")

@@ -174,7 +174,7 @@ def _typed_value(v: str, kind: str, limit) -> tuple[str, str]:
         return (f"TRY_CAST({v} AS TIMESTAMP)",
                 f"{v} IS NULL OR (regexp_full_match({v}, '{_TIME}') AND TRY_CAST({v} AS TIMESTAMP) IS NOT NULL)")
     if kind == S.COORD:
-        return (f"CAST(CAST(CAST({v} AS FLOAT) AS DOUBLE) AS DECIMAL(10,7))",
+        return (f"TRY_CAST(CAST(TRY_CAST({v} AS FLOAT) AS DOUBLE) AS DECIMAL(10,7))",
                 f"{v} IS NULL OR (regexp_full_match({v}, '{_NUM}') AND abs(TRY_CAST({v} AS DOUBLE)) < 1000)")
     if limit is None:
         return v, "true"
@@ -311,3 +311,17 @@ WITH {_SPELLINGS}, cleaned AS (
 )
 SELECT {_GOLD_SELECT} FROM cleaned WHERE dt_created IS NOT NULL {_GOLD_GROUP}
 """
+
+_MINOR = [(c, expr, ok) for c, expr, ok in _RAW_TYPED if c not in ("unique_key", "created_date", "closed_date")]
+_ESSENTIAL_VALID = " AND ".join(f"({ok})" for c, _, ok in _RAW_TYPED if c in ("unique_key", "created_date", "closed_date"))
+REPAIRED_ROWS_SQL = f"""
+SELECT {", ".join(f"CASE WHEN {ok} THEN {expr} END AS {c}" for c, expr, ok in _RAW_TYPED)}
+FROM raw_requests WHERE {_ESSENTIAL_VALID} AND NOT ({" AND ".join(f"({ok})" for _, _, ok in _MINOR)})
+"""
+
+GOLD_WITHOUT_BAD_FETCH_SQL = f"""
+WITH other_fetches AS (
+  SELECT * FROM raw_requests
+  WHERE NOT (fetched_at >= TIMESTAMPTZ '2025-05-05 00:00:00+00' AND fetched_at < TIMESTAMPTZ '2025-05-08 00:00:00+00')
+) SELECT * FROM ({GOLD_REBUILT_FROM_RAW_SQL.replace("FROM raw_requests", "FROM other_fetches")})
+"""

@@ -67,15 +67,30 @@ class Lake:
                     if n.startswith("epoch=")), default=-1)
 
     def rewrite_bronze(self, change: Callable[[DataFrame], DataFrame]) -> None:
-        """Writes ``change`` of all bronze rows to a new folder, then switches the table to it in one step.
+        """Writes ``change`` of all bronze rows to a new folder, then switches the table to it in one step."""
+        commits.commit(self.spark, self.commit_log, values=self.write_bronze(change))
 
-        The base and the batches streamed so far are folded into the new folder and no longer read;
-        batches that arrive meanwhile are still added to it."""
+    def write_bronze(self, change: Callable[[DataFrame], DataFrame]) -> dict:
+        """Writes ``change`` of all bronze rows to a new folder; returns the values that put it in place when
+        they are committed.
+
+        The base, the batches streamed so far and rows added by commits are folded into the new folder and no
+        longer read; batches that arrive meanwhile are still added to it."""
         through = self.last_streamed()
         target = f"{self.root}/bronze-{uuid.uuid4().hex[:12]}"
         rows = change(self._bronze_rows(None, through)).select(*S.BRONZE_COLUMNS)
         tables.write_table(with_created_day(rows, "created_date"), target, CREATED_DAY)
-        commits.commit(self.spark, self.commit_log, values={"bronze": [target, through]})
+        return {"bronze": [target, through], "bronze_added": []}
+
+    def _added_bronze(self) -> list[str]:
+        """Folders of bronze rows that were added by a commit, together with changes to other tables."""
+        return commits.value(self.spark, self.commit_log, "bronze_added") or []
+
+    def add_bronze(self, rows: DataFrame) -> dict:
+        """Writes more bronze rows; returns the values that add them when they are committed."""
+        target = f"{self.root}/bronze-added-{uuid.uuid4().hex[:12]}"
+        tables.write_table(with_created_day(rows.select(*S.BRONZE_COLUMNS), "created_date"), target, CREATED_DAY)
+        return {"bronze_added": [*self._added_bronze(), target]}
 
     @property
     def quarantine_path(self) -> str:
@@ -136,6 +151,9 @@ class Lake:
         folder, contained = self._bronze_version()
         own = only_days(tables.read_table(self.spark, folder, S.BRONZE_SCHEMA, CREATED_DAY), CREATED_DAY, days)
         rows = own.drop(CREATED_DAY).unionByName(self.streamed_bronze(days, contained, through))
+        for added in self._added_bronze():
+            more = tables.read_table(self.spark, added, S.BRONZE_SCHEMA, CREATED_DAY)
+            rows = rows.unionByName(only_days(more, CREATED_DAY, days).drop(CREATED_DAY))
         if self.bronze_base and folder == f"{self.root}/bronze":
             base = self.spark.read.schema(S.BRONZE_SCHEMA).parquet(self.bronze_base).select(*S.BRONZE_COLUMNS)
             base = only_days(with_created_day(base, "created_date"), CREATED_DAY, days, "created_date")

@@ -448,3 +448,44 @@ SELECT id_service_request,
             WHEN y IS NULL THEN 'none' ELSE 'address' END AS source
 FROM silver_requests LEFT JOIN pairs ON rn = 1 AND nm_incident_address = a AND cd_borough IS NOT DISTINCT FROM b
 """
+
+COMPLAINT_HOTSPOTS_SQL = """
+WITH x AS (
+  SELECT nm_complaint_type AS t, CAST(floor(vl_latitude * 100) AS INT) AS a, CAST(floor(vl_longitude * 100) AS INT) AS o, count(*) AS x
+  FROM silver_requests WHERE vl_latitude IS NOT NULL AND vl_longitude IS NOT NULL GROUP BY ALL
+), cells AS (SELECT DISTINCT a, o FROM x),
+every AS (
+  SELECT types.t, cells.a, cells.o, coalesce(x.x, 0) AS x
+  FROM (SELECT DISTINCT t FROM x) types CROSS JOIN cells
+  LEFT JOIN x ON x.t IS NOT DISTINCT FROM types.t AND x.a = cells.a AND x.o = cells.o
+), stats AS (SELECT t, avg(x) AS mean, stddev_pop(x) AS sd, count(*) AS n FROM every GROUP BY t),
+sums AS (
+  SELECT e.t, e.a, e.o, any_value(e.x) AS n_here, sum(b.x) AS n_around, count(*) AS m
+  FROM every e JOIN every b ON b.t IS NOT DISTINCT FROM e.t AND b.a BETWEEN e.a - 1 AND e.a + 1 AND b.o BETWEEN e.o - 1 AND e.o + 1
+  GROUP BY e.t, e.a, e.o
+)
+SELECT s.t AS nm_complaint_type, CAST(a / 100 AS DECIMAL(10,2)) AS cell_lat, CAST(o / 100 AS DECIMAL(10,2)) AS cell_lon, n_here, n_around,
+       CASE WHEN n > 1 AND sd > 0 AND n > m THEN (n_around - m * mean) / (sd * sqrt(m * (n - m) / (n - 1))) END AS z
+FROM sums s JOIN stats ON stats.t IS NOT DISTINCT FROM s.t WHERE n_around > 0
+"""
+
+BOROUGH_WAIT_ADJUSTED_SQL = """
+WITH r AS (
+  SELECT cd_borough, date_diff('microsecond', dt_created, dt_closed) / 3600000000.0 AS hours, cd_agency, nm_complaint_type
+  FROM silver_requests WHERE dt_closed >= dt_created
+), e AS (SELECT *, avg(hours) OVER (PARTITION BY cd_agency, nm_complaint_type) AS expected FROM r)
+SELECT cd_borough, count(*) AS n_closed, avg(hours) AS mean_hours, avg(expected) AS expected_hours,
+       CASE WHEN avg(expected) <> 0 THEN avg(hours) / avg(expected) END AS ratio
+FROM e GROUP BY cd_borough
+"""
+
+GOLD_QUALITY_OVER_TIME_SQL = """
+WITH s AS (
+  SELECT CAST(dt_created AS DATE) AS day, id_service_request IS NULL AS no_id,
+         id_service_request IS NOT NULL AND count(*) OVER (PARTITION BY id_service_request) > 1 AS repeated
+  FROM silver_requests
+)
+SELECT day, 'not_null' AS "check", count(*) AS n_rows, count_if(no_id) AS n_failed, count_if(no_id) / count(*) AS share_failed FROM s GROUP BY day
+UNION ALL
+SELECT day, 'unique', count(*), count_if(repeated), count_if(repeated) / count(*) FROM s GROUP BY day
+"""

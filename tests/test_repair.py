@@ -21,6 +21,8 @@ JOBS = {
     "rebuild": (layers.rebuild_from_raw, Q.GOLD_REBUILT_FROM_RAW_SQL, S.GOLD_COLUMNS),
     "refetch": (layers.refresh_silver_from_refetch, Q.SILVER_AFTER_REFETCH_SQL, S.SILVER_COLUMNS),
     "export": (layers.recover_missed_from_export, Q.MISSED_IN_BRONZE_SQL, S.BRONZE_COLUMNS),
+    "quarantine": (layers.repair_quarantined_rows, Q.REPAIRED_ROWS_SQL, S.BRONZE_COLUMNS),
+    "bad fetch": (layers.undo_bad_fetch, Q.GOLD_WITHOUT_BAD_FETCH_SQL, S.GOLD_COLUMNS),
     "labels": (layers.gold_clean_labels, Q.GOLD_CLEAN_LABELS_SQL, S.GOLD_COLUMNS),
 }
 
@@ -104,3 +106,66 @@ def test_no_clean_groups_differ_only_in_case(spark, odd):
     gold = layers.gold_clean_labels(spark, odd)
     keys = ["dt_reference", *[F.lower(F.trim(c)) for c in S.GOLD_DIMS]]
     assert gold.groupBy(*keys).count().where("count > 1").isEmpty()
+
+
+def contents(lake):
+    """All tables but for the time of the run."""
+    return [rows(t.collect()) for t in (lake.bronze(), lake.silver().drop("dt_process"), lake.gold(), lake.quarantine())]
+
+
+def with_zip(raw, key, value):
+    return raw.withColumn("incident_zip", F.when(F.col("unique_key") == key, value).otherwise(F.col("incident_zip")))
+
+
+# Fetched on the 2nd: an older version's successor, a request of its own, a copy of another fetch's record, one without a key, a bad one.
+FETCHES = [("1", "2025-04-15T10:00:00.000", "Open", 1), ("1", "2025-04-16T10:00:00.000", "Wrong", 2), ("2", "2025-04-17T10:00:00.000", "Only", 2),
+           ("3", "2025-04-15T11:00:00.000", "Same", 1), ("3", "2025-04-15T11:00:00.000", "Same", 2), (None, "2025-04-15T12:00:00.000", "New", 1),
+           (None, "2025-04-15T13:00:00.000", "Newer", 2), ("x", "2025-04-15T09:00:00.000", "Bad", 2), ("y", "2025-04-15T09:00:00.000", "Bad", 3),
+           ("5", "2025-04-18T10:00:00.000", "Zip", 2), ("6", "2025-04-18T10:00:00.000", "Zip", 3)]
+
+
+def test_taking_back_fetches_equals_a_rebuild_without_them(spark):
+    raw = with_zip(with_zip(made_up.raw(spark, *FETCHES), "5", "1000a"), "6", "?")
+    for repaired in (False, True):
+        lake, other = (Lake(spark, tables.new_workspace(spark, "take_back")) for _ in range(2))
+        repair.rebuild(lake, raw, "2025-06-01")
+        repair.rebuild(other, raw.where("day(fetched_at) != 2"), "2025-06-01")
+        if repaired:
+            assert repair.repair_quarantined(lake, "2025-06-01").count() == 2
+            repair.repair_quarantined(other, "2025-06-01")
+        days = repair.take_back_fetches(lake, raw, "2025-05-02", "2025-05-03", "2025-06-02")
+        assert [d.day for d in days] == [15, 16, 17] + [18] * repaired
+        assert contents(lake) == contents(other)
+        assert ("2025-04-15", "Open", 1) in gold_of(lake) and not any(s == "Only" for _, s, _ in gold_of(lake))
+        assert repair.take_back_fetches(lake, raw, "2025-05-02", "2025-05-03", "2025-06-03") == []
+        assert repair.take_back_fetches(lake, raw, "2025-07-02", "2025-07-03", "2025-06-03") == []
+        assert contents(lake) == contents(other)
+    repair.rebuild(lake, raw, "2025-06-04")
+    repair.rebuild(other, raw.where("day(fetched_at) != 2"), "2025-06-04")
+    assert contents(lake) == contents(other)
+
+
+def test_repaired_rows_return_without_their_bad_value(spark, monkeypatch):
+    lake = Lake(spark, tables.new_workspace(spark, "repair"))
+    raw = made_up.raw(spark, ("1", "2025-04-15T10:00:00.000", "Open", 1), ("2", "2025-04-15T10:00:00.000", "Old", 1),
+                      ("2", "2025-04-16T10:00:00.000", "New", 1), ("x", "2025-04-15T10:00:00.000", "Bad", 1), ("4", "2025-04-15 noon", "Bad", 1))
+    bad_zip = F.when((F.col("unique_key") != "2") | (F.col("status") == "Old"), "?")
+    repair.rebuild(lake, raw.withColumn("incident_zip", bad_zip), "2025-05-01")
+    before = contents(lake)
+    assert gold_of(lake) == {("2025-04-16", "New", 1)}
+
+    def stop(*args):
+        raise InterruptedError
+
+    with monkeypatch.context() as m, pytest.raises(InterruptedError):
+        m.setattr(tables, "write_new", stop)
+        repair.repair_quarantined(lake, "2025-05-02")
+    assert contents(lake) == before
+
+    added = repair.repair_quarantined(lake, "2025-05-02").collect()
+    assert sorted((r["unique_key"], r["status"], r["incident_zip"]) for r in added) == [(1, "Open", None), (2, "Old", None)]
+    assert gold_of(lake) == {("2025-04-15", "Open", 1), ("2025-04-16", "New", 1)}
+    assert sorted(r["unique_key"] for r in lake.quarantine().collect()) == ["4", "x"] and lake.bronze().count() == 3
+    assert repair.repair_quarantined(lake, "2025-05-03").isEmpty() and lake.bronze().count() == 3
+    lake.rewrite_bronze(lambda bronze: bronze)
+    assert lake.bronze().count() == 3

@@ -46,6 +46,9 @@ CASES = {
     "silver_change_log": (R.silver_change_log, L.SILVER_CHANGE_LOG_SQL),
     "time_to_close_curve": (R.time_to_close_curve, Q.TIME_TO_CLOSE_CURVE_SQL),
     "fill_missing_coordinates": (R.fill_missing_coordinates, Q.FILLED_COORDINATES_SQL),
+    "complaint_hotspots": (R.complaint_hotspots, Q.COMPLAINT_HOTSPOTS_SQL),
+    "borough_wait_adjusted": (R.borough_wait_adjusted, Q.BOROUGH_WAIT_ADJUSTED_SQL),
+    "gold_quality_over_time": (R.gold_quality_over_time, Q.GOLD_QUALITY_OVER_TIME_SQL),
     "gold_diff_after_refresh": (R.gold_diff_after_refresh, L.GOLD_DIFF_AFTER_REFRESH_SQL),
 }
 

@@ -6,8 +6,8 @@ from decimal import Decimal
 
 import pytest
 
-from sluice.reports.places import fill_missing_coordinates
-from sluice.reports.waiting import time_to_close_curve
+from sluice.reports.places import complaint_hotspots, fill_missing_coordinates
+from sluice.reports.waiting import borough_wait_adjusted, time_to_close_curve
 from tests import made_up
 
 T = dt.datetime(2025, 4, 11)
@@ -46,3 +46,25 @@ def test_missing_coordinates_come_from_the_same_address(spark):
             (5, *b, "recorded"), (6, *b, "address"), (7, None, None, "none"), (8, *a, "recorded"), (9, None, None, "none"),
             (None, *a, "recorded"), (10, *b, "recorded"), (11, *b, "recorded"), (12, *b, "address")]
     assert Counter(tuple(r) for r in fill_missing_coordinates(silver).collect()) == Counter(want)
+
+
+def test_hotspots_score_a_cell_with_its_neighbours(spark):
+    # Four cells: three in a row with 4, 2 and 0 requests of type A, and one far away with 0 (it has only type B).
+    at = lambda lat, kind, n: [{"nm_complaint_type": kind, "vl_latitude": Decimal(lat), "vl_longitude": Decimal("-73.9")}] * n
+    silver = made_up.silver(spark, *at("40.105", "A", 4), *at("40.115", "A", 2), *at("40.125", "B", 1), *at("41.5", "B", 1),
+                            {"nm_complaint_type": "A", "vl_latitude": Decimal("40.1")})
+    found = {(r["nm_complaint_type"], str(r["cell_lat"])): (r["n_here"], r["n_around"], r["z"]) for r in complaint_hotspots(silver).collect()}
+    sd = ((4 + 16) / 4 - 1.5 ** 2) ** 0.5
+    score = lambda around, m: (around - m * 1.5) / (sd * (m * (4 - m) / 3) ** 0.5)
+    assert {k[1]: v[:2] for k, v in found.items() if k[0] == "A"} == {"40.10": (4, 6), "40.11": (2, 6), "40.12": (0, 2)}
+    assert [found["A", c][2] for c in ("40.10", "40.11", "40.12")] == pytest.approx([score(6, 2), score(6, 3), score(2, 2)])
+    assert [r["z"] for r in complaint_hotspots(made_up.silver(spark, *at("40.1", "A", 3))).collect()] == [None]
+
+
+def test_a_borough_of_slow_kinds_is_not_a_slow_borough(spark):
+    # Potholes take 10 hours everywhere; noise takes 1 hour in X and 3 in Y, so 2 are expected.
+    row = lambda borough, kind, hours: {"cd_borough": borough, "nm_complaint_type": kind, "dt_created": T, "dt_closed": T + dt.timedelta(hours=hours)}
+    silver = made_up.silver(spark, row("X", "Noise", 1), row("Y", "Noise", 3), row("Y", "Hole", 10), row("Z", "Hole", 10), row("Z", "Hole", -5),
+                            row(None, "Light", 0), {"cd_borough": "Z", "nm_complaint_type": "Hole", "dt_created": T})
+    found = {r["cd_borough"]: tuple(r)[1:] for r in borough_wait_adjusted(silver).collect()}
+    assert found == {"X": (1, 1, 2, 0.5), "Y": (2, 6.5, 6, pytest.approx(6.5 / 6)), "Z": (1, 10, 10, 1), None: (1, 0, 0, None)}
