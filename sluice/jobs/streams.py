@@ -13,9 +13,13 @@ from sluice.streaming.gold import raw_to_gold
 
 
 def _table_stream(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A table of the folder as a stream, stored as one file or as a folder of files."""
     from sluice.session import configure
 
     configure(spark)
+    path = f"{folder.rstrip('/')}/{name}.parquet"
+    if tables.is_folder(spark, path):
+        return SJ.file_stream(spark, path, "*")
     return SJ.file_stream(spark, folder, f"{name}.parquet")
 
 

@@ -19,6 +19,18 @@ def _split(df, order_col, parts, path):
         w.where(F.col("_part") == i).drop("_part").coalesce(1).write.mode("overwrite").parquet(f"{path}/part{i}")
 
 
+def _in_folders(spark, folder, name):
+    """A folder whose table ``name`` is stored as a folder of several files."""
+    root = tables.new_workspace(spark, "in-folders")
+    spark.read.parquet(f"{folder}/{name}.parquet").repartition(3).write.parquet(f"{root}/{name}.parquet")
+    return root
+
+
+def test_stream_daily_counts_reads_a_table_of_several_files(spark, odd):
+    got = streams.stream_daily_counts(spark, _in_folders(spark, odd, "raw_requests"))
+    assert_same(got, Q.STREAM_DAILY_COUNTS_SQL, odd)
+
+
 def test_stream_raw_to_bronze_matches_sql(spark, sf):
     assert_same(streams.stream_raw_to_bronze(spark, sf), Q.VALID_RAW_ROWS_SQL, sf, S.BRONZE_COLUMNS)
 
