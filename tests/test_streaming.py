@@ -41,6 +41,11 @@ def test_stream_raw_to_bronze_reads_a_table_of_several_files(spark, odd):
     assert_same(got, Q.VALID_RAW_ROWS_SQL, odd, S.BRONZE_COLUMNS)
 
 
+def test_stream_raw_to_gold_reads_a_table_of_several_files(spark, odd):
+    got = streams.stream_raw_to_gold(spark, _in_folders(spark, odd, "raw_requests"))
+    assert_same(got, Q.GOLD_REBUILT_FROM_RAW_SQL, odd)
+
+
 def test_stream_raw_to_bronze_matches_sql(spark, sf):
     assert_same(streams.stream_raw_to_bronze(spark, sf), Q.VALID_RAW_ROWS_SQL, sf, S.BRONZE_COLUMNS)
 
