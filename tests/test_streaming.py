@@ -46,6 +46,12 @@ def test_stream_raw_to_gold_reads_a_table_of_several_files(spark, odd):
     assert_same(got, Q.GOLD_REBUILT_FROM_RAW_SQL, odd)
 
 
+def test_stream_silver_latest_reads_a_table_of_several_files(spark, odd):
+    cols = [c for c in S.SILVER_COLUMNS if c != "dt_process"]
+    got = streams.stream_silver_latest(spark, _in_folders(spark, odd, "bronze_requests")).select(*cols)
+    assert_same(got, f"SELECT {', '.join(cols)} FROM ({Q.LATEST_PER_KEY_SQL})", odd)
+
+
 def test_stream_raw_to_bronze_matches_sql(spark, sf):
     assert_same(streams.stream_raw_to_bronze(spark, sf), Q.VALID_RAW_ROWS_SQL, sf, S.BRONZE_COLUMNS)
 
