@@ -10,7 +10,7 @@ maxima, without comparing requests pair by pair (see ``_dominated``).
 
 from __future__ import annotations
 
-import itertools
+import functools
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,8 +24,7 @@ ID = S.SILVER_KEY
 WIDTH = {"lat": 10_000, "lon": 10_000, "t": 24 * 3_600_000_000}
 DEGREE_BITS = 14  # binary digits of 0.001 degree
 CELL = ["type", *[f"{d}_cell" for d in WIDTH]]
-# The 13 steps to the neighbours "after" a cell: they cover every pair of neighbours once.
-STEPS = [s for s in itertools.product((-1, 0, 1), repeat=3) if s > (0, 0, 0)]
+BLOCK_BITS = 2  # four cells to a block in each dimension
 
 
 def _points(silver: DataFrame) -> DataFrame:
@@ -42,18 +41,34 @@ def _points(silver: DataFrame) -> DataFrame:
 
 def _neighbours(cells: DataFrame) -> DataFrame:
     """Neighbouring cells whose extremes allow a link: the lower cell, the ``step`` to the upper one,
-    and the smallest id of either (``src``, ``dst``)."""
-    steps = F.array(*[F.struct(*[F.lit(x).alias(d) for d, x in zip(WIDTH, s)]) for s in STEPS])
-    lower = cells.withColumn("step", F.explode(steps)).withColumns(
-        {f"_{d}_cell": F.col(f"{d}_cell") + F.col(f"step.{d}") for d in WIDTH}).withColumn("_type", F.col("type"))
-    upper = cells.withColumnsRenamed({c: f"_{c}" for c in cells.columns})
-    reach = F.lit(True)
+    the smallest id of either (``src``, ``dst``), and whether the extremes already prove the link (``sure``).
+
+    Cells meet in blocks of four by four by four, which also hold the first cells of the blocks after them. So
+    neighbours always share a block, a cell is sent to two blocks on average, and a block has at most 125 cells.
+    """
+    blocks = cells.withColumn("one_place", _all(F.col(f"{d}_lo") == F.col(f"{d}_hi") for d in WIDTH))
+    blocks = blocks.select("type", F.struct(*[c for c in blocks.columns if c != "type"]).alias("cell"))
     for d in WIDTH:
-        step = F.col(f"step.{d}")
-        reach &= (step == 0) | ((step == 1) & (F.col(f"{d}_hi") >= F.col(f"_{d}_lo"))) | (
-            (step == -1) & (F.col(f"{d}_lo") <= F.col(f"_{d}_hi")))
-    return lower.join(upper, [f"_{c}" for c in CELL]).where(reach).select(
-        *CELL, "step", F.col("root").alias("src"), F.col("_root").alias("dst"))
+        at = F.col(f"cell.{d}_cell")
+        blocks = blocks.withColumn(f"{d}_block", F.explode(F.sequence(F.shiftright(at - 1, BLOCK_BITS), F.shiftright(at, BLOCK_BITS))))
+    met = blocks.groupBy("type", *[f"{d}_block" for d in WIDTH]).agg(F.collect_list("cell").alias("cells")).where(F.size("cells") > 1)
+    both = met.withColumn("low", F.explode("cells")).withColumn("up", F.explode("cells"))
+    step = {d: F.col(f"up.{d}_cell") - F.col(f"low.{d}_cell") for d in WIDTH}
+    after = (step["lat"] > 0) | ((step["lat"] == 0) & ((step["lon"] > 0) | ((step["lon"] == 0) & (step["t"] > 0))))
+    # Neighbours that share several blocks are taken from the one that holds the smaller place in each dimension.
+    here = _all(F.col(f"{d}_block") == F.shiftright(F.least(f"low.{d}_cell", f"up.{d}_cell"), BLOCK_BITS) for d in WIDTH)
+    reach = _all((s == 0) | ((s == 1) & (F.col(f"low.{d}_hi") >= F.col(f"up.{d}_lo")))
+                 | ((s == -1) & (F.col(f"low.{d}_lo") <= F.col(f"up.{d}_hi"))) for d, s in step.items())
+    differ = sum((F.abs(s) for s in step.values()), F.lit(0))
+    return both.where(after & here & reach).select(
+        "type", *[F.col(f"low.{d}_cell") for d in WIDTH], F.struct(*[s.cast("int").alias(d) for d, s in step.items()]).alias("step"),
+        F.col("low.root").alias("src"), F.col("up.root").alias("dst"),
+        # In a single dimension the extremes decide, and so they do between requests at one place each.
+        ((differ == 1) | (F.col("low.one_place") & F.col("up.one_place"))).alias("sure"))
+
+
+def _all(conditions) -> Column:
+    return functools.reduce(Column.__and__, conditions)
 
 
 def _dominated(points: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -96,11 +111,9 @@ def link_edges(silver: DataFrame) -> DataFrame:
     extremes = [f(d).alias(f"{d}_{end}") for d in WIDTH for f, end in ((F.min, "lo"), (F.max, "hi"))]
     cells = points.groupBy(*CELL).agg(F.min(ID).alias("root"), *extremes)
     star = points.join(cells, CELL).select(F.col(ID).alias("src"), F.col("root").alias("dst")).where("src != dst")
-    pairs = _neighbours(cells)
-    differ = sum((F.abs(f"step.{d}") for d in WIDTH), F.lit(0))
-    # In a single dimension the extremes decide.
-    return star.unionByName(pairs.where(differ == 1).select("src", "dst")).unionByName(
-        _dominated(points, pairs.where(differ > 1)))
+    pairs = _neighbours(cells).checkpoint()
+    return star.unionByName(pairs.where("sure").select("src", "dst")).unionByName(
+        _dominated(points, pairs.where("NOT sure").drop("sure")))
 
 
 def duplicate_request_clusters(silver: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from sluice import schemas as S
 from sluice.jobs import reports as R
 from sluice.jobs.common import silver_requests
 from sluice.operators.components import connected_components
-from sluice.reports.clusters import duplicate_request_clusters, link_edges
+from sluice.reports.clusters import _neighbours, duplicate_request_clusters, link_edges
 
 
 def _brute(points):
@@ -150,3 +150,31 @@ def test_dense_diagonal_cells_make_few_links(spark):
     assert len(edges) < 2 * len(rows)
     got = duplicate_request_clusters(spark.createDataFrame(rows, SCHEMA)).select("cluster_size").distinct().collect()
     assert [r[0] for r in got] == [600]
+
+
+def _rows_shuffled(node):
+    """Rows that the shuffles of an executed plan wrote."""
+    if node.nodeName() == "AdaptiveSparkPlan":
+        return _rows_shuffled(node.executedPlan())
+    if node.nodeName().endswith("QueryStage"):
+        return _rows_shuffled(node.plan())
+    own = node.metrics().apply("shuffleRecordsWritten").value() if node.nodeName() == "Exchange" else 0
+    return own + sum(_rows_shuffled(node.children().apply(i)) for i in range(node.children().size()))
+
+
+def test_search_for_neighbours_sends_each_cell_at_most_about_twice(spark):
+    # Made-up cells, each with one request in its middle: a cube of 12 by 12 by 12 around zero.
+    cells = spark.createDataFrame(
+        [("Noise", *c, n, *[5000] * 6) for n, c in enumerate(itertools.product(range(-6, 6), repeat=3))],
+        "type string, lat_cell long, lon_cell long, t_cell long, root long, "
+        "lat_lo long, lat_hi long, lon_lo long, lon_hi long, t_lo long, t_hi long")
+    broadcast = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = _neighbours(cells).select("src", "dst")
+        pairs = found.collect()
+        assert 0 < _rows_shuffled(found._jdf.queryExecution().executedPlan()) < 2.5 * 12 ** 3
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
+    # Of n cells in a row n - 1 have a next one, so each pair of neighbours comes exactly once.
+    assert len(pairs) == len(set(pairs)) == ((3 * 12 - 2) ** 3 - 12 ** 3) // 2
